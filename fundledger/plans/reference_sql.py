@@ -1,0 +1,34 @@
+"""DuckDB statements that state what report queries return, used to test them.
+
+Each ``sql/<query>.sql`` file holds the body of one query over the landed
+tables, registered as views under their own names. ``statement`` prefixes the
+shared common table expressions: the enriched ledger and the default summary
+scope. The statements are written independently of the Spark plans, as plain
+SQL over the same tables, so that a disagreement points at a real mistake.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+SHARED = ("ledger", "summary_scope_cte")
+
+
+@cache
+def _text(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED)
+
+
+def statement(name: str) -> str:
+    """Complete DuckDB statement for query ``name``."""
+    prefix = "WITH " + ",\n".join(_text(s) for s in SHARED)
+    body = _text(name)
+    if body[:4].upper() == "WITH":
+        return prefix + ",\n" + body[4:].lstrip()
+    return prefix + "\n" + body
