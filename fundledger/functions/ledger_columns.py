@@ -62,16 +62,17 @@ def is_digits(text: Column) -> Column:
 def giftaid_multiplier(account_code: Column) -> Column:
     """0 for tax reclaimed (234), 1.25 below 125, else 1."""
     return (
-        F.when(account_code == TAX_RECLAIMED_CODE, F.lit(0))
-        .when(account_code < GIFTAID_BELOW, F.lit(GIFTAID_UPLIFT))
-        .otherwise(F.lit(1))
-        .cast(MULTIPLIER)
+        F.when(account_code == TAX_RECLAIMED_CODE, F.lit(0).cast(MULTIPLIER))
+        .when(account_code < GIFTAID_BELOW, F.lit(GIFTAID_UPLIFT).cast(MULTIPLIER))
+        .otherwise(F.lit(1).cast(MULTIPLIER))
     )
 
 
 def claim_multiplier(account_code: Column) -> Column:
     """The Gift Aid page's own multiplier: 1.25 below 125, else 1 (no 234 rule)."""
-    return F.when(account_code < GIFTAID_BELOW, F.lit(GIFTAID_UPLIFT)).otherwise(F.lit(1)).cast(MULTIPLIER)
+    return F.when(account_code < GIFTAID_BELOW, F.lit(GIFTAID_UPLIFT).cast(MULTIPLIER)).otherwise(
+        F.lit(1).cast(MULTIPLIER)
+    )
 
 
 def classification(account_code: Column) -> Column:

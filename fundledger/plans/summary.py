@@ -323,7 +323,7 @@ def summary_all_grains(ledger: DataFrame, params: SummaryParams = SummaryParams(
 # ---- jobs over a table folder -------------------------------------------------
 
 
-def _scoped(spark: SparkSession, root: str, params: SummaryParams) -> DataFrame:
+def scoped_rows(spark: SparkSession, root: str, params: SummaryParams) -> DataFrame:
     return summary_scope(LedgerInputs.at(spark, root).ledger(), params)
 
 
@@ -332,7 +332,7 @@ def _categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_scope_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return _scoped(spark, root, params)
+    return scoped_rows(spark, root, params)
 
 
 def accounts_included_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -344,71 +344,71 @@ def accounts_excluded_job(spark: SparkSession, root: str, params: SummaryParams
 
 
 def income_vs_expenses_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return income_vs_expenses(_scoped(spark, root, params))
+    return income_vs_expenses(scoped_rows(spark, root, params))
 
 
 def giver_count_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return giver_count(_scoped(spark, root, params))
+    return giver_count(scoped_rows(spark, root, params))
 
 
 def regular_vs_oneoff_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return regular_vs_oneoff(_scoped(spark, root, params))
+    return regular_vs_oneoff(scoped_rows(spark, root, params))
 
 
 def internal_vs_external_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return internal_vs_external(_scoped(spark, root, params))
+    return internal_vs_external(scoped_rows(spark, root, params))
 
 
 def donor_totals_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return donor_totals(_scoped(spark, root, params))
+    return donor_totals(scoped_rows(spark, root, params))
 
 
 def donor_top_fifth_flags_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return donor_top_fifth_flags(_scoped(spark, root, params)).drop("exact_total")
+    return donor_top_fifth_flags(scoped_rows(spark, root, params)).drop("exact_total")
 
 
 def donor_top_fifth_share_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return donor_top_fifth_share(_scoped(spark, root, params))
+    return donor_top_fifth_share(scoped_rows(spark, root, params))
 
 
 def expenses_by_account_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return expenses_by_account(_scoped(spark, root, params), _categories(spark, root))
+    return expenses_by_account(scoped_rows(spark, root, params), _categories(spark, root))
 
 
 def expense_category_pivot_mean_job(
     spark: SparkSession, root: str, params: SummaryParams = SummaryParams()
 ) -> DataFrame:
-    return expense_category_pivot_mean(_scoped(spark, root, params), _categories(spark, root))
+    return expense_category_pivot_mean(scoped_rows(spark, root, params), _categories(spark, root))
 
 
 def large_expenses_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return large_expenses(_scoped(spark, root, params), params.threshold)
+    return large_expenses(scoped_rows(spark, root, params), params.threshold)
 
 
 def category_detail_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return category_detail(_scoped(spark, root, params), _categories(spark, root), params.category1)
+    return category_detail(scoped_rows(spark, root, params), _categories(spark, root), params.category1)
 
 
 def category_rows_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return category_rows(_scoped(spark, root, params), _categories(spark, root), params.category1)
+    return category_rows(scoped_rows(spark, root, params), _categories(spark, root), params.category1)
 
 
 def non_salary_expenses_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return non_salary_expenses(_scoped(spark, root, params), _categories(spark, root))
+    return non_salary_expenses(scoped_rows(spark, root, params), _categories(spark, root))
 
 
 def regular_income_vs_expenses_job(
     spark: SparkSession, root: str, params: SummaryParams = SummaryParams()
 ) -> DataFrame:
-    return regular_income_vs_expenses(_scoped(spark, root, params))
+    return regular_income_vs_expenses(scoped_rows(spark, root, params))
 
 
 def reserves_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return reserves(_scoped(spark, root, params), params.grain)
+    return reserves(scoped_rows(spark, root, params), params.grain)
 
 
 def all_rows_listing_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return all_rows_listing(_scoped(spark, root, params))
+    return all_rows_listing(scoped_rows(spark, root, params))
 
 
 def summary_all_grains_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -418,4 +418,65 @@ def summary_all_grains_job(spark: SparkSession, root: str, params: SummaryParams
 def congregation_income_vs_expenses_job(
     spark: SparkSession, root: str, params: SummaryParams = SummaryParams()
 ) -> DataFrame:
-    return congregation_income_vs_expenses(_scoped(spark, root, params))
+    return congregation_income_vs_expenses(scoped_rows(spark, root, params))
+
+
+def ledger_periods(ledger: DataFrame) -> DataFrame:
+    """Every reporting-period key of each ledger transaction."""
+    date = F.col("date")
+    return ledger.select(
+        "bank_transaction_id",
+        "date",
+        P.calendar_year(date).alias("year"),
+        P.quarter_key(date).alias("quarter"),
+        P.tax_year(date).alias("tax_year"),
+        P.academic_year(date).alias("academic_year"),
+        P.half_key(date).alias("half"),
+        P.month_key(date).alias("month"),
+        P.annual_report_year(date).alias("annual_report_year"),
+    )
+
+
+def ledger_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_periods(LedgerInputs.at(spark, root).ledger())
+
+
+def summary_report_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
+    """Whole summary page: scope the ledger once and write every summary table.
+
+    The scoped rows are kept (memory, spilling to disk) while the fifteen
+    tables are written, so the ledger is built once per run. Each run writes
+    its tables under a new version; the returned rows are income_vs_expenses.
+    """
+    from fundledger.sinks import storage
+
+    inputs = LedgerInputs.at(spark, root)
+    categories = inputs.source.expense_categories()
+    ledger = inputs.ledger().persist()
+    run = storage.work_dir(spark, "summary_report", storage.new_version())
+    try:
+        before = scope_before_congregations(ledger, params)
+        scoped = before.filter(in_congregations(before, params.congregations)).persist()
+        tables = {
+            "accounts_included": accounts_in_scope(ledger, params, included=True),
+            "accounts_excluded": accounts_in_scope(ledger, params, included=False),
+            "income_vs_expenses": income_vs_expenses(scoped),
+            "giver_count": giver_count(scoped),
+            "regular_vs_oneoff": regular_vs_oneoff(scoped),
+            "internal_vs_external": internal_vs_external(scoped),
+            "donor_top_fifth_share": donor_top_fifth_share(scoped),
+            "expenses_by_account": expenses_by_account(scoped, categories),
+            "expense_category_pivot_mean": expense_category_pivot_mean(scoped, categories),
+            "large_expenses": large_expenses(scoped, params.threshold),
+            "category_detail": category_detail(scoped, categories, params.category1),
+            "category_rows": category_rows(scoped, categories, params.category1),
+            "non_salary_expenses": non_salary_expenses(scoped, categories),
+            "regular_income_vs_expenses": regular_income_vs_expenses(scoped),
+            "reserves": reserves(scoped, params.grain),
+        }
+        for name, table in tables.items():
+            storage.publish_table(table, f"{run}/{name}")
+        scoped.unpersist()
+    finally:
+        ledger.unpersist()
+    return storage.read_published(spark, f"{run}/income_vs_expenses")
