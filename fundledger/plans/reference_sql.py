@@ -3,7 +3,10 @@
 Each ``sql/<query>.sql`` file holds the body of one query over the landed
 tables, registered as views under their own names. ``statement`` prefixes the
 shared common table expressions: the enriched ledger and the default summary
-scope. The statements are written independently of the Spark plans, as plain
+scope. A body whose first line is ``-- landed: <select>`` replaces the landed
+rows the ledger is built from (for example, rows known at a cutoff); a line
+``-- with: a, b`` adds the results of statements ``a`` and ``b`` as named
+expressions, so a report can build on the queries it is made of. The statements are written independently of the Spark plans, as plain
 SQL over the same tables, so that a disagreement points at a real mistake.
 """
 
@@ -25,10 +28,22 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED)
 
 
+LANDED = "landed AS (\n    SELECT * FROM bank_txns\n)"
+
+
 def statement(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
     prefix = "WITH " + ",\n".join(_text(s) for s in SHARED)
     body = _text(name)
+    first, _, rest = body.partition("\n")
+    if first.startswith("-- landed:"):
+        prefix = prefix.replace(LANDED, f"landed AS (\n    {first[len('-- landed:'):].strip()}\n)")
+        body = rest.strip()
+        first, _, rest = body.partition("\n")
+    if first.startswith("-- with:"):
+        parts = [n.strip() for n in first[len("-- with:"):].split(",") if n.strip()]
+        prefix += "".join(f",\n{n} AS (\n{_text(n)}\n)" for n in parts)
+        body = rest.strip()
     if body[:4].upper() == "WITH":
         return prefix + ",\n" + body[4:].lstrip()
     return prefix + "\n" + body

@@ -1,6 +1,9 @@
 -- Enriched ledger over the landed tables (DuckDB dialect), as common table expressions.
-current_versions AS (
+landed AS (
     SELECT * FROM bank_txns
+),
+current_versions AS (
+    SELECT * FROM landed
     QUALIFY row_number() OVER (PARTITION BY bank_transaction_id ORDER BY updated_utc DESC) = 1
 ),
 chart AS (

@@ -129,7 +129,6 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
         df.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("emptyValue", "")
         .csv(staging)
     )
     fs, staging_path = _fs(spark, staging)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.operators import ingest, versions
-from fundledger.schema import BANK_TXNS
+from fundledger.schema import BANK_TXNS, LEDGER_COLUMNS
 from fundledger.sinks import storage
 
 KEY = "bank_transaction_id"
@@ -76,7 +76,7 @@ class LedgerState:
 
     def ledger(self) -> DataFrame:
         empty = ingest.ledger_rows(ingest.checked(self._empty_versions(), self.chart))
-        return self._read_or("ledger", empty)
+        return self._read_or("ledger", empty).select(*LEDGER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         empty = ingest.quarantine(ingest.checked(self._empty_versions(), self.chart))
