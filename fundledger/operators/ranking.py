@@ -42,10 +42,12 @@ def descending_rank(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     cut_points = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*group_cols).agg(
-        F.percentile_approx(value.cast("double"), cut_points, 10 * buckets).alias("_bounds"),
-        F.sum("_n").alias("group_size"),
+    cuts = (
+        F.percentile_approx(value.cast("double"), cut_points, 10 * buckets)
+        if cut_points
+        else F.array().cast("array<double>")
     )
+    bounds = counts.groupBy(*group_cols).agg(cuts.alias("_bounds"), F.sum("_n").alias("group_size"))
     binned = counts.join(bounds, group_cols).withColumn(
         "_bin", F.size(F.filter("_bounds", lambda b: b < value.cast("double")))
     ).drop("_bounds")

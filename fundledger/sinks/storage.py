@@ -2,8 +2,9 @@
 
 Plain Parquet folders have no transactions. ``publish_table`` gives them one
 atomic step: each run writes a complete new snapshot folder, and only after
-that write has committed does it append one row to the table's commit log
-(``_commits``). Readers take the snapshot of the newest committed row, so
+that write has committed does it create an empty marker file named by the
+snapshot's version in the table's ``_commits`` folder (a single atomic
+create-if-absent). Readers list the markers and take the newest snapshot, so
 they see either the previous table or the new one, never a mix, and a failed
 run leaves no visible trace. Old snapshots stay until removed by the owner.
 
@@ -18,7 +19,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -81,26 +81,33 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(snapshot)
-    commit = spark.createDataFrame(
-        [(version, snapshot, fmt, ",".join(partition_by or []))],
-        "version string, path string, format string, partition_by string",
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/_commits")
+    if not create_marker(spark, f"{table_root.rstrip('/')}/_commits/{version}"):
+        raise RuntimeError(f"snapshot {version} of {table_root} was committed twice")
     return snapshot
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Atomically create an empty file; False when it already exists."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath.getParent())
+    return bool(fs.createNewFile(jpath))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
 def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed snapshot of ``table_root``, or None."""
-    log = f"{table_root.rstrip('/')}/_commits"
-    if not path_exists(spark, log):
+    root = table_root.rstrip("/")
+    committed = [n for n in list_names(spark, f"{root}/_commits") if not n.startswith(("_", "."))]
+    if not committed:
         return None
-    row = (
-        spark.read.parquet(log)
-        .orderBy(F.col("version").desc())
-        .select("path")
-        .first()
-    )
-    return None if row is None else row["path"]
+    return f"{root}/snapshots/{max(committed)}"
 
 
 def read_published(spark: SparkSession, table_root: str, schema=None, fmt: str = "parquet") -> DataFrame:

@@ -23,6 +23,7 @@ non-invertible aggregates such as the latest gift date).
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -87,16 +88,14 @@ class LedgerState:
         empty = spec.aggregate(spec.keyed(self.ledger().limit(0)))
         return self._read_or(f"views/{name}", empty)
 
+    def _batch_marker(self, batch_id: str) -> str:
+        return self._table("_batches/" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest())
+
     def applied(self, batch_id: str) -> bool:
-        log = self._table("_batches")
-        if not storage.path_exists(self.spark, log):
-            return False
-        return self.spark.read.parquet(log).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return storage.path_exists(self.spark, self._batch_marker(batch_id))
 
     def _mark_applied(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").coalesce(1).write.mode(
-            "append"
-        ).parquet(self._table("_batches"))
+        storage.create_marker(self.spark, self._batch_marker(batch_id))
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Merge one batch of landed rows into the state; a batch already applied is skipped."""
