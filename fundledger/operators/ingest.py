@@ -12,8 +12,9 @@ The chart of accounts is a fixed dimension of a few hundred rows. Its join is
 left to the planner: the static size estimate of the chart's file (or, under
 AQE, its measured size) is below the broadcast threshold, so the join is a
 broadcast hash join inside the same stage as the scan; a chart that ever grew
-past the threshold would get a sort-merge join instead. The only exchange of
-the whole ingest is the one that picks current versions.
+past the threshold would get a sort-merge join instead. Apart from removing
+repeated codes from the chart's few hundred rows, the only exchange of the
+whole ingest is the one that picks current versions.
 """
 
 from __future__ import annotations
@@ -54,25 +55,41 @@ def live(versions: DataFrame) -> DataFrame:
     )
 
 
+def lean(landed: DataFrame) -> DataFrame:
+    """Landed rows with only what the ledger needs from the coding lines.
+
+    The first line's code and tracking become ``_line`` and the number of
+    lines ``_lines``; the full ``line_items`` array (descriptions, amounts,
+    later lines) is dropped. Applied before the version exchange, this keeps
+    the shuffle narrow, and nested-column pruning reaches the Parquet scan.
+    """
+    first = C.first_line(F.col("line_items"))
+    return landed.select(
+        *[c for c in landed.columns if c != "line_items"],
+        F.struct(first["account_code"].alias("account_code"), first["tracking"].alias("tracking")).alias("_line"),
+        F.size("line_items").alias("_lines"),
+    )
+
+
 def checked(versions: DataFrame, chart: DataFrame) -> DataFrame:
     """Live current versions with their first line, parsed date, chart match and reason.
 
-    ``reason`` is null for a transaction that may enter the ledger.
+    ``versions`` holds landed columns, either with ``line_items`` or already
+    reduced by :func:`lean`. ``reason`` is null for a transaction that may
+    enter the ledger.
     """
+    if "_line" not in versions.columns:
+        versions = lean(versions)
     dim = chart_dimension(chart).select(
         F.col("code").alias("_chart_code"),
         F.col("account_code").alias("_chart_account_code"),
         F.col("name").alias("account_name"),
         F.col("description").alias("account_description"),
     )
-    rows = live(versions).select(
-        "*",
-        C.first_line(F.col("line_items")).alias("_line"),
-        C.parse_date_text(F.col("date_string")).alias("date"),
-    )
+    rows = live(versions).withColumn("date", C.parse_date_text(F.col("date_string")))
     joined = rows.join(dim, rows["_line.account_code"] == dim["_chart_code"], "left")
     reason = (
-        F.when(F.coalesce(F.size("line_items"), F.lit(0)) <= 0, F.lit(REASONS[0]))
+        F.when(F.coalesce(F.col("_lines"), F.lit(0)) <= 0, F.lit(REASONS[0]))
         .when(F.col("date").isNull(), F.lit(REASONS[1]))
         .when(F.col("_chart_code").isNull(), F.lit(REASONS[2]))
         .when(F.col("_chart_account_code").isNull(), F.lit(REASONS[3]))

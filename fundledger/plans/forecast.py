@@ -18,6 +18,7 @@ balance is a window over one row per month.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -385,13 +386,15 @@ def save_forecasts(
     return income.unionByName(expense)
 
 
-def saved_tables(spark: SparkSession) -> tuple[str, str]:
-    base = storage.work_dir(spark, "saved_forecasts")
+def saved_tables(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Where forecasts saved for the tables in ``root`` live (one pair of tables per input folder)."""
+    key = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:24]
+    base = storage.work_dir(spark, "saved_forecasts", key)
     return f"{base}/income_forecast", f"{base}/expense_forecast"
 
 
 def save_forecasts_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    income_table, expense_table = saved_tables(spark)
+    income_table, expense_table = saved_tables(spark, root)
     return save_forecasts(
         income_forecast_job(spark, root, params),
         expense_forecast_job(spark, root, params),
@@ -417,7 +420,7 @@ def forecast_report_job(
     inputs = _inputs(spark, root)
     src = inputs.source
     run = storage.work_dir(spark, "forecast_report", storage.new_version())
-    income_table, expense_table = saved_tables(spark)
+    income_table, expense_table = saved_tables(spark, root)
     saved_income = (
         storage.read_published(spark, income_table)
         if storage.latest_snapshot(spark, income_table)

@@ -7,6 +7,7 @@ pipeline. Writing jobs keep their output below the shared folder.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -14,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.operators import ingest, versions
+from fundledger.schema import LEDGER_COLUMNS
 from fundledger.sinks import storage
 from fundledger.sources.tables import TableSource
 
+# Part of the published ledger's name: change it whenever the ingest rules change,
+# so that tables built under older rules are never read again.
+LEDGER_RULES_VERSION = 1
+
 
 @dataclass(frozen=True)
 class LedgerInputs:
@@ -43,11 +49,36 @@ class LedgerInputs:
         return versions.current_versions(self.landed())
 
     def checked(self) -> DataFrame:
-        return ingest.checked(self.current(), self.source.chart_of_accounts())
+        """Checked current versions, deduplicated on the lean rows (first line only)."""
+        lean_current = versions.current_versions(ingest.lean(self.landed()))
+        return ingest.checked(lean_current, self.source.chart_of_accounts())
 
-    def ledger(self, strict: bool = False) -> DataFrame:
+    def build_ledger(self, strict: bool = False) -> DataFrame:
+        """The ledger computed from the landed tables, as a plan (nothing written)."""
         return ingest.ledger_rows(self.checked(), strict=strict)
 
+    def ledger(self, strict: bool = False) -> DataFrame:
+        """The ledger every report reads.
+
+        When the session names a shared folder, the ledger of these exact input
+        files is built once, published there as a year-partitioned table and
+        read back by every later report (the input files' paths, sizes and
+        modification times name the table, so new landings build a new one).
+        Strict loads and loads at a cutoff are always computed.
+        """
+        if strict or self.cutoff is not None or not storage.has_shared_dir(self.spark):
+            return self.build_ledger(strict=strict)
+        table = storage.work_dir(self.spark, "ledger_by_input", self._fingerprint())
+        if storage.latest_snapshot(self.spark, table) is None:
+            storage.publish_table(self.build_ledger(), table, partition_by=["year"])
+        return storage.read_published(self.spark, table).select(*LEDGER_COLUMNS)
+
+    def _fingerprint(self) -> str:
+        parts = [f"ledger rules {LEDGER_RULES_VERSION}"]
+        for name in ("bank_txns", "chart_of_accounts"):
+            parts.extend(storage.file_signature(self.spark, self.source.path(name)))
+        return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+
     def quarantine(self) -> DataFrame:
         return ingest.quarantine(self.checked())
 
@@ -106,7 +137,7 @@ def publish_ledger(ledger: DataFrame, table_root: str) -> DataFrame:
 
 def publish_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger once as a year-partitioned table for every report to read."""
-    ledger = LedgerInputs.at(spark, root).ledger()
+    ledger = LedgerInputs.at(spark, root).build_ledger()
     return publish_ledger(ledger, storage.work_dir(spark, "published_ledger"))
 
 
@@ -118,9 +149,7 @@ def ledger_as_of_job(spark: SparkSession, root: str, cutoff: str = "2024-06-30 0
 def line_item_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     """Every coding line of each ledger transaction."""
     inputs = LedgerInputs.at(spark, root)
-    current = inputs.current()
-    ledger = ingest.ledger_rows(ingest.checked(current, inputs.source.chart_of_accounts()))
-    return ingest.line_items(current, ledger, inputs.source.chart_of_accounts())
+    return ingest.line_items(inputs.current(), inputs.ledger(), inputs.source.chart_of_accounts())
 
 
 def load_chart_of_accounts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def file_signature(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of every file below ``path``, sorted."""
+    fs, jpath = _fs(spark, path)
+    files = fs.listFiles(jpath, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
