@@ -42,11 +42,6 @@ def parse_date_text(text: Column) -> Column:
     )
 
 
-def first_line(line_items: Column) -> Column:
-    """Line item at position 0, null for an empty array."""
-    return F.get(line_items, 0)
-
-
 def congregation_of(tracking: Column) -> Column:
     """Option of the first of tracking positions 0-2 named exactly 'Congregation'."""
     return F.get(

@@ -63,11 +63,12 @@ def lean(landed: DataFrame) -> DataFrame:
     later lines) is dropped. Applied before the version exchange, this keeps
     the shuffle narrow, and nested-column pruning reaches the Parquet scan.
     """
-    first = C.first_line(F.col("line_items"))
+    codes = F.col("line_items.account_code")
+    trackings = F.col("line_items.tracking")
     return landed.select(
         *[c for c in landed.columns if c != "line_items"],
-        F.struct(first["account_code"].alias("account_code"), first["tracking"].alias("tracking")).alias("_line"),
-        F.size("line_items").alias("_lines"),
+        F.struct(F.get(codes, 0).alias("account_code"), F.get(trackings, 0).alias("tracking")).alias("_line"),
+        F.size(codes).alias("_lines"),
     )
 
 
