@@ -431,38 +431,35 @@ def forecast_report_job(
         if storage.latest_snapshot(spark, expense_table)
         else src.expense_forecast_saved()
     )
-    ledger = inputs.ledger().persist()
-    try:
-        income_fc = income_forecast(ledger, saved_income, params, income_overrides)
-        expense_fc = expense_forecast(ledger, src.expense_categories(), saved_expense, params, expense_overrides)
-        storage.publish_table(income_fc, f"{run}/income_forecast")
-        storage.publish_table(expense_fc, f"{run}/expense_forecast")
-        income_fc = storage.read_published(spark, f"{run}/income_forecast")
-        expense_fc = storage.read_published(spark, f"{run}/expense_forecast")
-        one_in, one_out = src.one_off_income(), src.one_off_expense()
-        if one_in is not None:
-            storage.publish_table(one_in, f"{run}/one_off_income")
-        if one_out is not None:
-            storage.publish_table(one_out, f"{run}/one_off_expense")
-        schedule = one_off_schedule(spark, one_in, one_out, params.as_of)
-        balance = current_balance(ledger, params)
-        storage.publish_table(balance, f"{run}/current_balance")
-        storage.publish_table(income_expense_projection(income_fc, expense_fc, params.as_of), f"{run}/projection")
-        storage.publish_table(
-            balance_projection(
-                storage.read_published(spark, f"{run}/current_balance"),
-                income_fc,
-                expense_fc,
-                schedule,
-                params.as_of,
-                params.months,
-            ),
-            f"{run}/balance_projection",
-        )
-        if save:
-            save_forecasts(income_fc, expense_fc, income_table, expense_table)
-    finally:
-        ledger.unpersist()
+    ledger = inputs.ledger()
+    income_fc = income_forecast(ledger, saved_income, params, income_overrides)
+    expense_fc = expense_forecast(ledger, src.expense_categories(), saved_expense, params, expense_overrides)
+    storage.publish_table(income_fc, f"{run}/income_forecast")
+    storage.publish_table(expense_fc, f"{run}/expense_forecast")
+    income_fc = storage.read_published(spark, f"{run}/income_forecast")
+    expense_fc = storage.read_published(spark, f"{run}/expense_forecast")
+    one_in, one_out = src.one_off_income(), src.one_off_expense()
+    if one_in is not None:
+        storage.publish_table(one_in, f"{run}/one_off_income")
+    if one_out is not None:
+        storage.publish_table(one_out, f"{run}/one_off_expense")
+    schedule = one_off_schedule(spark, one_in, one_out, params.as_of)
+    balance = current_balance(ledger, params)
+    storage.publish_table(balance, f"{run}/current_balance")
+    storage.publish_table(income_expense_projection(income_fc, expense_fc, params.as_of), f"{run}/projection")
+    storage.publish_table(
+        balance_projection(
+            storage.read_published(spark, f"{run}/current_balance"),
+            income_fc,
+            expense_fc,
+            schedule,
+            params.as_of,
+            params.months,
+        ),
+        f"{run}/balance_projection",
+    )
+    if save:
+        save_forecasts(income_fc, expense_fc, income_table, expense_table)
     return storage.read_published(spark, f"{run}/balance_projection")
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,12 +67,16 @@ class LedgerInputs:
         """
         if strict or self.cutoff is not None or not storage.has_shared_dir(self.spark):
             return self.build_ledger(strict=strict)
-        table = storage.work_dir(self.spark, "ledger_by_input", self._fingerprint())
+        table = self.ledger_table()
         if storage.latest_snapshot(self.spark, table) is None:
             storage.publish_table(self.build_ledger(), table, partition_by=["year"])
         return storage.read_published(self.spark, table).select(*LEDGER_COLUMNS)
 
-    def _fingerprint(self) -> str:
+    def ledger_table(self) -> str:
+        """Location of the published ledger of these input files."""
+        return storage.work_dir(self.spark, "ledger_by_input", self.fingerprint())
+
+    def fingerprint(self) -> str:
         parts = [f"ledger rules {LEDGER_RULES_VERSION}"]
         for name in ("bank_txns", "chart_of_accounts"):
             parts.extend(storage.file_signature(self.spark, self.source.path(name)))
@@ -101,28 +104,22 @@ def transaction_quarantine_job(spark: SparkSession, root: str, write: bool = Tru
     return storage.read_published(spark, table)
 
 
-def enrich_ledger_job(spark: SparkSession, root: str, strict: bool = False, write: bool = True) -> DataFrame:
+def enrich_ledger_job(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Whole ingest: landed pages and chart to the enriched ledger table.
 
-    Writes the quarantine and the year-partitioned ledger (each replaced
-    atomically) below the shared folder and returns the ledger read back.
-    With ``strict`` a posting to a non-numeric chart code fails the job before
-    any ledger snapshot is committed.
+    Publishes the year-partitioned ledger of these input files (the table
+    every report reads) and the quarantine of refused transactions, each
+    replaced atomically below the shared folder, and returns the ledger read
+    back. With ``strict`` a posting to a non-numeric chart code fails the job
+    before any ledger snapshot is committed.
     """
     inputs = LedgerInputs.at(spark, root)
     checked = inputs.checked()
     ledger = ingest.ledger_rows(checked, strict=strict)
-    if not write:
-        return ledger
-    base = "ledger_strict" if strict else "ledger"
-    # Both tables come from the same checked versions: keep them for the second write.
-    checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        storage.publish_table(ledger, storage.work_dir(spark, base), partition_by=["year"])
-        storage.publish_table(ingest.quarantine(checked), storage.work_dir(spark, base + "_quarantine"))
-    finally:
-        checked.unpersist()
-    return storage.read_published(spark, storage.work_dir(spark, base)).select(*ledger.columns)
+    base = inputs.ledger_table() if not strict else storage.work_dir(spark, "ledger_strict", inputs.fingerprint())
+    storage.publish_table(ledger, base, partition_by=["year"])
+    storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
+    return storage.read_published(spark, base).select(*LEDGER_COLUMNS)
 
 
 def enrich_ledger_strict_job(spark: SparkSession, root: str) -> DataFrame:

@@ -444,39 +444,36 @@ def ledger_periods_job(spark: SparkSession, root: str) -> DataFrame:
 def summary_report_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
     """Whole summary page: scope the ledger once and write every summary table.
 
-    The scoped rows are kept (memory, spilling to disk) while the fifteen
-    tables are written, so the ledger is built once per run. Each run writes
-    its tables under a new version; the returned rows are income_vs_expenses.
+    Every table reads the published ledger (built once per input) pruned to
+    its own columns, so nothing is held in executor memory between writes and
+    a lost executor only repeats the task it was running. Each run writes its
+    tables under a new version; the returned rows are income_vs_expenses.
     """
     from fundledger.sinks import storage
 
     inputs = LedgerInputs.at(spark, root)
     categories = inputs.source.expense_categories()
-    ledger = inputs.ledger().persist()
+    ledger = inputs.ledger()
     run = storage.work_dir(spark, "summary_report", storage.new_version())
-    try:
-        before = scope_before_congregations(ledger, params)
-        scoped = before.filter(in_congregations(before, params.congregations)).persist()
-        tables = {
-            "accounts_included": accounts_in_scope(ledger, params, included=True),
-            "accounts_excluded": accounts_in_scope(ledger, params, included=False),
-            "income_vs_expenses": income_vs_expenses(scoped),
-            "giver_count": giver_count(scoped),
-            "regular_vs_oneoff": regular_vs_oneoff(scoped),
-            "internal_vs_external": internal_vs_external(scoped),
-            "donor_top_fifth_share": donor_top_fifth_share(scoped),
-            "expenses_by_account": expenses_by_account(scoped, categories),
-            "expense_category_pivot_mean": expense_category_pivot_mean(scoped, categories),
-            "large_expenses": large_expenses(scoped, params.threshold),
-            "category_detail": category_detail(scoped, categories, params.category1),
-            "category_rows": category_rows(scoped, categories, params.category1),
-            "non_salary_expenses": non_salary_expenses(scoped, categories),
-            "regular_income_vs_expenses": regular_income_vs_expenses(scoped),
-            "reserves": reserves(scoped, params.grain),
-        }
-        for name, table in tables.items():
-            storage.publish_table(table, f"{run}/{name}")
-        scoped.unpersist()
-    finally:
-        ledger.unpersist()
+    before = scope_before_congregations(ledger, params)
+    scoped = before.filter(in_congregations(before, params.congregations))
+    tables = {
+        "accounts_included": accounts_in_scope(ledger, params, included=True),
+        "accounts_excluded": accounts_in_scope(ledger, params, included=False),
+        "income_vs_expenses": income_vs_expenses(scoped),
+        "giver_count": giver_count(scoped),
+        "regular_vs_oneoff": regular_vs_oneoff(scoped),
+        "internal_vs_external": internal_vs_external(scoped),
+        "donor_top_fifth_share": donor_top_fifth_share(scoped),
+        "expenses_by_account": expenses_by_account(scoped, categories),
+        "expense_category_pivot_mean": expense_category_pivot_mean(scoped, categories),
+        "large_expenses": large_expenses(scoped, params.threshold),
+        "category_detail": category_detail(scoped, categories, params.category1),
+        "category_rows": category_rows(scoped, categories, params.category1),
+        "non_salary_expenses": non_salary_expenses(scoped, categories),
+        "regular_income_vs_expenses": regular_income_vs_expenses(scoped),
+        "reserves": reserves(scoped, params.grain),
+    }
+    for name, table in tables.items():
+        storage.publish_table(table, f"{run}/{name}")
     return storage.read_published(spark, f"{run}/income_vs_expenses")
