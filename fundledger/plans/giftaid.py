@@ -45,6 +45,11 @@ def claim_rows(ledger: DataFrame, params: ClaimParams = ClaimParams(), whole_led
     if not whole_ledger:
         start = _day(ledger, params.start, F.min)
         end = _day(ledger, params.end, F.max)
+        # Implied year bounds of an explicit range prune the ledger's year partitions.
+        if params.start is not None:
+            rows = rows.filter(F.col("year") >= F.year(F.to_date(F.lit(params.start))))
+        if params.end is not None:
+            rows = rows.filter(F.col("year") <= F.year(F.to_date(F.lit(params.end))))
         rows = rows.filter((F.col("date") >= start) & (F.col("date") <= end))
     multiplier = C.claim_multiplier(F.col("account_code"))
     return (

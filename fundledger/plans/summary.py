@@ -54,7 +54,11 @@ def scope_before_congregations(ledger: DataFrame, params: SummaryParams = Summar
     else:
         end = _day_start(params.end)
     date = F.col("date")
-    rows = ledger.filter((date >= _day_start(params.start)) & (date <= end))
+    # The year predicate is implied by the date range; it lets the scan skip
+    # whole year partitions of the published ledger.
+    rows = ledger.filter(F.col("year") >= F.year(F.to_date(F.lit(params.start)))).filter(
+        (date >= _day_start(params.start)) & (date <= end)
+    )
     if params.exclude_weekend_away:
         rows = rows.filter(~F.col("account_code").isin(*WEEKEND_AWAY_CODES))
     amount = (
