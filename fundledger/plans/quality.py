@@ -53,9 +53,28 @@ def bank_account_activity(ledger: DataFrame) -> DataFrame:
     )
 
 
+# Letters whose Unicode case folding differs from lower-casing, with their folded form
+# (sharp s, final sigma, long s and the Latin ligatures).
+CASE_FOLDS = {
+    "ß": "ss",
+    "ς": "σ",
+    "ſ": "s",
+    "ﬀ": "ff",
+    "ﬁ": "fi",
+    "ﬂ": "fl",
+    "ﬃ": "ffi",
+    "ﬄ": "ffl",
+    "ﬅ": "st",
+    "ﬆ": "st",
+}
+
+
 def normal_name(name: F.Column) -> F.Column:
-    """Name with runs of white space collapsed to one space, trimmed and lower-cased."""
-    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+    """Name with runs of white space collapsed to one space, trimmed and case-folded (accents kept)."""
+    folded = F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+    for letter, fold in CASE_FOLDS.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(fold))
+    return folded
 
 
 def donor_name_variants(ledger: DataFrame) -> DataFrame:
