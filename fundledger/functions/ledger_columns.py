@@ -106,3 +106,15 @@ def frequency_of(account_name: Column) -> Column:
 def giver_weight(name: Column) -> Column:
     """A couple written with '&' counts as two givers."""
     return F.when(name.contains("&"), F.lit(2)).otherwise(F.lit(1))
+
+
+def classification_order(classification: Column) -> Column:
+    """Display order of the classifications: Income first, then Expenses."""
+    return F.when(classification == "Income", F.lit(0)).when(classification == "Expenses", F.lit(1)).otherwise(
+        F.lit(2)
+    )
+
+
+def format_pounds(amount: Column) -> Column:
+    """Money as report text, e.g. '£1,234.50' (negative amounts as '£-12.00')."""
+    return F.concat(F.lit("£"), F.format_number(amount.cast("double"), 2))

@@ -105,18 +105,26 @@ def trailing_forecast(
     saved: DataFrame | None,
     overrides: DataFrame | None = None,
     months: int = 12,
+    fallback: str = "literal",
 ) -> DataFrame:
     """Forecast per key: override, else saved value, else the page's trailing mean.
 
     ``saved`` and ``overrides`` carry ``keys`` and ``monthly_forecast``; keys
-    are matched exactly and rows matching no history key are ignored.
+    are matched exactly and rows matching no history key are ignored. With a
+    saved table, keys without a saved value get the page's literal
+    (eleven latest months) / 12; ``fallback="mean"`` gives them the plain mean
+    of the latest months instead.
     """
     sums = trailing.recent_sums(exact, keys, "exact", months)
+    plain_mean = F.col("sum_latest").cast("double") / trailing.count_latest(exact, months)
     if saved is None:
-        mean = F.col("sum_latest").cast("double") / trailing.count_latest(exact, months)
-        result = sums.select(*keys, mean.alias("monthly_forecast"))
+        result = sums.select(*keys, plain_mean.alias("monthly_forecast"))
     else:
-        mean = F.col("sum_but_oldest").cast("double") / F.lit(float(months))
+        mean = (
+            F.col("sum_but_oldest").cast("double") / F.lit(float(months))
+            if fallback == "literal"
+            else plain_mean
+        )
         keep = saved.select(*keys, F.col("monthly_forecast").alias("_saved")).dropDuplicates(keys)
         result = sums.join(keep, keys, "left").select(
             *keys, F.coalesce(F.col("_saved"), mean).alias("monthly_forecast")

@@ -90,6 +90,7 @@ def accounts_in_scope(ledger: DataFrame, params: SummaryParams = SummaryParams()
         rows.filter(keep if included else ~keep)
         .select("account_code", "account_name", "congregation")
         .distinct()
+        .orderBy("account_code", "account_name", "congregation")
     )
 
 
@@ -190,22 +191,29 @@ def expenses_by_account(scoped: DataFrame, categories: DataFrame) -> DataFrame:
     return _sum_by(rows, "time_group", "account_code", "account_name", "category")
 
 
-def expense_category_pivot_mean(scoped: DataFrame, categories: DataFrame) -> DataFrame:
-    """Mean account total per category and bucket (long form of the page's table)."""
+def expense_category_pivot_mean(scoped: DataFrame, categories: DataFrame, agg: str = "avg") -> DataFrame:
+    """Account totals per category and bucket, averaged as the page's table shows them.
+
+    ``agg="sum"`` gives the category totals instead of the mean account total.
+    """
+    column = "mean_total" if agg == "avg" else "total"
     return (
         expenses_by_account(scoped, categories)
         .groupBy("category", "time_group")
-        .agg(F.avg("total").alias("mean_total"))
+        .agg(F.avg("total").alias(column) if agg == "avg" else F.sum("total").alias(column))
     )
 
 
-def expense_category_pivot(scoped: DataFrame, categories: DataFrame, buckets: list[str]) -> DataFrame:
-    """Category by bucket table, one column per bucket in ``buckets`` (mean account total)."""
+def expense_category_pivot(
+    scoped: DataFrame, categories: DataFrame, buckets: list[str], agg: str = "avg"
+) -> DataFrame:
+    """Category by bucket table, one column per bucket in ``buckets`` (mean account total by default)."""
+    func = F.avg if agg == "avg" else F.sum
     return (
         expenses_by_account(scoped, categories)
         .groupBy("category")
         .pivot("time_group", buckets)
-        .agg(F.avg("total"))
+        .agg(func("total"))
     )
 
 
