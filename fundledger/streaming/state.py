@@ -103,17 +103,12 @@ class LedgerState:
             return
         old_versions = self.versions()
         old_ledger = self.ledger()
-        incoming = versions.current_versions(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = incoming.select(KEY).distinct()
-            merged = versions.current_versions(
-                old_versions.join(touched, KEY, "left_semi").unionByName(incoming)
-            )
-            new_versions = old_versions.join(touched, KEY, "left_anti").unionByName(merged)
-            storage.publish_table(new_versions, self._table("versions"))
-        finally:
-            incoming.unpersist()
-
+        # One exchange on the id: the kept versions and the batch, top-1 per id.
+        storage.publish_table(
+            versions.current_versions(old_versions.unionByName(batch.select(*old_versions.columns))),
+            self._table("versions"),
+        )
+        touched = batch.select(KEY).distinct()
         current = self.versions()
         touched_versions = current.join(touched, KEY, "left_semi")
         checked = ingest.checked(touched_versions, self.chart).persist(StorageLevel.MEMORY_AND_DISK)
