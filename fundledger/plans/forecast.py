@@ -341,7 +341,7 @@ def expense_forecast_job(spark: SparkSession, root: str, params: ForecastParams
 def one_off_schedule_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
     """Signed one-off items; the (possibly edited) one-off tables are saved back each run."""
     src = _inputs(spark, root).source
-    run = storage.work_dir(spark, "one_offs")
+    run = storage.keyed_dir(spark, "one_offs", root.rstrip("/"))
     income, expense = src.one_off_income(), src.one_off_expense()
     if income is not None:
         storage.publish_table(income, f"{run}/one_off_income")
@@ -427,7 +427,7 @@ def forecast_report_job(
     """
     inputs = _inputs(spark, root)
     src = inputs.source
-    run = storage.work_dir(spark, "forecast_report", storage.new_version())
+    run = storage.keyed_dir(spark, "forecast_report", root.rstrip("/"), params)
     income_table, expense_table = saved_tables(spark, root)
     saved_income = (
         storage.read_published(spark, income_table)

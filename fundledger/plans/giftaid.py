@@ -180,7 +180,7 @@ def donor_giving_history_job(spark: SparkSession, root: str) -> DataFrame:
 
 def giftaid_report_job(spark: SparkSession, root: str, params: ClaimParams = ClaimParams()) -> DataFrame:
     """Whole Gift Aid page: claim, claimable total, donor list and audit list."""
-    run = storage.work_dir(spark, "giftaid_report", storage.new_version())
+    run = storage.keyed_dir(spark, "giftaid_report", root.rstrip("/"), params)
     ledger = LedgerInputs.at(spark, root).ledger()
     storage.publish_table(giftaid_claim(ledger, params), f"{run}/claim")
     storage.publish_table(giftaid_total(ledger, params), f"{run}/total")

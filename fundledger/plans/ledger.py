@@ -99,7 +99,7 @@ def transaction_quarantine_job(spark: SparkSession, root: str, write: bool = Tru
     q = LedgerInputs.at(spark, root).quarantine()
     if not write:
         return q
-    table = storage.work_dir(spark, "quarantine")
+    table = storage.keyed_dir(spark, "quarantine", root.rstrip("/"))
     storage.publish_table(q, table)
     return storage.read_published(spark, table)
 
@@ -135,7 +135,7 @@ def publish_ledger(ledger: DataFrame, table_root: str) -> DataFrame:
 def publish_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger once as a year-partitioned table for every report to read."""
     ledger = LedgerInputs.at(spark, root).build_ledger()
-    return publish_ledger(ledger, storage.work_dir(spark, "published_ledger"))
+    return publish_ledger(ledger, storage.keyed_dir(spark, "published_ledger", root.rstrip("/")))
 
 
 def ledger_as_of_job(spark: SparkSession, root: str, cutoff: str = "2024-06-30 00:00:00") -> DataFrame:

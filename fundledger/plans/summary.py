@@ -456,17 +456,19 @@ def ledger_periods_job(spark: SparkSession, root: str) -> DataFrame:
 def summary_report_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
     """Whole summary page: scope the ledger once and write every summary table.
 
-    Every table reads the published ledger (built once per input) pruned to
-    its own columns, so nothing is held in executor memory between writes and
-    a lost executor only repeats the task it was running. Each run writes its
-    tables under a new version; the returned rows are income_vs_expenses.
+    Tables live in a folder named by the input and the parameters; a rerun
+    replaces each of them atomically with a new snapshot. Every table reads
+    the published ledger (built once per input) pruned to its own columns, so
+    nothing is held in executor memory between writes and a lost executor
+    only repeats the task it was running. The returned rows are those of
+    income_vs_expenses.
     """
     from fundledger.sinks import storage
 
     inputs = LedgerInputs.at(spark, root)
     categories = inputs.source.expense_categories()
     ledger = inputs.ledger()
-    run = storage.work_dir(spark, "summary_report", storage.new_version())
+    run = storage.keyed_dir(spark, "summary_report", root.rstrip("/"), params)
     before = scope_before_congregations(ledger, params)
     scoped = before.filter(in_congregations(before, params.congregations))
     tables = {

@@ -15,6 +15,7 @@ folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -73,6 +74,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "fundledger", *parts])
 
 
+def keyed_dir(spark: SparkSession, job: str, *key_parts) -> str:
+    """Folder of one job's tables for one input and parameter set.
+
+    Each run publishes new snapshots of the same tables there, replacing the
+    previous run's results for the same input and parameters atomically.
+    """
+    text = "\n".join(repr(p) for p in key_parts)
+    return work_dir(spark, job, hashlib.sha256(text.encode("utf-8")).hexdigest()[:24])
+
+
 def new_version() -> str:
     """Sortable, unique version label for a snapshot."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
