@@ -314,17 +314,37 @@ def monthly_expense_by_category_job(spark: SparkSession, root: str, params: Fore
     return monthly_expense_by_category(inputs.ledger(), inputs.source.expense_categories(), params)
 
 
+def forecast_beside_history(history: DataFrame, forecasts: DataFrame, keys: list[str]) -> DataFrame:
+    """The page's forecast table: each key's forecast, then its months newest first.
+
+    One row per key of the forecast, largest forecast first; a month without
+    activity for the key is null. The month columns come from the history's
+    distinct months, a calendar-bounded list.
+    """
+    wide = monthly_pivot(history, keys, months_newest_first(history))
+    return (
+        forecasts.join(wide, keys, "left")
+        .orderBy(F.col("monthly_forecast").desc(), *keys)
+    )
+
+
 def income_monthly_pivot_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    """Donor by month income table, newest month first."""
-    history = monthly_income_by_donor(_inputs(spark, root).ledger(), params)
-    return monthly_pivot(history, ["name", "congregation"], months_newest_first(history))
+    """Donor by month income table beside each donor's forecast, newest month first."""
+    inputs = _inputs(spark, root)
+    ledger = inputs.ledger()
+    history = monthly_income_by_donor(ledger, params)
+    forecasts = income_forecast(ledger, inputs.source.income_forecast_saved(), params)
+    return forecast_beside_history(history, forecasts, ["name", "congregation"])
 
 
 def expense_monthly_pivot_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    """Category by month expense table, newest month first."""
+    """Category by month expense table beside each category's forecast, newest month first."""
     inputs = _inputs(spark, root)
-    history = monthly_expense_by_category(inputs.ledger(), inputs.source.expense_categories(), params)
-    return monthly_pivot(history, ["category", "congregation"], months_newest_first(history))
+    src = inputs.source
+    ledger = inputs.ledger()
+    history = monthly_expense_by_category(ledger, src.expense_categories(), params)
+    forecasts = expense_forecast(ledger, src.expense_categories(), src.expense_forecast_saved(), params)
+    return forecast_beside_history(history, forecasts, ["category", "congregation"])
 
 
 def income_forecast_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):

@@ -180,3 +180,20 @@ def test_json_pages_and_csv_chart(spark):
     chart = read_chart_of_accounts(spark, str(chart_csv), "csv").collect()
     assert [r["code"] for r in chart] == [None, "101", "992A"]
     assert chart[1]["description"] == "gifts, regular"
+
+
+def test_pivot_beside_forecast(spark, data_dir):
+    from fundledger.catalog import JOBS
+
+    root = f"{data_dir}/sf0.001"
+    pivot = JOBS["income_monthly_pivot"](spark, root)
+    history = JOBS["monthly_income_by_donor"](spark, root).toPandas()
+    forecasts = JOBS["income_forecast"](spark, root).toPandas()
+    months = sorted(history["month"].unique(), reverse=True)
+    assert pivot.columns == ["name", "congregation", "monthly_forecast", *months]
+    rows = pivot.toPandas()
+    assert len(rows) == len(forecasts)
+    assert list(rows["monthly_forecast"]) == sorted(rows["monthly_forecast"], reverse=True)
+    for r in history.itertuples():
+        cell = rows[(rows["name"] == r.name) & (rows["congregation"] == r.congregation)][r.month].iloc[0]
+        assert cell == pytest.approx(r.total)
