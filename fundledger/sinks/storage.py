@@ -112,6 +112,45 @@ def publish_table(
     return snapshot
 
 
+def publish_buckets(df: DataFrame, table_root: str, bucket_col: str, buckets: list[int]) -> str:
+    """Replace the given buckets of a bucketed table with the rows of ``df``.
+
+    ``df`` holds every row of those buckets; one Spark job writes them as a
+    new snapshot partitioned by ``bucket_col``, then each bucket is committed
+    with its own marker. A listed bucket without rows becomes empty. Other
+    buckets keep their snapshots, so the cost follows the touched buckets,
+    not the table. Each bucket switches atomically; a run that stops between
+    markers leaves every bucket either old or new.
+    """
+    spark = df.sparkSession
+    root = table_root.rstrip("/")
+    version = new_version()
+    snapshot = f"{root}/snapshots/{version}"
+    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(snapshot)
+    for bucket in buckets:
+        create_marker(spark, f"{root}/_commits/{int(bucket)}/{version}")
+    return snapshot
+
+
+def bucket_paths(
+    spark: SparkSession, table_root: str, bucket_col: str, buckets: list[int] | None = None
+) -> list[str]:
+    """Data folders of the newest committed snapshot of each bucket that holds rows."""
+    root = table_root.rstrip("/")
+    wanted = None if buckets is None else {int(b) for b in buckets}
+    paths = []
+    for name in list_names(spark, f"{root}/_commits"):
+        if not name.isdigit() or (wanted is not None and int(name) not in wanted):
+            continue
+        versions = [v for v in list_names(spark, f"{root}/_commits/{name}") if not v.startswith(("_", "."))]
+        if not versions:
+            continue
+        folder = f"{root}/snapshots/{max(versions)}/{bucket_col}={name}"
+        if path_exists(spark, folder):
+            paths.append(folder)
+    return paths
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Atomically create an empty file; False when it already exists."""
     fs, jpath = _fs(spark, path)

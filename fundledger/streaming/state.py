@@ -5,15 +5,19 @@ State lives in one folder on shared storage:
 * ``versions``   the latest landed version of every transaction seen so far
                  (DELETED ones included, so an older version arriving later
                  can never bring a deleted transaction back);
-* ``ledger``     the enriched ledger rows of those versions (partitioned by year);
+* ``ledger``     the enriched ledger rows of those versions;
 * ``quarantine`` live transactions refused by the ledger, with the reason;
 * ``views/<n>``  aggregates maintained alongside the ledger;
 * ``_batches``   ids of the batches already applied.
 
-Each table is replaced atomically per batch (see :mod:`fundledger.sinks.storage`),
-and every step reads the previous committed snapshot, never the files it is
+``versions``, ``ledger`` and ``quarantine`` are split into hash buckets of the
+transaction id, each bucket with its own committed snapshots (see
+:func:`fundledger.sinks.storage.publish_buckets`): a batch reads and rewrites
+only the buckets its ids fall into, so a small batch costs a small part of a
+large ledger. Every step reads committed snapshots, never the files it is
 writing. Merging is idempotent: a batch applied twice, a re-landed page or an
-older version changes nothing, so a job that stops anywhere is simply rerun.
+older version changes nothing, so a job that stops anywhere, even between two
+bucket commits, is simply rerun.
 
 Only the transactions a batch touches are re-enriched; aggregates recompute
 only the groups that those transactions' old and new rows fall into, which is
@@ -36,6 +40,7 @@ from fundledger.schema import BANK_TXNS, LEDGER_COLUMNS
 from fundledger.sinks import storage
 
 KEY = "bank_transaction_id"
+BUCKET = "id_bucket"
 
 
 @dataclass(frozen=True)
@@ -59,34 +64,48 @@ class LedgerState:
     root: str
     chart: DataFrame
     views: list[MaintainedView] = field(default_factory=list)
+    buckets: int = 64
 
     def _table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read_or(self, name: str, empty: DataFrame) -> DataFrame:
-        path = storage.latest_snapshot(self.spark, self._table(name))
-        if path is None:
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
+
+    def _read_buckets(self, name: str, empty: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+        paths = storage.bucket_paths(self.spark, self._table(name), BUCKET, buckets)
+        if not paths:
             return empty
-        return self.spark.read.schema(empty.schema).parquet(path)
+        return self.spark.read.schema(empty.schema).parquet(*paths)
+
+    def _write_buckets(self, name: str, rows: DataFrame, buckets: list[int]) -> None:
+        storage.publish_buckets(rows.withColumn(BUCKET, self._bucket()), self._table(name), BUCKET, buckets)
 
     def _empty_versions(self) -> DataFrame:
         return self.spark.createDataFrame([], BANK_TXNS)
 
-    def versions(self) -> DataFrame:
-        return self._read_or("versions", self._empty_versions())
+    def _empty_ledger(self) -> DataFrame:
+        return ingest.ledger_rows(ingest.checked(self._empty_versions(), self.chart))
 
-    def ledger(self) -> DataFrame:
-        empty = ingest.ledger_rows(ingest.checked(self._empty_versions(), self.chart))
-        return self._read_or("ledger", empty).select(*LEDGER_COLUMNS)
+    def _empty_quarantine(self) -> DataFrame:
+        return ingest.quarantine(ingest.checked(self._empty_versions(), self.chart))
 
-    def quarantine(self) -> DataFrame:
-        empty = ingest.quarantine(ingest.checked(self._empty_versions(), self.chart))
-        return self._read_or("quarantine", empty)
+    def versions(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._read_buckets("versions", self._empty_versions(), buckets)
+
+    def ledger(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._read_buckets("ledger", self._empty_ledger(), buckets).select(*LEDGER_COLUMNS)
+
+    def quarantine(self, buckets: list[int] | None = None) -> DataFrame:
+        return self._read_buckets("quarantine", self._empty_quarantine(), buckets)
 
     def view(self, name: str) -> DataFrame:
         spec = next(v for v in self.views if v.name == name)
-        empty = spec.aggregate(spec.keyed(self.ledger().limit(0)))
-        return self._read_or(f"views/{name}", empty)
+        empty = spec.aggregate(spec.keyed(self._empty_ledger()))
+        path = storage.latest_snapshot(self.spark, self._table(f"views/{name}"))
+        if path is None:
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(path)
 
     def _batch_marker(self, batch_id: str) -> str:
         return self._table("_batches/" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest())
@@ -98,36 +117,47 @@ class LedgerState:
         storage.create_marker(self.spark, self._batch_marker(batch_id))
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge one batch of landed rows into the state; a batch already applied is skipped."""
+        """Merge one batch of landed rows into the state; a batch already applied is skipped.
+
+        Only the hash buckets holding the batch's transaction ids are read and
+        rewritten: one exchange on the id picks the latest version from the
+        bucket's kept versions and the batch, the touched transactions are
+        re-enriched, and the untouched rows of those buckets are carried over.
+        """
         if self.applied(batch_id):
             return
-        old_versions = self.versions()
-        old_ledger = self.ledger()
-        # One exchange on the id: the kept versions and the batch, top-1 per id.
-        storage.publish_table(
-            versions.current_versions(old_versions.unionByName(batch.select(*old_versions.columns))),
-            self._table("versions"),
+        landed = batch.select(*BANK_TXNS.fieldNames())
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        touched_buckets = sorted(
+            r[0] for r in landed.select(self._bucket().alias(BUCKET)).distinct().collect()
         )
-        touched = batch.select(KEY).distinct()
-        current = self.versions()
-        touched_versions = current.join(touched, KEY, "left_semi")
-        checked = ingest.checked(touched_versions, self.chart).persist(StorageLevel.MEMORY_AND_DISK)
+        if not touched_buckets:
+            self._mark_applied(batch_id)
+            return
+        touched = landed.select(KEY).distinct()
+        old_ledger = self.ledger(touched_buckets)
+        old_quarantine = self.quarantine(touched_buckets)
+
+        merged = versions.current_versions(self.versions(touched_buckets).unionByName(landed))
+        self._write_buckets("versions", merged, touched_buckets)
+
+        current = self.versions(touched_buckets).join(touched, KEY, "left_semi")
+        checked = ingest.checked(current, self.chart).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh_rows = ingest.ledger_rows(checked)
-            new_ledger = old_ledger.join(touched, KEY, "left_anti").unionByName(fresh_rows)
-            storage.publish_table(new_ledger, self._table("ledger"), partition_by=["year"])
-            new_quarantine = self.quarantine().join(touched, KEY, "left_anti").unionByName(
+            new_ledger = old_ledger.join(touched, KEY, "left_anti").unionByName(ingest.ledger_rows(checked))
+            self._write_buckets("ledger", new_ledger, touched_buckets)
+            new_quarantine = old_quarantine.join(touched, KEY, "left_anti").unionByName(
                 ingest.quarantine(checked)
             )
-            storage.publish_table(new_quarantine, self._table("quarantine"))
+            self._write_buckets("quarantine", new_quarantine, touched_buckets)
         finally:
             checked.unpersist()
 
         if self.views:
-            ledger_now = self.ledger()
             changed = old_ledger.join(touched, KEY, "left_semi").unionByName(
-                ledger_now.join(touched, KEY, "left_semi")
+                self.ledger(touched_buckets).join(touched, KEY, "left_semi")
             )
+            ledger_now = self.ledger()
             for spec in self.views:
                 self._refresh_view(spec, ledger_now, changed)
         self._mark_applied(batch_id)

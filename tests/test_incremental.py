@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +91,25 @@ def test_reverse_arrival_and_replay_change_nothing(spark, chart, landed):
     assert reserves["running_total"].iloc[-1] == pytest.approx(
         float(batch.agg(F.sum("directional_total")).first()[0])
     )
+
+
+def test_deleting_every_row_of_a_bucket_empties_it(spark, chart):
+    state = LedgerState(spark, tempfile.mkdtemp(prefix="state-"), chart, buckets=1)
+    state.apply(spark.createDataFrame([_txn("only", "101", updated=T0)], BANK_TXNS), "first")
+    assert [r["bank_transaction_id"] for r in state.ledger().collect()] == ["only"]
+    gone = _txn("only", "101", status="DELETED", updated=LATER)
+    state.apply(spark.createDataFrame([gone], BANK_TXNS), "second")
+    assert state.ledger().count() == 0
+    assert state.versions().count() == 1
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, chart, landed):
+    root = tempfile.mkdtemp(prefix="state-")
+    state = LedgerState(spark, root, chart, buckets=16)
+    state.apply(landed, "all pages")
+    before = {p.name: len(list(p.iterdir())) for p in (Path(root) / "ledger" / "_commits").iterdir()}
+    state.apply(spark.createDataFrame([_txn("a", "101", amount="13.00", updated=LATER + dt.timedelta(days=1))], BANK_TXNS), "one id")
+    after = {p.name: len(list(p.iterdir())) for p in (Path(root) / "ledger" / "_commits").iterdir()}
+    changed = [b for b in after if after[b] != before.get(b, 0)]
+    assert len(changed) == 1
+    assert {r["bank_transaction_id"]: r["sub_total"] for r in state.ledger().collect()}["a"] == Decimal("13.00")
