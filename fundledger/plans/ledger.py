@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,11 +115,16 @@ def enrich_ledger_job(spark: SparkSession, root: str, strict: bool = False) -> D
     before any ledger snapshot is committed.
     """
     inputs = LedgerInputs.at(spark, root)
-    checked = inputs.checked()
-    ledger = ingest.ledger_rows(checked, strict=strict)
-    base = inputs.ledger_table() if not strict else storage.work_dir(spark, "ledger_strict", inputs.fingerprint())
-    storage.publish_table(ledger, base, partition_by=["year"])
-    storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
+    # Both tables come from the same checked versions: keep them (spilling to
+    # disk) so the version exchange runs once for the two writes.
+    checked = inputs.checked().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ledger = ingest.ledger_rows(checked, strict=strict)
+        base = inputs.ledger_table() if not strict else storage.work_dir(spark, "ledger_strict", inputs.fingerprint())
+        storage.publish_table(ledger, base, partition_by=["year"])
+        storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
+    finally:
+        checked.unpersist()
     return storage.read_published(spark, base).select(*LEDGER_COLUMNS)
 
 
