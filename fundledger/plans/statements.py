@@ -6,8 +6,9 @@ shared common table expressions: the enriched ledger and the default summary
 scope. A body whose first line is ``-- landed: <select>`` replaces the landed
 rows the ledger is built from (for example, rows known at a cutoff); a line
 ``-- with: a, b`` adds the results of statements ``a`` and ``b`` as named
-expressions, so a report can build on the queries it is made of. The statements are written independently of the Spark plans, as plain
-SQL over the same tables, so that a disagreement points at a real mistake.
+expressions, so a report can build on the queries it is made of. The
+statements are written independently of the Spark plans, as plain SQL over
+the same tables, so that a disagreement points at a real mistake.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a pandas reference, ignoring row order."""
+"""Comparison of a Spark result with the expected rows, ignoring row order."""
 
 from __future__ import annotations
 
