@@ -76,3 +76,24 @@ def test_rerun_replaces_page_tables(spark, root):
     second = summary.summary_report_job(spark, root, params).toPandas()
     assert storage.latest_snapshot(spark, f"{folder}/reserves") != snapshot
     assert_same_rows(second, first)
+
+
+def test_forecast_page_tables_and_save(spark, data_dir):
+    from fundledger.plans import forecast
+
+    root = f"{data_dir}/odd"
+    params = forecast.ForecastParams()
+    first = forecast.forecast_report_job(spark, root, params, save=True).toPandas()
+    assert_same_rows(first, JOBS["balance_projection"](spark, root).toPandas())
+    folder = storage.keyed_dir(spark, "forecast_report", root.rstrip("/"), params)
+    for table, name in (
+        ("income_forecast", "income_forecast"),
+        ("expense_forecast", "expense_forecast"),
+        ("current_balance", "current_balance"),
+        ("projection", "income_expense_projection"),
+    ):
+        written = storage.read_published(spark, f"{folder}/{table}").toPandas()
+        assert_same_rows(written, JOBS[name](spark, root).toPandas())
+    # The saved tables now hold this run's forecasts; a second run reads them and agrees.
+    second = forecast.forecast_report_job(spark, root, params).toPandas()
+    assert_same_rows(second, first)
