@@ -38,7 +38,7 @@ def _rows():
         _txn("b", "9999", amount="50.00", updated=LATER, page=4, date="2023-06-01T00:00:00"),
         _txn("d", "101", amount="5.00", updated=T0, page=4),
         _txn("d", "101", amount="5.00", updated=T0, page=5),  # re-landed copy
-        _txn("a", "101", amount="99.00", updated=T0, page=5),  # an old version arriving late
+        _txn("a", "101", amount="99.00", updated=T0 - dt.timedelta(days=1), page=5),  # an older version arriving late
         _txn("e", "125", amount="8.00", updated=LATER, page=5, date="2021-02-01T00:00:00"),
     ]
 
@@ -113,3 +113,17 @@ def test_a_batch_rewrites_only_its_buckets(spark, chart, landed):
     changed = [b for b in after if after[b] != before.get(b, 0)]
     assert len(changed) == 1
     assert {r["bank_transaction_id"]: r["sub_total"] for r in state.ledger().collect()}["a"] == Decimal("13.00")
+
+
+def test_ledger_known_at_a_cutoff(spark, chart, landed):
+    cutoff = T0 + dt.timedelta(days=1)
+    early = ingest.ledger_rows(ingest.checked(versions.current_versions(versions.known_at(landed, cutoff)), chart))
+    got = {r["bank_transaction_id"]: r["sub_total"] for r in early.collect()}
+    # Before the cutoff: a at its first amount, b still on its known code, c not yet deleted,
+    # d landed twice as copies; e first landed after the cutoff.
+    assert got == {"a": Decimal("10.00"), "b": Decimal("50.00"), "c": Decimal("20.00"), "d": Decimal("5.00")}
+    later = versions.known_at(landed, LATER + dt.timedelta(days=1))
+    assert_same_rows(
+        ingest.ledger_rows(ingest.checked(versions.current_versions(later), chart)).toPandas(),
+        _batch_ledger(landed, chart).toPandas(),
+    )
