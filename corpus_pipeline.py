@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundledger.llm.corpus import read_table, staged
 from fundledger.llm.exact_dedup import drop_exact_duplicates
+from fundledger.llm.near_duplicates import drop_near_duplicates
 from fundledger.llm.quality_classifier import keep_good_quality
 from fundledger.llm.sequence_packing import pack_documents
 from fundledger.llm.source_mixing import mix_sources
@@ -26,6 +27,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_exact_duplicates(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of texts that share most of their word shingles."""
+    return drop_near_duplicates(docs)
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the sources to their target weights and shuffle."""
     return mix_sources(docs)
@@ -39,6 +45,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality", good_quality),
     ("exact-dedup", without_copies),
+    ("near-dedup", without_near_copies),
     ("source-mixing", mixed_sources),
     ("packing", packed),
 ]
