@@ -6,8 +6,7 @@ always reported. Beyond them, every license of LICENSES is combined with every
 way to state a license in STATEMENTS, which gives several hundred regular
 expressions. A rule runs only on texts that contain its keyword. Where
 detections overlap, the statement that ranks higher wins, then the longer one,
-and a detection that lies inside a winning one is dropped: the general public
-license inside "lesser general public license" is not reported.
+and what it covers wholly or partly is dropped: the general public license inside "lesser general public license" is not reported.
 """
 
 from __future__ import annotations
@@ -81,8 +80,8 @@ STATEMENTS = [
     (r"spdx license identifier {name}(?: only| or later)?", 0.99),
     (r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?", 0.95),
     (r"(?:subject to|governed by|covered by|terms of) (?:the )?{name} licen[cs]e", 0.9),
-    (r"licen[cs]e {name}", 0.7),
-    (r"{name} licen[cs]e", 0.6),
+    (r"{name} licen[cs]e", 0.7),
+    (r"licen[cs]e {name}", 0.6),
 ]
 _VERSION = r"(?:(?: international| version| v)* v?(?P<version>[1-9])(?: [0-9])?)?"
 #: Byte map that lower-cases A-Z and makes a space of every ASCII byte but letters and digits.
@@ -111,7 +110,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def detections(words: list[bytes], joined: bytes) -> list[tuple[int, int, str, float]]:
-    """Start, end, label and confidence of the rule matches that no better match contains."""
+    """Start, end, label and confidence of the rule matches that no better match covers."""
     matches = []
     for keyword in rules().keys() & set(words):
         for rank, confidence, label, pattern in rules()[keyword]:
@@ -121,7 +120,7 @@ def detections(words: list[bytes], joined: bytes) -> list[tuple[int, int, str, f
                 matches.append((rank, match.start() - match.end(), match.start(), match.end(), name, confidence))
     kept: list[tuple[int, int, str, float]] = []
     for _, _, start, end, name, confidence in sorted(matches):
-        if not any(first <= start and end <= last for first, last, _, _ in kept):
+        if not any(start < last and first < end for first, last, _, _ in kept):
             kept.append((start, end, name, confidence))
     return kept
 

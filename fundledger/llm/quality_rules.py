@@ -29,11 +29,12 @@ FALSE_REJECTIONS = 0.05
 CONFIDENCE = 0.95
 CUTOFFS = [(k / 20) ** 2 for k in range(1, 20)]
 
+#: The statistic of each rule.
 RULES = {
-    "symbols": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "shouts": F.col("n_shouts") / F.greatest("n_words", F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "symbols": "n_symbols / greatest(word_chars, 1)",
+    "shouts": "n_shouts / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
 }
 
 
@@ -139,7 +140,7 @@ def proven_cutoffs(labelled: DataFrame) -> dict[tuple[int, str], float]:
         F.array(
             *(
                 F.struct(F.lit(rule).alias("rule"), F.size(F.filter(cutoffs, lambda cutoff: value > cutoff)).alias("level"))
-                for rule, value in RULES.items()
+                for rule, value in ((rule, F.expr(share)) for rule, share in RULES.items())
             )
         )
     )
@@ -188,7 +189,7 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     limits = proven_cutoffs(counts.join(known, "doc_id"))
     rejected = F.lit(False)
     for (length_band, rule), cutoff in sorted(limits.items()):
-        rejected = rejected | ((band() == length_band) & (RULES[rule] > cutoff))
+        rejected = rejected | ((band() == length_band) & (F.expr(RULES[rule]) > cutoff))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counts.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~rejected)
 
