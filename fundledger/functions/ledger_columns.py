@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundledger.schema import GROSSED, MULTIPLIER
 
 # Landed date text: yyyy-MM-ddTHH:mm:ss, nothing more, nothing less.
-DATE_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
+DATE_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\z"
 
 # Name of the tracking category that carries the congregation (exact, case-sensitive).
 CONGREGATION_TRACKING = "Congregation"
@@ -37,7 +37,7 @@ def parse_date_text(text: Column) -> Column:
         return F.regexp_extract(text, DATE_TEXT, i).cast("int")
 
     return F.when(
-        text.rlike(DATE_TEXT),
+        text.rlike(DATE_TEXT) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 
@@ -51,7 +51,7 @@ def congregation_of(tracking: Column) -> Column:
 
 
 def is_digits(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def giftaid_multiplier(account_code: Column) -> Column:

@@ -145,7 +145,7 @@ def income_forecast(
 ) -> DataFrame:
     keys = ["name", "congregation"]
     fc = trailing_forecast(monthly_income_exact(ledger, params), keys, saved, overrides, params.months)
-    return fc.orderBy(F.col("monthly_forecast").desc())
+    return fc.orderBy(F.col("monthly_forecast").desc(), "name", "congregation")
 
 
 def expense_forecast(
@@ -158,7 +158,7 @@ def expense_forecast(
     keys = ["category", "congregation"]
     exact = monthly_expense_exact(ledger, categories, params)
     fc = trailing_forecast(exact, keys, saved, overrides, params.months)
-    return fc.orderBy(F.col("monthly_forecast").desc())
+    return fc.orderBy(F.col("monthly_forecast").desc(), "category", "congregation")
 
 
 def monthly_pivot(history: DataFrame, keys: list[str], months_newest_first: list[str]) -> DataFrame:

@@ -186,4 +186,4 @@ def giftaid_report_job(spark: SparkSession, root: str, params: ClaimParams = Cla
     storage.publish_table(giftaid_total(ledger, params), f"{run}/total")
     storage.publish_table(giftaid_donor_list(ledger, params), f"{run}/donor_list")
     storage.publish_table(giftaid_audit(ledger, params), f"{run}/audit")
-    return storage.read_published(spark, f"{run}/claim").orderBy(F.col("giftaid_total").desc())
+    return storage.read_published(spark, f"{run}/claim").orderBy(F.col("giftaid_total").desc(), "name")

@@ -21,7 +21,7 @@ from fundledger.sources.tables import TableSource
 
 # Part of the published ledger's name: change it whenever the ingest rules change,
 # so that tables built under older rules are never read again.
-LEDGER_RULES_VERSION = 1
+LEDGER_RULES_VERSION = 2
 
 
 @dataclass(frozen=True)

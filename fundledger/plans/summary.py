@@ -237,7 +237,7 @@ def large_expenses(scoped: DataFrame, threshold: float = -3300.0) -> DataFrame:
     return (
         scoped.filter(F.col("directional_total") < F.lit(threshold))
         .select(*LISTING_COLUMNS)
-        .orderBy("directional_total")
+        .orderBy("directional_total", "bank_transaction_id")
     )
 
 
@@ -304,7 +304,7 @@ def reserves(scoped: DataFrame, grain: str | None = "Calendar Year") -> DataFram
 
 
 def all_rows_listing(scoped: DataFrame) -> DataFrame:
-    return scoped.select(*LISTING_COLUMNS).orderBy("date")
+    return scoped.select(*LISTING_COLUMNS).orderBy("date", "bank_transaction_id")
 
 
 def congregation_income_vs_expenses(scoped: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from fundledger.sinks.storage import SHARED_DIR_SETTING
+
 
 def build_session(
     master: str | None = None,
@@ -31,6 +33,8 @@ def build_session(
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        settings[SHARED_DIR_SETTING] = checkpoint_dir
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

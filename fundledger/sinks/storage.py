@@ -22,6 +22,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Names the folder for published tables when it differs from ``spark.checkpoint.dir``.
+SHARED_DIR_SETTING = "spark.fundledger.dir"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -35,7 +39,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+    settings = (spark.conf.get(name, None) for name in (SHARED_DIR_SETTING, "spark.checkpoint.dir"))
+    return bool(any(settings) or spark.sparkContext.getCheckpointDir())
 
 
 def file_signature(spark: SparkSession, path: str) -> list[str]:
@@ -52,15 +57,17 @@ def file_signature(spark: SparkSession, path: str) -> list[str]:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
-    Read from the session (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting); it must be on storage every executor
-    can reach, so a missing setting is an error rather than a local default.
+    The folders that SHARED_DIR_SETTING or ``spark.checkpoint.dir`` name are used
+    as given, so later sessions find the tables of earlier ones. Only a folder
+    set by ``SparkContext.setCheckpointDir`` alone is new in each session. It
+    must be on storage every executor can reach, so a missing setting is an
+    error rather than a local default.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
+    found = (
+        spark.conf.get(SHARED_DIR_SETTING, None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not found:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

@@ -66,6 +66,13 @@ class LedgerState:
     views: list[MaintainedView] = field(default_factory=list)
     buckets: int = 64
 
+    def __post_init__(self) -> None:
+        """An existing state keeps the number of buckets it was made with."""
+        stored = storage.list_names(self.spark, self._table("_bucket_count"))
+        numbers = [int(name) for name in stored if name.isdigit()]
+        if numbers:
+            self.buckets = numbers[0]
+
     def _table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
@@ -138,6 +145,9 @@ class LedgerState:
         old_ledger = self.ledger(touched_buckets)
         old_quarantine = self.quarantine(touched_buckets)
 
+        if self.views:
+            replaced = self._replaced_rows(batch_id, old_ledger.join(touched, KEY, "left_semi"))
+        storage.create_marker(self.spark, self._table(f"_bucket_count/{self.buckets}"))
         merged = versions.current_versions(self.versions(touched_buckets).unionByName(landed))
         self._write_buckets("versions", merged, touched_buckets)
 
@@ -154,14 +164,23 @@ class LedgerState:
             checked.unpersist()
 
         if self.views:
-            changed = old_ledger.join(touched, KEY, "left_semi").unionByName(
-                self.ledger(touched_buckets).join(touched, KEY, "left_semi")
-            )
+            changed = replaced.unionByName(self.ledger(touched_buckets).join(touched, KEY, "left_semi"))
             ledger_now = self.ledger()
             for spec in self.views:
                 self._refresh_view(spec, ledger_now, changed)
         self._mark_applied(batch_id)
 
+    def _replaced_rows(self, batch_id: str, rows: DataFrame) -> DataFrame:
+        """The ledger rows a batch replaces, as they were before its first attempt.
+
+        They are written before the ledger changes, so that a rerun still knows
+        which groups of the views the superseded versions belonged to.
+        """
+        table = self._table("_replaced/" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest())
+        if storage.latest_snapshot(self.spark, table) is None:
+            storage.publish_table(rows, table)
+        return self.spark.read.schema(rows.schema).parquet(storage.latest_snapshot(self.spark, table))
+
     def _refresh_view(self, spec: MaintainedView, ledger_now: DataFrame, changed: DataFrame) -> None:
         groups = spec.keyed(changed).select(*spec.keys).distinct()
         recomputed = spec.aggregate(_match_groups(spec.keyed(ledger_now), groups, spec.keys, "left_semi"))

@@ -127,3 +127,29 @@ def test_ledger_known_at_a_cutoff(spark, chart, landed):
         ingest.ledger_rows(ingest.checked(versions.current_versions(later), chart)).toPandas(),
         _batch_ledger(landed, chart).toPandas(),
     )
+
+
+def test_views_are_right_after_a_stop_before_their_refresh(spark, chart, landed, monkeypatch):
+    root = tempfile.mkdtemp(prefix="state-")
+    state = LedgerState(spark, root, chart, views.ALL_VIEWS)
+    state.apply(landed.filter("page < 3"), "first")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LedgerState, "_refresh_view", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            state.apply(landed.filter("page >= 3"), "second")
+    state.apply(landed.filter("page >= 3"), "second")
+    for spec in views.ALL_VIEWS:
+        assert_same_rows(state.view(spec.name).toPandas(), spec.aggregate(spec.keyed(state.ledger())).toPandas())
+
+
+def test_a_state_keeps_its_number_of_buckets(spark, chart, landed):
+    root = tempfile.mkdtemp(prefix="state-")
+    LedgerState(spark, root, chart, buckets=8).apply(landed.filter("page < 3"), "first")
+    reopened = LedgerState(spark, root, chart, buckets=16)
+    reopened.apply(landed.filter("page >= 3"), "second")
+    assert reopened.buckets == 8
+    assert_same_rows(reopened.ledger().toPandas(), _batch_ledger(landed, chart).toPandas())

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fundledger.functions.ledger_columns import parse_date_text
 from fundledger.sinks import storage
 
 
@@ -35,3 +36,22 @@ def test_single_csv_file_and_no_overwrite(spark):
     assert [p.name for p in Path(folder).iterdir() if not p.name.startswith(".")] == ["out.csv"]
     with pytest.raises(Exception):
         storage.write_single_csv(df, folder, "out.csv")
+
+
+def test_a_named_folder_is_used_as_given(spark, tmp_path):
+    before = spark.conf.get(storage.SHARED_DIR_SETTING)
+    try:
+        spark.conf.set(storage.SHARED_DIR_SETTING, f"{tmp_path}/shared")
+        storage.publish_table(spark.range(3), storage.work_dir(spark, "numbers"))
+        later = spark.newSession()
+        later.conf.set(storage.SHARED_DIR_SETTING, f"{tmp_path}/shared")
+        assert storage.work_dir(later, "numbers") == f"{tmp_path}/shared/fundledger/numbers"
+        assert storage.read_published(later, storage.work_dir(later, "numbers")).count() == 3
+    finally:
+        spark.conf.set(storage.SHARED_DIR_SETTING, before)
+
+
+def test_impossible_dates_are_refused(spark):
+    texts = ["2023-05-01T10:15:59", "2023-05-01T10:15:60", "2023-05-01T10:15:00\n", "2023-02-30T00:00:00"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_date_text(F.col("text")).isNull())
+    assert [row[0] for row in rows.collect()] == [False, True, True, True]
