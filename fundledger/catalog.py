@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundledger.plans import annual, approximate, forecast, giftaid, ledger, quality, summary
+from fundledger.plans import annual, approximate, forecast, giftaid, ledger, quality, summary, trustees
 from fundledger.streaming import upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -86,4 +86,8 @@ JOBS: dict[str, Job] = {
     "balance_projection": forecast.balance_projection_job,
     "forecast_report": forecast.forecast_report_job,
     "income_forecast_backtest": forecast.income_forecast_backtest_job,
+    "donor_retention": trustees.donor_retention_job,
+    "fund_balances": trustees.fund_balances_job,
+    "giftaid_first_claim_dates": trustees.claim_schedule_job,
+    "category_budget_variance": trustees.budget_variance_job,
 }

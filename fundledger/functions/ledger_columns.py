@@ -44,10 +44,12 @@ def parse_date_text(text: Column) -> Column:
 
 def congregation_of(tracking: Column) -> Column:
     """Option of the first of tracking positions 0-2 named exactly 'Congregation'."""
-    return F.get(
-        F.filter(F.slice(tracking, 1, 3), lambda t: t["name"] == F.lit(CONGREGATION_TRACKING)),
-        0,
-    )["option"]
+    return tracking_option(F.slice(tracking, 1, 3), CONGREGATION_TRACKING)
+
+
+def tracking_option(tracking: Column, name: str) -> Column:
+    """Option of the first tracking entry with exactly this name, at any position."""
+    return F.get(F.filter(tracking, lambda t: t["name"] == F.lit(name)), 0)["option"]
 
 
 def is_digits(text: Column) -> Column:

@@ -19,7 +19,9 @@ whole ingest is the one that picks current versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundledger.functions import ledger_columns as C
@@ -117,12 +119,13 @@ def quarantine_with_codes(checked_rows: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(checked_rows: DataFrame, strict: bool = False) -> DataFrame:
+def ledger_rows(checked_rows: DataFrame, strict: bool = False, more: Sequence[Column] = ()) -> DataFrame:
     """Enriched ledger rows of the transactions that pass every check.
 
     With ``strict`` a non-numeric chart code fails the whole job when the rows
     are computed, naming the code, as a numeric conversion of the code column
-    would; nothing downstream of the failed job is written.
+    would; nothing downstream of the failed job is written. ``more`` adds
+    columns taken from the checked rows to those of the ledger.
     """
     if strict:
         rows = checked_rows.filter(
@@ -166,7 +169,8 @@ def ledger_rows(checked_rows: DataFrame, strict: bool = False) -> DataFrame:
         C.classification(account).alias("classification"),
         C.classification_sign(account).alias("classification_sign"),
         (total * C.classification_sign(account)).cast(GROSSED).alias("directional_total"),
-    ).select(*LEDGER_COLUMNS)
+        *more,
+    )
 
 
 def enrich_ledger(current: DataFrame, chart: DataFrame, strict: bool = False) -> DataFrame:

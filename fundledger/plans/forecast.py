@@ -44,7 +44,9 @@ PLACEHOLDER_DAYS_AHEAD = 90
 
 @dataclass(frozen=True)
 class ForecastParams:
-    congregations: tuple[str, ...] = ("Riverside",)
+    """Choices of the forecast page; ``congregations=None`` means every named one."""
+
+    congregations: tuple[str, ...] | None = ("Riverside",)
     giftaid: bool = True
     as_of: str = "2025-01-15"
     balance_override: float | None = None
@@ -57,8 +59,12 @@ def _scoped(ledger: DataFrame, params: ForecastParams) -> DataFrame:
         if params.giftaid
         else F.col("sub_total").cast(GROSSED)
     )
+    if params.congregations is None:
+        chosen = F.col("congregation").isNotNull()
+    else:
+        chosen = F.coalesce(F.col("congregation").isin(*params.congregations), F.lit(False))
     return (
-        ledger.filter(F.coalesce(F.col("congregation").isin(*params.congregations), F.lit(False)))
+        ledger.filter(chosen)
         .withColumn("amount", amount)
         .withColumn("month", P.month_key(F.col("date")))
     )

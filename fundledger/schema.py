@@ -116,6 +116,15 @@ ONE_OFF_EXPENSE = T.StructType(
     ]
 )
 
+BUDGETS = T.StructType(
+    [
+        T.StructField("category", T.StringType()),
+        T.StructField("congregation", T.StringType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("budget", T.DoubleType()),
+    ]
+)
+
 # Money types: landed amounts, the gift-aid multiplier and grossed-up amounts.
 MONEY = T.DecimalType(18, 2)
 MULTIPLIER = T.DecimalType(3, 2)

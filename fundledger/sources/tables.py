@@ -79,6 +79,9 @@ class TableSource:
     def expense_categories(self) -> DataFrame:
         return read_expense_categories(self.spark, self.path("expense_categories"))
 
+    def budgets(self) -> DataFrame:
+        return self.spark.read.schema(S.BUDGETS).parquet(self.path("budgets"))
+
     def income_forecast_saved(self) -> DataFrame | None:
         if not self.exists("income_forecast_saved"):
             return None
