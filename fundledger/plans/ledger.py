@@ -10,14 +10,13 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.operators import ingest, versions
 from fundledger.schema import LEDGER_COLUMNS
 from fundledger.sinks import storage
-from fundledger.sources.tables import TableSource
+from fundledger.sources.tables import TableSource, read_api_pages
 
 # Part of the published ledger's name: change it whenever the ingest rules change,
 # so that tables built under older rules are never read again.
@@ -87,6 +86,16 @@ class LedgerInputs:
         return ingest.quarantine(self.checked())
 
 
+def land_api_pages(spark: SparkSession, pages: str, table: str) -> DataFrame:
+    """Land the API responses below ``pages`` as the transaction table ``table``; return it read back.
+
+    The table is replaced atomically. A response that holds no proper
+    transactions stops the job, and the earlier table stays.
+    """
+    storage.publish_table(read_api_pages(spark, pages), table)
+    return storage.read_published(spark, table)
+
+
 def current_transaction_versions_job(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of every landed transaction, DELETED ones included."""
     return LedgerInputs.at(spark, root).current()
@@ -115,16 +124,13 @@ def enrich_ledger_job(spark: SparkSession, root: str, strict: bool = False) -> D
     before any ledger snapshot is committed.
     """
     inputs = LedgerInputs.at(spark, root)
-    # Both tables come from the same checked versions: keep them (spilling to
-    # disk) so the version exchange runs once for the two writes.
-    checked = inputs.checked().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ledger = ingest.ledger_rows(checked, strict=strict)
-        base = inputs.ledger_table() if not strict else storage.work_dir(spark, "ledger_strict", inputs.fingerprint())
-        storage.publish_table(ledger, base, partition_by=["year"])
-        storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
-    finally:
-        checked.unpersist()
+    base = inputs.ledger_table() if not strict else storage.work_dir(spark, "ledger_strict", inputs.fingerprint())
+    # Both tables come from the same checked versions. These are written to
+    # shared storage, so the version exchange runs once and outlives executors.
+    storage.publish_table(inputs.checked(), base + "_checked")
+    checked = storage.read_published(spark, base + "_checked")
+    storage.publish_table(ingest.ledger_rows(checked, strict=strict), base, partition_by=["year"])
+    storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
     return storage.read_published(spark, base).select(*LEDGER_COLUMNS)
 
 

@@ -105,11 +105,15 @@ def publish_table(
     """Write ``df`` as a new snapshot of ``table_root`` and commit it atomically.
 
     Returns the snapshot path. If the write fails nothing is committed and
-    readers keep the previous snapshot.
+    readers keep the previous snapshot. Partitioned tables are rebalanced by
+    their partition columns first: each partition gets files of a good size,
+    however many tasks computed its rows.
     """
     spark = df.sparkSession
     version = new_version()
     snapshot = f"{table_root.rstrip('/')}/snapshots/{version}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundledger import schema as S
 
@@ -19,7 +20,8 @@ def read_transaction_pages(spark: SparkSession, path: str, fmt: str = "parquet")
 
     ``path`` may be one file, a folder of page files or a glob; many files are
     simply concatenated. ``fmt`` is ``parquet`` (the landed table) or ``json``
-    (raw API pages: one array of objects per file).
+    (arrays of objects with the landed table's field names). Responses of the
+    accounting API itself are read by :func:`read_api_pages`.
     """
     reader = spark.read.schema(S.BANK_TXNS)
     if fmt == "json":
@@ -27,6 +29,50 @@ def read_transaction_pages(spark: SparkSession, path: str, fmt: str = "parquet")
     return reader.format(fmt).load(path)
 
 
+def _required(value: Column, problem: str) -> Column:
+    return F.when(value.isNotNull(), value).otherwise(F.raise_error(F.lit(problem)))
+
+
+def api_time(text: Column) -> Column:
+    """timestamp_ntz of the API's ``/Date(N+0000)/``, N being milliseconds since 1970 in UTC."""
+    millis = F.regexp_extract(text, r"^/Date\((-?\d+)([+-]\d{4})?\)/\z", 1)
+    seconds = F.when(millis != "", millis.cast("decimal(18,0)") / 1000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Responses of the accounting API as landed rows, one per transaction object.
+
+    ``path`` holds one response per line below a folder ``page=<number>`` for
+    each page. Absent fields are null and unknown ones ignored. A response
+    without a transaction list, or an object without an id, fails the query
+    that reads it: it is no page of transactions.
+    """
+    pages = spark.read.schema(S.API_PAGE).option("mode", "FAILFAST").json(path)
+    listed = _required(F.col("BankTransactions"), "an API page has no BankTransactions")
+    rows = pages.select("page", listed.alias("objects")).select("page", F.explode("objects").alias("txn"))
+    names = {field.name: field.dataType for field in S.BANK_TXNS}
+
+    def renamed(api_name: str, name: str) -> Column:
+        return F.col(f"txn.{api_name}").cast(names[name]).alias(name)
+
+    return rows.select(
+        "page",
+        _required(F.col("txn.BankTransactionID"), "a transaction on an API page has no BankTransactionID").alias(
+            "bank_transaction_id"
+        ),
+        renamed("Type", "type"),
+        renamed("Status", "status"),
+        renamed("Contact", "contact"),
+        renamed("DateString", "date_string"),
+        renamed("SubTotal", "sub_total"),
+        renamed("Total", "total"),
+        renamed("BankAccount", "bank_account"),
+        renamed("LineItems", "line_items"),
+        api_time(F.col("txn.UpdatedDateUTC")).alias("updated_utc"),
+    )
+
+
 def read_chart_of_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Chart of accounts export with its all-text schema (Parquet or CSV with header)."""
     reader = spark.read.schema(S.CHART_OF_ACCOUNTS)
