@@ -10,8 +10,10 @@ Pivots are therefore nominated where documents do meet:
    miss each other in all keys with a chance below 1 in 5 million. The first
    document of a key, in an order that all keys share, becomes its pivot.
 3. A pivot's region holds the documents that share a key it leads; documents
-   on a boundary are in several regions. Very large regions are cut into blocks,
-   and each pair of blocks is a region of its own.
+   on a boundary are in several regions. Very large regions are cut into blocks
+   that all hold the pivot. Documents that links connect with it are one group
+   already, whatever their block. Only the others, few in a large group of near
+   copies, are then compared with the other blocks.
 4. A region with many documents is divided again: new pivots create Voronoi
    cells, and a document also joins each cell whose pivot is at most two link
    distances farther than its nearest one. By the triangle inequality no link
@@ -21,11 +23,12 @@ Pivots are therefore nominated where documents do meet:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.llm.components import connected_components
@@ -38,6 +41,8 @@ SIMILARITY = 80
 BANDS, ROWS = 40, 5
 #: A region with more shingles than this is cut into blocks.
 REGION_SHINGLES = 4_000_000
+#: Placed sets leave a task in frames of about this size.
+OUTPUT_BYTES = 32 << 20
 #: A cell with more documents than this is divided by pivots.
 CELL_DOCUMENTS, CELL_PIVOTS = 500, 8
 
@@ -164,7 +169,7 @@ class Sets:
 
 
 def region_links(region: pd.DataFrame) -> pd.DataFrame:
-    """Links between the documents of one region."""
+    """``one`` and ``other``: links between the documents of one region."""
     region = region.drop_duplicates("row")
     rows = region["row"].to_numpy()
     links = []
@@ -174,16 +179,92 @@ def region_links(region: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["one", "other"], dtype="int64")
 
 
+def block_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links within one block of a region, and the documents they do not connect with the pivot.
+
+    Such a document has a row of its own with ``apart`` true; regions of a
+    single block need none.
+    """
+    pivot, blocks = int(block["pivot"].iloc[0]), int(block["high"].iloc[0])
+    links = region_links(block).assign(pivot=pivot, apart=False)
+    if blocks == 1:
+        return links
+    neighbours = defaultdict(list)
+    for one, other in zip(links["one"].tolist(), links["other"].tolist(), strict=True):
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+    reached, waiting = {pivot}, [pivot]
+    while waiting:
+        found = [row for row in neighbours[waiting.pop()] if row not in reached]
+        reached.update(found)
+        waiting.extend(found)
+    apart = np.array([row for row in block["row"].unique().tolist() if row not in reached], dtype="int64")
+    return pd.concat([links, pd.DataFrame({"one": apart, "other": apart, "pivot": pivot, "apart": True})])
+
+
 def _placed_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The set of each document, once for every region it belongs to."""
+    """The set of each document, once for every place it has in a region."""
+    names = ["pivot", "low", "high", "row", "shingles"]
     for batch in batches:
         for first, sets in shingle_sets(batch["text"]):
-            places = [
-                (place["pivot"], place["low"], place["high"], batch["row"].iloc[first + row], found.tobytes())
-                for row, found in enumerate(sets)
-                for place in batch["places"].iloc[first + row]
-            ]
-            yield pd.DataFrame(places, columns=["pivot", "low", "high", "row", "shingles"])
+            placed, size = [], 0
+            for row, found in enumerate(sets):
+                data = found.tobytes()
+                for place in batch["places"].iloc[first + row]:
+                    placed.append((place["pivot"], place["low"], place["high"], batch["row"].iloc[first + row], data))
+                    size += len(data)
+                    if size > OUTPUT_BYTES:
+                        yield pd.DataFrame(placed, columns=names)
+                        placed, size = [], 0
+            yield pd.DataFrame(placed, columns=names)
+
+
+def _regions_of_sets(numbered: DataFrame, places: DataFrame) -> GroupedData:
+    """Shingle sets grouped by region; ``places`` lists those of each ``row``, several times perhaps."""
+    places = places.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+    placed = numbered.join(places, "row").select("row", "text", "places")
+    sets = placed.mapInPandas(_placed_sets, "pivot long, low int, high int, row long, shingles binary")
+    return sets.groupBy("pivot", "low", "high")
+
+
+def _place(low: Column, high: Column) -> Column:
+    return F.struct("pivot", low.cast("int").alias("low"), high.cast("int").alias("high"))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("row"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def _block_count(members: DataFrame, name: str) -> DataFrame:
+    """Blocks for each pivot's ``members``, which have ``pivot`` and ``n_shingles``."""
+    return members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / REGION_SHINGLES).cast("int").alias(name))
+
+
+def links_of_regions(numbered: DataFrame, regions: DataFrame) -> DataFrame:
+    """Links that connect the members of each region as all their links would.
+
+    ``regions`` has ``pivot``, ``row`` and ``n_shingles``, ``numbered`` the
+    ``text`` of each ``row``.
+    """
+    blocked = regions.join(_block_count(regions, "blocks"), "pivot")
+    own = F.when(F.col("row") == F.col("pivot"), _every("blocks")).otherwise(F.array(_block("blocks")))
+    places = blocked.select("row", F.transform(own, lambda block: _place(block, F.col("blocks"))).alias("places"))
+    schema = "one long, other long, pivot long, apart boolean"
+    within = staged(_regions_of_sets(numbered, places).applyInPandas(block_links, schema), "block-links")
+    links = within.filter("not apart").select("one", "other")
+    apart = within.filter("apart").select("pivot", F.col("one").alias("row"), F.lit(True).alias("apart"))
+    if apart.isEmpty():
+        return links
+    strays = _block_count(apart.join(regions, ["pivot", "row"]), "stray_blocks")
+    members = blocked.join(strays, "pivot").join(apart, ["pivot", "row"], "left")
+    met = F.transform(_every("stray_blocks"), lambda stray: _place(stray, _block("blocks")))
+    meets = F.transform(_every("blocks"), lambda block: _place(_block("stray_blocks"), block))
+    places = members.select("row", F.when(F.col("apart"), F.array_union(met, meets)).otherwise(met).alias("places"))
+    return links.unionByName(_regions_of_sets(numbered, places).applyInPandas(region_links, "one long, other long"))
 
 
 def linked_documents(documents: DataFrame) -> DataFrame:
@@ -201,24 +282,13 @@ def linked_documents(documents: DataFrame) -> DataFrame:
 
     filled = found.filter("n_shingles > 0")
     equal = filled.groupBy("digest", "digest2", "n_shingles").agg(F.min("row").alias("same"))
-    keys = filled.join(equal.select(F.col("same").alias("row")), "row", "left_semi").select("row", F.explode("keys").alias("key"))
+    keys = filled.join(equal.select(F.col("same").alias("row")), "row", "left_semi").select(
+        "row", "n_shingles", F.explode("keys").alias("key")
+    )
     order = F.struct(F.xxhash64("row"), "row")
     pivots = keys.groupBy("key").agg(F.min(order)["row"].alias("pivot"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-    regions = staged(keys.join(pivots, "key").select("row", "pivot").distinct(), "regions")
-
-    sizes = regions.join(found.select("row", "n_shingles"), "row").groupBy("pivot")
-    blocks = F.ceil(F.sum("n_shingles") / REGION_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda block: F.struct("pivot", F.least(own, block).alias("low"), F.greatest(own, block).alias("high")),
-    )
-    places = regions.join(sizes.agg(blocks.alias("blocks")), "pivot").select("row", pairs.alias("places"))
-    places = places.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
-    placed = numbered.join(places, "row").select("row", "text", "places")
-    sets = placed.mapInPandas(_placed_sets, "pivot long, low int, high int, row long, shingles binary")
-    links = sets.groupBy("pivot", "low", "high").applyInPandas(region_links, "one long, other long")
-    roots = connected_components(links)
+    regions = keys.join(pivots, "key").select("row", "pivot", "n_shingles").distinct()
+    roots = connected_components(links_of_regions(numbered, staged(regions, "regions")))
 
     copies = filled.select("row", "digest", "digest2", "n_shingles").join(equal, ["digest", "digest2", "n_shingles"])
     grouped = found.select("row", "doc_id", "n_shingles").join(copies.select("row", "same"), "row", "left")

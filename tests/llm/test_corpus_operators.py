@@ -169,6 +169,28 @@ def test_large_regions_are_joined_block_by_block(documents, monkeypatch):
     assert sorted(map(tuple, near_duplicates.linked_documents(documents).drop("row").collect()), key=str) == whole
 
 
+def test_chains_through_a_large_group_of_near_copies(spark, monkeypatch):
+    """Neighbours of a chain link, its ends do not; links cross the blocks of one large region."""
+    monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", 2_000)
+    base, texts = made_up(40, 200).split(), []
+    for copy in range(60):
+        texts.append([*base[:copy], f"copy{copy}", *base[copy + 1 :]])
+    for start in (made_up(41, 200).split(), base):
+        for changed in range(0, 120, 3):
+            texts.append([f"new{at}" if at * 7 % 200 < changed else word for at, word in enumerate(start)])
+    sets = [{tuple(text[at : at + 5]) for at in range(len(text) - 4)} for text in texts]
+    smallest = list(range(len(texts)))
+    for one in range(len(texts)):
+        for other in range(one):
+            if 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]) and smallest[one] != smallest[other]:
+                low, high = sorted((smallest[one], smallest[other]))
+                smallest = [low if root == high else root for root in smallest]
+    table = staged(spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string"), "chains")
+    found = {row["doc_id"]: row["component_id"] for row in near_duplicates.linked_documents(table).collect()}
+    assert found == dict(enumerate(smallest))
+    assert 1 < len(set(smallest)) < len(texts) / 2
+
+
 def test_repeated_passages_match_brute_force(documents):
     texts = [(doc_id, re.findall(WORD, text or "")) for doc_id, text, *_ in rows()]
     places: dict[tuple, int] = {}
