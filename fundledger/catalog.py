@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundledger.plans import annual, approximate, forecast, giftaid, ledger, quality, summary, trustees
+from fundledger.plans import annual, approximate, corrections, forecast, giftaid, ledger, quality, summary, trustees
 from fundledger.streaming import upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -90,4 +90,9 @@ JOBS: dict[str, Job] = {
     "fund_balances": trustees.fund_balances_job,
     "giftaid_first_claim_dates": trustees.claim_schedule_job,
     "category_budget_variance": trustees.budget_variance_job,
+    "ingest_reconciliation": corrections.ingest_reconciliation_job,
+    "giftaid_claim_adjustment": corrections.claim_adjustment_job,
+    "prior_year_adjustments": corrections.prior_year_adjustments_job,
+    "split_posting_effect": corrections.split_posting_effect_job,
+    "double_entries": corrections.double_entries_job,
 }

@@ -83,13 +83,18 @@ def checked(versions: DataFrame, chart: DataFrame) -> DataFrame:
     """
     if "_line" not in versions.columns:
         versions = lean(versions)
+    return with_reason(live(versions), chart)
+
+
+def with_reason(rows: DataFrame, chart: DataFrame) -> DataFrame:
+    """Rows reduced by :func:`lean` with parsed date, chart match and the first failing reason."""
     dim = chart_dimension(chart).select(
         F.col("code").alias("_chart_code"),
         F.col("account_code").alias("_chart_account_code"),
         F.col("name").alias("account_name"),
         F.col("description").alias("account_description"),
     )
-    rows = live(versions).withColumn("date", C.parse_date_text(F.col("date_string")))
+    rows = rows.withColumn("date", C.parse_date_text(F.col("date_string")))
     joined = rows.join(dim, rows["_line.account_code"] == dim["_chart_code"], "left")
     reason = (
         F.when(F.coalesce(F.col("_lines"), F.lit(0)) <= 0, F.lit(REASONS[0]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -10,6 +11,8 @@ import pandas as pd
 def _plain(v):
     if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)  # DuckDB's frames hold dates as timestamps
     if hasattr(v, "asDict"):
         return _plain(v.asDict())
     if isinstance(v, dict):
