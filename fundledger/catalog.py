@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundledger.plans import annual, approximate, corrections, forecast, giftaid, ledger, quality, summary, trustees
+from fundledger.plans import annual, approximate, corrections, forecast, giftaid, ledger, quality, snapshots, summary, trustees
 from fundledger.streaming import upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "enrich_ledger_strict": ledger.enrich_ledger_strict_job,
     "publish_ledger": ledger.publish_ledger_job,
     "ledger_as_of": ledger.ledger_as_of_job,
+    "ledger_snapshots": snapshots.ledger_snapshots_job,
     "line_item_ledger": ledger.line_item_ledger_job,
     "load_chart_of_accounts": ledger.load_chart_of_accounts_job,
     "expense_category_dim": ledger.expense_category_dim_job,

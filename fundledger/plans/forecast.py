@@ -13,12 +13,14 @@ month (``as_of``), adds forecast income and subtracts forecast expenses for
 each of the next twelve month-ends, adds one-off items at their dates and
 cumulates by month. Totals enter the spine as scalar subqueries; the running
 balance is a window over one row per month.
+
+Every job reads saved forecasts and one-off items through :class:`PlanTables`,
+so they all see what an earlier run saved.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +32,7 @@ from fundledger.operators import trailing
 from fundledger.plans.ledger import LedgerInputs, expense_category_dim
 from fundledger.schema import GROSSED, ONE_OFF_EXPENSE, ONE_OFF_INCOME
 from fundledger.sinks import storage
+from fundledger.sources.tables import TableSource
 
 # Income codes the forecast uses (giving and other income), and the retreat-weekend cost left out.
 INCOME_CODES = (100, 259)
@@ -41,16 +44,27 @@ PLACEHOLDER_EXPENSE_CATEGORIES = ("Venue Hire", "Christmas Event")
 PLACEHOLDER_CONGREGATION = "International"
 PLACEHOLDER_DAYS_AHEAD = 90
 
+INCOME_KEYS = ["name", "congregation"]
+EXPENSE_KEYS = ["category", "congregation"]
+
+#: Tables that a forecast run may save for later runs.
+PLAN_TABLES = ("income_forecast_saved", "expense_forecast_saved", "one_off_income", "one_off_expense")
+
 
 @dataclass(frozen=True)
 class ForecastParams:
-    """Choices of the forecast page; ``congregations=None`` means every named one."""
+    """Choices of the forecast page; ``congregations=None`` means every named one.
+
+    ``months`` is the length of the trailing mean and ``projection_months`` the
+    number of months projected.
+    """
 
     congregations: tuple[str, ...] | None = ("Riverside",)
     giftaid: bool = True
     as_of: str = "2025-01-15"
     balance_override: float | None = None
     months: int = 12
+    projection_months: int = 12
 
 
 def _scoped(ledger: DataFrame, params: ForecastParams) -> DataFrame:
@@ -149,9 +163,8 @@ def income_forecast(
     params: ForecastParams = ForecastParams(),
     overrides: DataFrame | None = None,
 ) -> DataFrame:
-    keys = ["name", "congregation"]
-    fc = trailing_forecast(monthly_income_exact(ledger, params), keys, saved, overrides, params.months)
-    return fc.orderBy(F.col("monthly_forecast").desc(), "name", "congregation")
+    """Monthly forecast per donor, in no order."""
+    return trailing_forecast(monthly_income_exact(ledger, params), INCOME_KEYS, saved, overrides, params.months)
 
 
 def expense_forecast(
@@ -161,10 +174,13 @@ def expense_forecast(
     params: ForecastParams = ForecastParams(),
     overrides: DataFrame | None = None,
 ) -> DataFrame:
-    keys = ["category", "congregation"]
+    """Monthly forecast per expense category, in no order."""
     exact = monthly_expense_exact(ledger, categories, params)
-    fc = trailing_forecast(exact, keys, saved, overrides, params.months)
-    return fc.orderBy(F.col("monthly_forecast").desc(), "category", "congregation")
+    return trailing_forecast(exact, EXPENSE_KEYS, saved, overrides, params.months)
+
+
+def largest_first(forecasts: DataFrame, keys: list[str]) -> DataFrame:
+    return forecasts.orderBy(F.col("monthly_forecast").desc(), *keys)
 
 
 def monthly_pivot(history: DataFrame, keys: list[str], months_newest_first: list[str]) -> DataFrame:
@@ -304,19 +320,113 @@ def income_forecast_backtest(ledger: DataFrame, params: ForecastParams = Forecas
     )
 
 
-# ---- jobs over a table folder -------------------------------------------------
+# ---- saved plans --------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class PlanTables:
+    """Saved forecasts and one-off items that belong to one folder of landed tables.
+
+    A table that an earlier run saved is read in place of the folder's own
+    one, which stays as it is. Plans of different names are independent. New
+    files for these tables in the folder start every plan afresh.
+    """
+
+    source: TableSource
+    base: str
+
+    @classmethod
+    def at(cls, source: TableSource, name: str = "current") -> "PlanTables":
+        given = [table for table in PLAN_TABLES if source.exists(table)]
+        files = [file for table in given for file in storage.file_signature(source.spark, source.path(table))]
+        return cls(source, storage.keyed_dir(source.spark, "plans", source.root.rstrip("/"), name, *files))
+
+    def read(self, table: str) -> DataFrame | None:
+        """The saved table, else the folder's own, else None."""
+        if storage.latest_snapshot(self.source.spark, f"{self.base}/{table}"):
+            return storage.read_published(self.source.spark, f"{self.base}/{table}")
+        return getattr(self.source, table)()
+
+    def save(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace the saved table atomically and return it read back; ``rows`` may come from the earlier one."""
+        storage.publish_table(rows, f"{self.base}/{table}")
+        return storage.read_published(self.source.spark, f"{self.base}/{table}")
 
+    def save_one_offs(
+        self, income: DataFrame | None = None, expense: DataFrame | None = None
+    ) -> tuple[DataFrame | None, DataFrame | None]:
+        """Save both one-off tables, edited ones in place of the present ones, and return them read back."""
+        edited = {"one_off_income": income, "one_off_expense": expense}
+        present = {table: self.read(table) if rows is None else rows for table, rows in edited.items()}
+        income, expense = (rows if rows is None else self.save(table, rows) for table, rows in present.items())
+        return income, expense
 
-def _inputs(spark: SparkSession, root: str) -> LedgerInputs:
-    return LedgerInputs.at(spark, root)
+
+@dataclass(frozen=True)
+class ForecastInputs:
+    """What one forecast run works on: the ledger, the categories and the plan's tables."""
+
+    ledger: DataFrame
+    categories: DataFrame
+    plan: PlanTables
+    params: ForecastParams
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, params: ForecastParams, plan: str = "current") -> "ForecastInputs":
+        inputs = LedgerInputs.at(spark, root)
+        return cls(inputs.ledger(), inputs.source.expense_categories(), PlanTables.at(inputs.source, plan), params)
+
+    def income(self, overrides: DataFrame | None = None) -> DataFrame:
+        return income_forecast(self.ledger, self.plan.read("income_forecast_saved"), self.params, overrides)
+
+    def expense(self, overrides: DataFrame | None = None) -> DataFrame:
+        saved = self.plan.read("expense_forecast_saved")
+        return expense_forecast(self.ledger, self.categories, saved, self.params, overrides)
+
+    def balance(self) -> DataFrame:
+        return current_balance(self.ledger, self.params)
+
+    def schedule(self) -> DataFrame:
+        one_offs = self.plan.read("one_off_income"), self.plan.read("one_off_expense")
+        return one_off_schedule(self.ledger.sparkSession, *one_offs, self.params.as_of)
+
+
+def save_forecasts(income_fc: DataFrame, expense_fc: DataFrame, plan: PlanTables) -> DataFrame:
+    """Replace the plan's saved forecasts with this run's; return both read back.
+
+    Each table gets a new committed snapshot, so the forecasts (which read the
+    previous saved tables) are never written over the files they read.
+    """
+    income = plan.save("income_forecast_saved", income_fc.select(*INCOME_KEYS, "monthly_forecast"))
+    expense = plan.save("expense_forecast_saved", expense_fc.select(*EXPENSE_KEYS, "monthly_forecast"))
+    return income.select(
+        F.lit("income").alias("kind"), F.col("name").alias("label"), "congregation", "monthly_forecast"
+    ).unionByName(
+        expense.select(F.lit("expense").alias("kind"), F.col("category").alias("label"), "congregation", "monthly_forecast")
+    )
+
+
+def save_plan(
+    inputs: ForecastInputs,
+    one_off_income: DataFrame | None = None,
+    one_off_expense: DataFrame | None = None,
+    income_overrides: DataFrame | None = None,
+    expense_overrides: DataFrame | None = None,
+) -> None:
+    """Save edited one-off tables and this run's forecasts, typed-in values included, for later runs."""
+    inputs.plan.save_one_offs(one_off_income, one_off_expense)
+    save_forecasts(inputs.income(income_overrides), inputs.expense(expense_overrides), inputs.plan)
+
+
+# ---- jobs over a table folder -------------------------------------------------
 
 
 def monthly_income_by_donor_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return monthly_income_by_donor(_inputs(spark, root).ledger(), params)
+    return monthly_income_by_donor(LedgerInputs.at(spark, root).ledger(), params)
 
 
 def monthly_expense_by_category_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    inputs = _inputs(spark, root)
+    inputs = LedgerInputs.at(spark, root)
     return monthly_expense_by_category(inputs.ledger(), inputs.source.expense_categories(), params)
 
 
@@ -328,113 +438,64 @@ def forecast_beside_history(history: DataFrame, forecasts: DataFrame, keys: list
     distinct months, a calendar-bounded list.
     """
     wide = monthly_pivot(history, keys, months_newest_first(history))
-    return (
-        forecasts.join(wide, keys, "left")
-        .orderBy(F.col("monthly_forecast").desc(), *keys)
-    )
+    return largest_first(forecasts.join(wide, keys, "left"), keys)
 
 
 def income_monthly_pivot_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
     """Donor by month income table beside each donor's forecast, newest month first."""
-    inputs = _inputs(spark, root)
-    ledger = inputs.ledger()
-    history = monthly_income_by_donor(ledger, params)
-    forecasts = income_forecast(ledger, inputs.source.income_forecast_saved(), params)
-    return forecast_beside_history(history, forecasts, ["name", "congregation"])
+    inputs = ForecastInputs.at(spark, root, params)
+    return forecast_beside_history(monthly_income_by_donor(inputs.ledger, params), inputs.income(), INCOME_KEYS)
 
 
 def expense_monthly_pivot_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
     """Category by month expense table beside each category's forecast, newest month first."""
-    inputs = _inputs(spark, root)
-    src = inputs.source
-    ledger = inputs.ledger()
-    history = monthly_expense_by_category(ledger, src.expense_categories(), params)
-    forecasts = expense_forecast(ledger, src.expense_categories(), src.expense_forecast_saved(), params)
-    return forecast_beside_history(history, forecasts, ["category", "congregation"])
+    inputs = ForecastInputs.at(spark, root, params)
+    history = monthly_expense_by_category(inputs.ledger, inputs.categories, params)
+    return forecast_beside_history(history, inputs.expense(), EXPENSE_KEYS)
 
 
 def income_forecast_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    inputs = _inputs(spark, root)
-    return income_forecast(inputs.ledger(), inputs.source.income_forecast_saved(), params)
+    return largest_first(ForecastInputs.at(spark, root, params).income(), INCOME_KEYS)
 
 
 def expense_forecast_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    inputs = _inputs(spark, root)
-    src = inputs.source
-    return expense_forecast(inputs.ledger(), src.expense_categories(), src.expense_forecast_saved(), params)
+    return largest_first(ForecastInputs.at(spark, root, params).expense(), EXPENSE_KEYS)
 
 
-def one_off_schedule_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    """Signed one-off items; the (possibly edited) one-off tables are saved back each run."""
-    src = _inputs(spark, root).source
-    run = storage.keyed_dir(spark, "one_offs", root.rstrip("/"))
-    income, expense = src.one_off_income(), src.one_off_expense()
-    if income is not None:
-        storage.publish_table(income, f"{run}/one_off_income")
-    if expense is not None:
-        storage.publish_table(expense, f"{run}/one_off_expense")
-    return one_off_schedule(spark, income, expense, params.as_of)
+def one_off_schedule_job(
+    spark: SparkSession,
+    root: str,
+    params: ForecastParams = ForecastParams(),
+    one_off_income: DataFrame | None = None,
+    one_off_expense: DataFrame | None = None,
+):
+    """Signed one-off items; the one-off tables, edited or not, are saved for later runs."""
+    saved = PlanTables.at(TableSource(spark, root)).save_one_offs(one_off_income, one_off_expense)
+    return one_off_schedule(spark, *saved, params.as_of)
 
 
 def current_balance_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return current_balance(_inputs(spark, root).ledger(), params)
+    return current_balance(LedgerInputs.at(spark, root).ledger(), params)
 
 
 def income_expense_projection_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return income_expense_projection(
-        income_forecast_job(spark, root, params), expense_forecast_job(spark, root, params), params.as_of
-    )
+    inputs = ForecastInputs.at(spark, root, params)
+    return income_expense_projection(inputs.income(), inputs.expense(), params.as_of, params.projection_months)
 
 
-def balance_projection_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    inputs = _inputs(spark, root)
-    src = inputs.source
-    ledger = inputs.ledger()
+def balance_projection_job(
+    spark: SparkSession, root: str, params: ForecastParams = ForecastParams(), plan: str = "current"
+):
+    """Projected balance from the saved forecasts and one-off items of ``plan``."""
+    inputs = ForecastInputs.at(spark, root, params, plan)
     return balance_projection(
-        current_balance(ledger, params),
-        income_forecast(ledger, src.income_forecast_saved(), params),
-        expense_forecast(ledger, src.expense_categories(), src.expense_forecast_saved(), params),
-        one_off_schedule(spark, src.one_off_income(), src.one_off_expense(), params.as_of),
-        params.as_of,
-        params.months,
+        inputs.balance(), inputs.income(), inputs.expense(), inputs.schedule(), params.as_of, params.projection_months
     )
 
 
-def save_forecasts(
-    income_fc: DataFrame, expense_fc: DataFrame, income_table: str, expense_table: str
-) -> DataFrame:
-    """Replace the saved forecast tables with this run's forecasts; return both read back.
-
-    Each table gets a new committed snapshot, so the forecasts (which read the
-    previous saved tables) are never written over the files they read.
-    """
-    spark = income_fc.sparkSession
-    storage.publish_table(income_fc.select("name", "congregation", "monthly_forecast"), income_table)
-    storage.publish_table(expense_fc.select("category", "congregation", "monthly_forecast"), expense_table)
-    income = storage.read_published(spark, income_table).select(
-        F.lit("income").alias("kind"), F.col("name").alias("label"), "congregation", "monthly_forecast"
-    )
-    expense = storage.read_published(spark, expense_table).select(
-        F.lit("expense").alias("kind"), F.col("category").alias("label"), "congregation", "monthly_forecast"
-    )
-    return income.unionByName(expense)
-
-
-def saved_tables(spark: SparkSession, root: str) -> tuple[str, str]:
-    """Where forecasts saved for the tables in ``root`` live (one pair of tables per input folder)."""
-    key = hashlib.sha256(root.rstrip("/").encode("utf-8")).hexdigest()[:24]
-    base = storage.work_dir(spark, "saved_forecasts", key)
-    return f"{base}/income_forecast", f"{base}/expense_forecast"
-
-
 def save_forecasts_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    income_table, expense_table = saved_tables(spark, root)
-    return save_forecasts(
-        income_forecast_job(spark, root, params),
-        expense_forecast_job(spark, root, params),
-        income_table,
-        expense_table,
-    )
+    inputs = ForecastInputs.at(spark, root, params)
+    return save_forecasts(inputs.income(), inputs.expense(), inputs.plan)
 
 
 def forecast_report_job(
@@ -444,58 +505,32 @@ def forecast_report_job(
     save: bool = False,
     income_overrides: DataFrame | None = None,
     expense_overrides: DataFrame | None = None,
+    one_off_income: DataFrame | None = None,
+    one_off_expense: DataFrame | None = None,
 ):
     """Whole forecast page; returns the balance projection.
 
-    Saved forecasts are read from this library's saved tables when a run has
-    saved them, else from the input folder. One-off tables are written back
-    every run; forecasts are saved when ``save`` is true.
+    The one-off tables, edited or not, are saved every run; forecasts are saved
+    when ``save`` is true. Later runs of every forecast job read what was saved.
     """
-    inputs = _inputs(spark, root)
-    src = inputs.source
+    inputs = ForecastInputs.at(spark, root, params)
     run = storage.keyed_dir(spark, "forecast_report", root.rstrip("/"), params)
-    income_table, expense_table = saved_tables(spark, root)
-    saved_income = (
-        storage.read_published(spark, income_table)
-        if storage.latest_snapshot(spark, income_table)
-        else src.income_forecast_saved()
-    )
-    saved_expense = (
-        storage.read_published(spark, expense_table)
-        if storage.latest_snapshot(spark, expense_table)
-        else src.expense_forecast_saved()
-    )
-    ledger = inputs.ledger()
-    income_fc = income_forecast(ledger, saved_income, params, income_overrides)
-    expense_fc = expense_forecast(ledger, src.expense_categories(), saved_expense, params, expense_overrides)
-    storage.publish_table(income_fc, f"{run}/income_forecast")
-    storage.publish_table(expense_fc, f"{run}/expense_forecast")
-    income_fc = storage.read_published(spark, f"{run}/income_forecast")
-    expense_fc = storage.read_published(spark, f"{run}/expense_forecast")
-    one_in, one_out = src.one_off_income(), src.one_off_expense()
-    if one_in is not None:
-        storage.publish_table(one_in, f"{run}/one_off_income")
-    if one_out is not None:
-        storage.publish_table(one_out, f"{run}/one_off_expense")
-    schedule = one_off_schedule(spark, one_in, one_out, params.as_of)
-    balance = current_balance(ledger, params)
-    storage.publish_table(balance, f"{run}/current_balance")
-    storage.publish_table(income_expense_projection(income_fc, expense_fc, params.as_of), f"{run}/projection")
-    storage.publish_table(
-        balance_projection(
-            storage.read_published(spark, f"{run}/current_balance"),
-            income_fc,
-            expense_fc,
-            schedule,
-            params.as_of,
-            params.months,
-        ),
-        f"{run}/balance_projection",
-    )
+
+    def written(rows: DataFrame, table: str) -> DataFrame:
+        storage.publish_table(rows, f"{run}/{table}")
+        return storage.read_published(spark, f"{run}/{table}")
+
+    income_fc = written(inputs.income(income_overrides), "income_forecast")
+    expense_fc = written(inputs.expense(expense_overrides), "expense_forecast")
+    schedule = one_off_schedule(spark, *inputs.plan.save_one_offs(one_off_income, one_off_expense), params.as_of)
+    balance = written(inputs.balance(), "current_balance")
+    span = params.as_of, params.projection_months
+    written(income_expense_projection(income_fc, expense_fc, *span), "projection")
+    projected = written(balance_projection(balance, income_fc, expense_fc, schedule, *span), "balance_projection")
     if save:
-        save_forecasts(income_fc, expense_fc, income_table, expense_table)
-    return storage.read_published(spark, f"{run}/balance_projection")
+        save_forecasts(income_fc, expense_fc, inputs.plan)
+    return projected
 
 
 def income_forecast_backtest_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return income_forecast_backtest(_inputs(spark, root).ledger(), params)
+    return income_forecast_backtest(LedgerInputs.at(spark, root).ledger(), params)

@@ -67,10 +67,11 @@ class LedgerInputs:
         """
         if strict or self.cutoff is not None or not storage.has_shared_dir(self.spark):
             return self.build_ledger(strict=strict)
-        table = self.ledger_table()
+        table, rows = self.ledger_table(), self.build_ledger()
         if storage.latest_snapshot(self.spark, table) is None:
-            storage.publish_table(self.build_ledger(), table, partition_by=["year"])
-        return storage.read_published(self.spark, table).select(*LEDGER_COLUMNS)
+            storage.publish_table(rows, table, partition_by=["year"])
+        # A partitioned table without rows has no file that could tell its schema.
+        return storage.read_published(self.spark, table, rows.schema).select(*LEDGER_COLUMNS)
 
     def ledger_table(self) -> str:
         """Location of the published ledger of these input files."""
@@ -129,9 +130,9 @@ def enrich_ledger_job(spark: SparkSession, root: str, strict: bool = False) -> D
     # shared storage, so the version exchange runs once and outlives executors.
     storage.publish_table(inputs.checked(), base + "_checked")
     checked = storage.read_published(spark, base + "_checked")
-    storage.publish_table(ingest.ledger_rows(checked, strict=strict), base, partition_by=["year"])
+    ledger = publish_ledger(ingest.ledger_rows(checked, strict=strict), base)
     storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
-    return storage.read_published(spark, base).select(*LEDGER_COLUMNS)
+    return ledger
 
 
 def enrich_ledger_strict_job(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +142,7 @@ def enrich_ledger_strict_job(spark: SparkSession, root: str) -> DataFrame:
 def publish_ledger(ledger: DataFrame, table_root: str) -> DataFrame:
     """Replace the ledger table at ``table_root`` atomically; return it read back."""
     storage.publish_table(ledger, table_root, partition_by=["year"])
-    return storage.read_published(ledger.sparkSession, table_root).select(*ledger.columns)
+    return storage.read_published(ledger.sparkSession, table_root, ledger.schema).select(*ledger.columns)
 
 
 def publish_ledger_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- earlier: updated_utc <= TIMESTAMP '2021-06-30 00:00:00'
+-- known earlier_ledger: updated_utc <= TIMESTAMP '2021-06-30 00:00:00'
 WITH sides AS (
     SELECT tax_year, name, CAST(sub_total * 0.25 AS DECIMAL(22,4)) AS amount, date, account_code, 'now' AS side FROM ledger
     UNION ALL

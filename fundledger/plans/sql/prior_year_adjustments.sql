@@ -1,4 +1,4 @@
--- earlier: updated_utc <= TIMESTAMP '2024-06-30 00:00:00'
+-- known earlier_ledger: updated_utc <= TIMESTAMP '2024-06-30 00:00:00'
 WITH sides AS (
     SELECT *, 'now' AS side FROM ledger UNION ALL SELECT *, 'then' FROM earlier_ledger
 ), sums AS (

@@ -7,8 +7,8 @@ scope. A body whose first line is ``-- landed: <select>`` replaces the landed
 rows the ledger is built from (for example, rows known at a cutoff); a line
 ``-- with: a, b`` adds the results of statements ``a`` and ``b`` as named
 expressions, so a report can build on the queries it is made of; and a line
-``-- earlier: <condition>`` adds ``earlier_ledger``, the ledger built from the
-landed rows that meet the condition. The
+``-- known <name>: <condition>`` adds ``name``, the ledger built from the landed
+rows that meet the condition. The
 statements are written independently of the Spark plans, as plain SQL over
 the same tables, so that a disagreement points at a real mistake.
 """
@@ -43,10 +43,11 @@ def statement(name: str) -> str:
         prefix = prefix.replace(LANDED, f"landed AS (\n    {first[len('-- landed:'):].strip()}\n)")
         body = rest.strip()
         first, _, rest = body.partition("\n")
-    if first.startswith("-- earlier:"):
-        landed = f"landed AS (\n    SELECT * FROM bank_txns WHERE {first[len('-- earlier:'):].strip()}\n)"
-        earlier = f"WITH {_text('ledger')}".replace(LANDED, landed)
-        prefix += f",\nearlier_ledger AS (\n{earlier}\nSELECT * FROM ledger\n)"
+    while first.startswith("-- known "):
+        name, _, condition = first.removeprefix("-- known ").partition(":")
+        landed = f"landed AS (\n    SELECT * FROM bank_txns WHERE {condition.strip()}\n)"
+        known = f"WITH {_text('ledger')}".replace(LANDED, landed)
+        prefix += f",\n{name} AS (\n{known}\nSELECT * FROM ledger\n)"
         body = rest.strip()
         first, _, rest = body.partition("\n")
     if first.startswith("-- with:"):

@@ -186,6 +186,12 @@ def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
     return f"{root}/snapshots/{max(committed)}"
 
 
+def delete_snapshot(spark: SparkSession, snapshot: str) -> None:
+    """Delete the data of a snapshot whose path ``publish_table`` returned to the same run."""
+    fs, path = _fs(spark, snapshot)
+    fs.delete(path, True)
+
+
 def read_published(spark: SparkSession, table_root: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Read the newest committed snapshot of ``table_root``."""
     snapshot = latest_snapshot(spark, table_root)

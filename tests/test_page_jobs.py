@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import shutil
+
 import pytest
 
 from fundledger.catalog import JOBS
-from fundledger.plans import annual, giftaid, summary
+from fundledger.plans import annual, forecast, giftaid, summary
+from fundledger.schema import INCOME_FORECAST_SAVED
 from fundledger.sinks import storage
+from fundledger.sources.tables import TableSource
 
 from .frames import assert_same_rows
 
@@ -79,8 +84,6 @@ def test_rerun_replaces_page_tables(spark, root):
 
 
 def test_forecast_page_tables_and_save(spark, data_dir):
-    from fundledger.plans import forecast
-
     root = f"{data_dir}/odd"
     params = forecast.ForecastParams()
     first = forecast.forecast_report_job(spark, root, params, save=True).toPandas()
@@ -97,3 +100,23 @@ def test_forecast_page_tables_and_save(spark, data_dir):
     # The saved tables now hold this run's forecasts; a second run reads them and agrees.
     second = forecast.forecast_report_job(spark, root, params).toPandas()
     assert_same_rows(second, first)
+
+
+def test_edits_saved_in_one_run_are_read_by_every_later_one(spark, data_dir, tmp_path):
+    root = f"{tmp_path}/tables"
+    shutil.copytree(f"{data_dir}/sf0.001", root)
+    income = TableSource(spark, root).one_off_income()
+    # A grant and a forecast made up for the test.
+    grant = spark.createDataFrame([("Grant", dt.datetime(2025, 9, 1), 5000.0)], income.schema)
+    donor = forecast.income_forecast_job(spark, root).first()
+    typed = spark.createDataFrame([(donor["name"], donor["congregation"], 123.0), ("Nobody", "Riverside", 9.0)], INCOME_FORECAST_SAVED)
+    before = forecast.balance_projection_job(spark, root).toPandas()
+
+    first = forecast.forecast_report_job(spark, root, save=True, income_overrides=typed, one_off_income=income.unionByName(grant)).toPandas()
+    assert_same_rows(forecast.balance_projection_job(spark, root).toPandas(), first)
+    assert_same_rows(forecast.forecast_report_job(spark, root).toPandas(), first)
+    gained = 5000.0 + 12 * (123.0 - donor["monthly_forecast"])
+    assert first.sort_values("month")["balance"].iloc[-1] == pytest.approx(before.sort_values("month")["balance"].iloc[-1] + gained)
+    assert {row["name"]: row["monthly_forecast"] for row in forecast.income_forecast_job(spark, root).collect()}[donor["name"]] == 123.0
+    assert forecast.one_off_schedule_job(spark, root).filter("label = 'Grant'").count() == 1
+    assert TableSource(spark, root).one_off_income().filter("name = 'Grant'").count() == 0

@@ -46,3 +46,8 @@ def test_reports_read_the_published_ledger_with_pruning(spark, data_dir):
     text = plan_text(ledger.filter("year >= 2022").select("year", "total"))
     assert "PartitionFilters: [isnotnull(year" in text
     assert "ReadSchema: struct<total:decimal(22,4)>" in text
+
+
+def test_projections_do_not_sort_the_forecasts_that_they_sum(spark, data_dir):
+    for name in ("income_expense_projection", "balance_projection"):
+        assert "rangepartitioning" not in plan_text(JOBS[name](spark, f"{data_dir}/sf0.001")), name
