@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,22 +34,25 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def only_rows(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose row number is in the column ``row`` of ``kept``.
+def with_row_numbers(df: DataFrame, name: str = "row") -> DataFrame:
+    """``df`` as a stored table with a number for each row in the column ``name``.
 
-    ``documents`` must be a stored table, whose rows ``row_number`` numbers
-    alike on every reading. All columns stay as they are.
+    The number tells repeated rows apart. It is written with the row, because
+    numbers made while reading change with the way files are dealt to tasks.
     """
-    name = free_name(documents, "kept_row")
-    numbered = documents.withColumn(name, row_number())
-    return numbered.join(kept.select(F.col("row").alias(name)), name, "left_semi").select(
-        *(numbered[f"`{c}`"] for c in documents.columns)
-    )
+    return staged(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
-def row_number() -> Column:
-    """A number for each row of a stored table; it tells repeated rows apart."""
-    return F.monotonically_increasing_id()
+def chosen_rows(documents: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``documents`` that ``choose`` returns, all columns unchanged.
+
+    ``choose`` is given ``doc_id``, ``text`` and the row number ``row``; its
+    result holds the numbers of the rows that stay in ``row``.
+    """
+    name = free_name(documents, "row_number")
+    stored = with_row_numbers(documents, name)
+    kept = choose(stored.select("doc_id", "text", F.col(name).alias("row")))
+    return stored.join(kept.select(F.col("row").alias(name)), name, "left_semi").drop(name)
 
 
 def held_out(doc_id: Column | str) -> Column:

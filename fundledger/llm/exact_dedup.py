@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm.corpus import only_rows, read_table, row_number, staged
+from fundledger.llm.corpus import chosen_rows, read_table, staged
 
 SLOTS = 4
 KICKS = 200
@@ -181,12 +181,16 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """Group and decision for each row of ``documents`` (``doc_id``, ``text``; others are ignored).
 
     Returns ``doc_id``, ``keep_id`` (of the row that stays), ``group_size``,
-    ``kept``, ``text_sha256`` and ``row``, the row's number in the stored
-    table. Null and empty texts are equal. Of equal texts the smallest id
-    stays; a missing id comes last, and of repeated rows one stays. An empty
-    table gives an empty result.
+    ``kept`` and ``text_sha256``. Null and empty texts are equal. Of equal
+    texts the smallest id stays; a missing id comes last, and of repeated rows
+    one stays. An empty table gives an empty result.
     """
-    keys = staged(documents.select("doc_id", text_digest("text").alias("digest"), row_number().alias("row")), "digests")
+    return _decided(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))).drop("row")
+
+
+def _decided(numbered: DataFrame) -> DataFrame:
+    """``exact_duplicates`` of rows with the number ``row``, which the result keeps."""
+    keys = staged(numbered.select("doc_id", text_digest("text").alias("digest"), "row"), "digests")
     return keys.join(update_index(None, keys), "digest").select(
         "doc_id",
         "keep_id",
@@ -199,8 +203,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
-    return only_rows(documents, exact_duplicates(documents).filter("kept"))
+    return chosen_rows(documents, lambda numbered: _decided(numbered).filter("kept"))
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exact_duplicates(read_table(spark, tables_dir, "documents")).drop("row")
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))

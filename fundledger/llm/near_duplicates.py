@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.llm.components import connected_components
-from fundledger.llm.corpus import only_rows, read_table, row_number, staged
+from fundledger.llm.corpus import chosen_rows, read_table, staged, with_row_numbers
 from fundledger.llm.word_hashes import chunks, mix, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -189,13 +189,18 @@ def _placed_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def linked_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``first`` for each row of ``documents``.
 
-    ``documents`` needs ``doc_id`` and ``text`` and must be a stored table.
+    ``documents`` needs ``doc_id`` and ``text``; others are ignored.
     ``component_id`` is the smallest id that links reach from the document,
     and ``first`` is true for one row of each group, the one with the smallest
     id, missing ids last. Texts without words, null ones too, are groups of
-    their own. ``row`` is the row's number in the stored table.
+    their own.
     """
-    numbered = documents.select(F.col("doc_id").cast("long"), "text", row_number().alias("row"))
+    return _linked(with_row_numbers(documents.select("doc_id", "text"))).drop("row")
+
+
+def _linked(numbered: DataFrame) -> DataFrame:
+    """``linked_documents`` of a stored table with the row number ``row``, which the result keeps."""
+    numbered = numbered.select(F.col("doc_id").cast("long"), "text", "row")
     schema = "row long, doc_id long, n_shingles long, digest long, digest2 long, keys array<long>"
     found = staged(numbered.mapInPandas(sketches, schema), "sketches")
 
@@ -238,8 +243,8 @@ def linked_documents(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of linked documents, all columns unchanged."""
-    return only_rows(documents, linked_documents(documents).filter("first"))
+    return chosen_rows(documents, lambda numbered: _linked(numbered).filter("first"))
 
 
 def linked_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return linked_documents(read_table(spark, tables_dir, "documents")).drop("first", "row")
+    return linked_documents(read_table(spark, tables_dir, "documents")).drop("first")

@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm.corpus import read_table, row_number
+from fundledger.llm.corpus import read_table
 from fundledger.llm.word_hashes import chunks, mix, window_hashes, word_hashes
 
 WINDOW = 50
@@ -38,7 +38,7 @@ _SUFFIXES = pa.schema(
     [("prefix", pa.int64()), ("id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("windows", pa.binary())]
 )
 SUFFIXES_SCHEMA = "prefix long, id long, row long, start long, end long, windows binary"
-_COVERED = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_COVERED = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 _SPACES = str.maketrans("\t\n\v\f\r", " " * 5)
 
 
@@ -118,7 +118,7 @@ def repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     seen_prefix, seen_keys, seen_ids = 0, np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
     for batch in batches:
         settled = batch.filter(pc.is_null(batch.column("windows")))
-        yield settled.select(["row", "start", "end"])
+        yield settled.select(["id", "row", "start", "end"])
         batch = batch.filter(pc.is_valid(batch.column("windows")))
         if not batch.num_rows:
             continue
@@ -140,7 +140,7 @@ def repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
         begin = _stretches(of[repeated], start[repeated])
         last = np.append(begin, len(repeated))[1:] - 1
-        columns = rows[of[repeated[begin]]], start[repeated[begin]], start[repeated[last]] + WINDOW
+        columns = ids[of[repeated[begin]]], rows[of[repeated[begin]]], start[repeated[begin]], start[repeated[last]] + WINDOW
         yield pa.record_batch([pa.array(column) for column in columns], schema=_COVERED)
 
 
@@ -165,20 +165,21 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` for each row of ``documents``.
 
-    ``documents`` needs ``doc_id`` and ``text`` and must be a stored table. A
-    word goes if it lies in WINDOW consecutive words that also start in a
-    document with a smaller id; all windows are judged on the texts as given.
+    ``documents`` needs ``doc_id`` and ``text``. A word goes if it lies in
+    WINDOW consecutive words that also start in a document with a smaller id; all windows are judged on the texts as given.
     Rows with equal ids leave each other alone, and a row without an id counts
     as the largest. ``kept_text`` joins the other words by single spaces. Null
     and empty texts have no words; an empty table gives an empty result.
     """
-    numbered = documents.select(F.col("doc_id").cast("long"), "text", row_number().alias("row"))
-    by_id = numbered.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "row", "text")
+    id_ = F.col("doc_id").cast("long")
+    # Rows with equal ids and texts lose the same words, so a hash of both names a row alike on every reading.
+    keyed = documents.select(id_.alias("doc_id"), "text", F.coalesce(id_, F.lit(NO_ID)).alias("id"), F.xxhash64("doc_id", "text").alias("row"))
+    by_id = keyed.select("id", "row", "text")
     groups = by_id.mapInArrow(suffixes, SUFFIXES_SCHEMA).repartition("prefix").sortWithinPartitions("prefix", "id")
-    stretches = groups.mapInArrow(repeated_suffixes, "row long, start long, end long")
-    covered = stretches.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    stretches = groups.mapInArrow(repeated_suffixes, "id long, row long, start long, end long")
+    covered = stretches.groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
     return (
-        numbered.join(covered, "row", "left")
+        keyed.join(covered, ["id", "row"], "left")
         .select("doc_id", "text", "covered")
         .mapInPandas(_without, "doc_id long, n_words long, n_removed long, kept_text string")
     )

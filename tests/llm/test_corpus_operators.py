@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -106,6 +107,19 @@ def test_exact_duplicates_keep_the_smallest_id(documents):
     assert left.columns == documents.columns and left.count() == len(groups)
 
 
+def test_decisions_stay_with_their_rows_when_each_reading_has_another_order(spark):
+    def reordered(batches):
+        table = pd.concat(batches)
+        yield table.sample(frac=1, random_state=random.SystemRandom().randrange(2**32))
+
+    texts = [(i, made_up(100 + i % 30, 60 + i % 30)) for i in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).mapInPandas(reordered, "doc_id long, text string")
+    for drop in (drop_exact_duplicates, near_duplicates.drop_near_duplicates):
+        assert sorted(map(tuple, drop(table).collect())) == texts[:30]
+    left = repeated_passages.remove_repeated_passages(table).collect()
+    assert sorted((row["doc_id"], row["kept_text"]) for row in left) == texts[:30] + [(i, "") for i in range(30, 60)]
+
+
 def test_index_forgets_retired_texts_and_survives_growth(spark):
     texts = staged(spark.range(6000).selectExpr("id doc_id", "concat('text ', id % 5000) text", "id row"), "test-texts")
     digests = texts.select("doc_id", "row", text_digest("text").alias("digest"))
@@ -164,9 +178,9 @@ def test_divided_regions_lose_no_link(monkeypatch):
 
 
 def test_large_regions_are_joined_block_by_block(documents, monkeypatch):
-    whole = sorted(map(tuple, near_duplicates.linked_documents(documents).drop("row").collect()), key=str)
+    whole = sorted(map(tuple, near_duplicates.linked_documents(documents).collect()), key=str)
     monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", 100)
-    assert sorted(map(tuple, near_duplicates.linked_documents(documents).drop("row").collect()), key=str) == whole
+    assert sorted(map(tuple, near_duplicates.linked_documents(documents).collect()), key=str) == whole
 
 
 def test_chains_through_a_large_group_of_near_copies(spark, monkeypatch):
