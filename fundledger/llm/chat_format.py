@@ -29,7 +29,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 CONTROL_STRINGS = (TURN, TEXT, END, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 _CONTROL = re.compile("|".join(map(re.escape, ("\\", *CONTROL_STRINGS))))
 _MARKER = "marker"
-#: Longer conversations are rendered in stretches of so many turns, each after the first turn.
+#: Templates with ``independent_turns`` render longer conversations in stretches of so many turns.
 STRETCH = 256
 
 SPANS_SCHEMA = (
@@ -54,6 +54,9 @@ def turn_template(turns: list[tuple[str, str]]) -> str:
     return "".join(f"{TURN}{escape(role)}{TEXT}{escape(text)}{END}" for role, text in turns)
 
 
+turn_template.independent_turns = True
+
+
 def read_turns(output: str) -> list[tuple[str, str]]:
     """The turns that ``turn_template`` rendered."""
     parts = (part.partition(TEXT) for part in output.replace(TURN, "").split(END)[:-1])
@@ -80,11 +83,17 @@ def locate_spans(turns: Iterable[tuple[str, str]], template: Template) -> Iterat
     The outputs in order are the formatted conversation. If a turn makes the
     template change earlier output, its span begins where the outputs part,
     ``withdrawn`` is set and no text is located.
+
+    Every turn is rendered after all turns before it, which takes time that
+    grows with the square of their number. A template whose attribute
+    ``independent_turns`` is true declares that it renders each turn alike
+    whatever stands before it; only then are early turns left out.
     """
+    independent = getattr(template, "independent_turns", False)
     seen: list[tuple[str, str]] = []
     before = ""
     for turn in turns:
-        if len(seen) > STRETCH:
+        if independent and len(seen) > STRETCH:
             seen = [seen[0], seen[-1]]
             before = template(seen)
         after = template([*seen, turn])

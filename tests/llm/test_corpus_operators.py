@@ -283,6 +283,18 @@ def test_template_that_rewrites_history_is_detected():
     assert [span.withdrawn for span in spans] == [0, 5]
 
 
+def test_long_conversations_are_rendered_by_their_true_prefixes():
+    def alternating(turns):
+        assert all(role == ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns))
+        return "".join(f"[{i} {role}]{text}" for i, (role, text) in enumerate(turns))
+
+    # Made-up turns.
+    turns = [(("user", "assistant")[i % 2], f"text {i}") for i in range(600)]
+    spans = list(chat_format.locate_spans(turns, alternating))
+    assert "".join(span.output for span in spans) == alternating(turns)
+    assert [span.output[span.text_start : span.text_end] for span in spans] == [text for _, text in turns]
+
+
 def test_mixture_reaches_its_weights_and_is_repeatable(spark):
     table = staged(spark.range(30_000).selectExpr("id doc_id", "'t' text", "if(id % 10 < 7, 'a', if(id % 10 < 9, 'b', 'c')) source"), "test-mix")
     mixed = mix_sources(table, {"a": 0.2, "b": 0.5, "c": 0.3}, size=1.5)
