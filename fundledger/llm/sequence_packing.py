@@ -43,7 +43,9 @@ class WordIds(dict):
 
     The vocabulary never joins tokens across white space, so a text's ids are
     those of its words in a row. Frequent words are looked up instead of
-    tokenised again; a full cache is emptied.
+    tokenised again; a full cache is emptied. A final stop or comma is a token
+    of its own after ASCII letters only: other letters may be split into a
+    letter and a mark, which joins the stop.
     """
 
     def __init__(self, path: str):
@@ -53,7 +55,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             ids = [token.id for token in self.tokenizer.model.tokenize(word.lower())]
-        elif word[-1] in ".," and word[:-1].isalpha():
+        elif word[-1] in ".," and word[:-1].isascii() and word[:-1].isalpha():
             return self[word[:-1]] + self[word[-1]]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids

@@ -17,7 +17,7 @@ from fundledger.llm.exact_dedup import CuckooFilter, drop_exact_duplicates, exac
 from fundledger.llm.license_scan import scan_licenses
 from fundledger.llm.quality_classifier import keep_good_quality, quality_scores
 from fundledger.llm.quality_rules import apply_quality_rules
-from fundledger.llm.sequence_packing import pack_documents
+from fundledger.llm.sequence_packing import WordIds, pack_documents
 from fundledger.llm.source_mixing import mix_sources
 from fundledger.llm.toxicity import toxicity_scores
 
@@ -236,6 +236,13 @@ def test_packing_is_gapless_and_keeps_every_token(documents):
     assert placed["sequence_id"].nunique() == -(-placed["length"].sum() // 4096)
 
 
+def test_words_before_a_stop_have_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, ids = Tokenizer.from_file(path), WordIds(path)
+    for word in ("AL\u0130.", "\u0915\u0958,", "\u09a1\u09dc.", "caf\u00e9.", "plain.", "plain,"):
+        assert np.frombuffer(ids.encode(word), dtype="<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_license_phrases_and_rules(documents):
     found = {row["doc_id"]: row for row in scan_licenses(documents).collect()}
     row = found[12]
