@@ -4,7 +4,8 @@ A text is reduced to its lower-case words, joined by single spaces, so that
 punctuation and line breaks cannot hide a mention. Three fixed phrases are
 always reported. Beyond them, every license of LICENSES is combined with every
 way to state a license in STATEMENTS, which gives several hundred regular
-expressions. A rule runs only on texts that contain its keyword. Where
+expressions. A rule runs only on texts that contain its keyword, alone or with
+a version attached as in "GPLv3". Where
 detections overlap, the statement that ranks higher wins, then the longer one,
 and what it covers wholly or partly is dropped: the general public license inside "lesser general public license" is not reported.
 """
@@ -27,7 +28,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Keyword, name and label of each license. The keyword is one word of every match.
+#: Keyword, name and label of each license. One word of every match is the keyword, alone or with a version attached.
 LICENSES = [
     ("mit", r"mit", "mit"),
     ("expat", r"expat", "mit"),
@@ -83,6 +84,8 @@ STATEMENTS = [
     (r"{name} licen[cs]e", 0.7),
     (r"licen[cs]e {name}", 0.6),
 ]
+#: A version that belongs to the name, as in "GPLv3 license", and one at the end.
+_OWN_VERSION = r"(?: ?v?(?P<own>[1-9])(?: [0-9])?(?= ))?"
 _VERSION = r"(?:(?: international| version| v)* v?(?P<version>[1-9])(?: [0-9])?)?"
 #: Byte map that lower-cases A-Z and makes a space of every ASCII byte but letters and digits.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -99,11 +102,18 @@ def rules() -> dict[bytes, list[tuple[int, float, str, re.Pattern]]]:
     found: dict[bytes, list] = {}
     for keyword, name, label in LICENSES:
         for rank, (statement, confidence) in enumerate(STATEMENTS):
-            pattern = f"(?<= ){statement.format(name=f'(?:{name})')}{_VERSION}(?= )"
+            pattern = f"(?<= ){statement.format(name=f'(?P<name>(?:{name}){_OWN_VERSION})')}{_VERSION}(?= )"
             found.setdefault(keyword.encode(), []).append((rank, confidence, label, re.compile(pattern.encode())))
     return found
 
 
+@cache
+def keywords() -> dict[bytes, bytes]:
+    """The keyword for each word that makes its rules run."""
+    attached = [b"%s%d" % (sign, number) for sign in (b"", b"v") for number in range(1, 10)]
+    return {keyword + version: keyword for version in (*attached, b"") for keyword in rules()}
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Runs of ASCII letters and digits and of characters beyond ASCII, with A-Z lower-cased."""
     return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split() if isinstance(text, str) else []
@@ -112,10 +122,10 @@ def words_of(text: str | None) -> list[bytes]:
 def detections(words: list[bytes], joined: bytes) -> list[tuple[int, int, str, float]]:
     """Start, end, label and confidence of the rule matches that no better match covers."""
     matches = []
-    for keyword in rules().keys() & set(words):
+    for keyword in {keywords()[word] for word in keywords().keys() & set(words)}:
         for rank, confidence, label, pattern in rules()[keyword]:
             for match in pattern.finditer(joined):
-                version = match["version"]
+                version = match["own"] or match["version"]
                 name = f"{label}-{version.decode()}" if version and not label.startswith("cc") else label
                 matches.append((rank, match.start() - match.end(), match.start(), match.end(), name, confidence))
     kept: list[tuple[int, int, str, float]] = []

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from fundledger.llm import chat_format, near_duplicates, repeated_passages
 from fundledger.llm.corpus import read_table, staged
 from fundledger.llm.exact_dedup import CuckooFilter, drop_exact_duplicates, exact_duplicates, text_digest, update_index
-from fundledger.llm.license_scan import scan_licenses
+from fundledger.llm.license_scan import scan_licenses, scan_text
 from fundledger.llm.quality_classifier import keep_good_quality, quality_scores
 from fundledger.llm.quality_rules import apply_quality_rules
 from fundledger.llm.sequence_packing import WordIds, pack_documents
@@ -252,6 +252,17 @@ def test_license_phrases_and_rules(documents):
     assert (found[6]["n_words"], found[6]["labels"], found[6]["score"], found[6]["first_word"]) == (0, "", 0.0, None)
 
 
+def test_versions_attached_to_a_license_name():
+    for text, label in {
+        "licensed under GPLv3": "gpl-3",
+        "License: GPLv2+": "gpl-2",
+        "released under the LGPLv2.1.": "lgpl-2",
+        "the AGPLv3 license": "agpl-3",
+        "GPL v3 license": "gpl-3",
+    }.items():
+        assert scan_text(text)[5] == label, text
+
+
 def test_quality_rule_counts_match_brute_force(documents, no_labels):
     expected = []
     for doc_id, text, *_ in rows():
