@@ -5,9 +5,10 @@ punctuation and line breaks cannot hide a mention. Three fixed phrases are
 always reported. Beyond them, every license of LICENSES is combined with every
 way to state a license in STATEMENTS, which gives several hundred regular
 expressions. A rule runs only on texts that contain its keyword, alone or with
-a version attached as in "GPLv3". Where
-detections overlap, the statement that ranks higher wins, then the longer one,
-and what it covers wholly or partly is dropped: the general public license inside "lesser general public license" is not reported.
+a version attached as in "GPLv3". The statement that ranks higher wins, then
+the longer one, and a license named inside it is dropped: the general public
+license inside "lesser general public license" is not reported. Licenses named
+side by side are all reported.
 """
 
 from __future__ import annotations
@@ -85,8 +86,14 @@ STATEMENTS = [
     (r"licen[cs]e {name}", 0.6),
 ]
 #: A version that belongs to the name, as in "GPLv3 license", and one at the end.
-_OWN_VERSION = r"(?: ?v?(?P<own>[1-9])(?: [0-9])?(?= ))?"
-_VERSION = r"(?:(?: international| version| v)* v?(?P<version>[1-9])(?: [0-9])?)?"
+_OWN_VERSION = r"(?: ?v?(?P<own>[1-9])(?: [0-9])?(?! clause)(?= ))?"
+_VERSION = r"(?:(?: international| version| v)* v?(?P<version>[1-9])(?: [0-9])?(?! clause)(?= ))?"
+#: The word license where it opens a statement: after a comma or the like, or before a colon as in "License: MIT".
+_OPENING = re.compile(
+    rb"(?:^|[,;.(\[{])[\s\"'*-]*licen[cs]e(?![a-z0-9\x80-\xff])|(?<![a-z0-9\x80-\xff])licen[cs]e(?=[\"'\])*]*\s*[:=])", re.IGNORECASE
+)
+#: Put after the word license where it opens a statement; UTF-8 has no such byte.
+_OPENS = b"\xff"
 #: Byte map that lower-cases A-Z and makes a space of every ASCII byte but letters and digits.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -102,6 +109,7 @@ def rules() -> dict[bytes, list[tuple[int, float, str, re.Pattern]]]:
     found: dict[bytes, list] = {}
     for keyword, name, label in LICENSES:
         for rank, (statement, confidence) in enumerate(STATEMENTS):
+            statement = re.sub(r"licen\[cs\]e\b", lambda word: rf"{word[0]}\xff?", statement)
             pattern = f"(?<= ){statement.format(name=f'(?P<name>(?:{name}){_OWN_VERSION})')}{_VERSION}(?= )"
             found.setdefault(keyword.encode(), []).append((rank, confidence, label, re.compile(pattern.encode())))
     return found
@@ -119,18 +127,28 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split() if isinstance(text, str) else []
 
 
-def detections(words: list[bytes], joined: bytes) -> list[tuple[int, int, str, float]]:
-    """Start, end, label and confidence of the rule matches that no better match covers."""
+def detections(text: str | None, words: list[bytes], joined: bytes) -> list[tuple[int, int, str, float]]:
+    """Start, end, label and confidence of the rule matches whose license no better match names.
+
+    In "MIT License. Python" the word license belongs to the first name and
+    does not state the second; in "License: ISC, License: MIT" it opens both.
+    """
+    if b" licen" in joined:
+        marked = _OPENING.sub(rb"\g<0>" + _OPENS, text.encode("utf-8", "surrogatepass"))
+        joined = b" %s " % b" ".join(marked.translate(_WORD_BYTES).split())
     matches = []
     for keyword in {keywords()[word] for word in keywords().keys() & set(words)}:
         for rank, confidence, label, pattern in rules()[keyword]:
             for match in pattern.finditer(joined):
                 version = match["own"] or match["version"]
                 name = f"{label}-{version.decode()}" if version and not label.startswith("cc") else label
-                matches.append((rank, match.start() - match.end(), match.start(), match.end(), name, confidence))
+                own = [match.span("name")]
+                if match[0].startswith((b"license ", b"licence ")):
+                    own.append((match.start(), match.start() + len(b"license")))
+                matches.append((rank, match.start() - match.end(), match.start(), match.end(), name, confidence, own))
     kept: list[tuple[int, int, str, float]] = []
-    for _, _, start, end, name, confidence in sorted(matches):
-        if not any(start < last and first < end for first, last, _, _ in kept):
+    for _, _, start, end, name, confidence, own in sorted(matches):
+        if not any(first <= low and high <= last for first, last, _, _ in kept for low, high in own):
             kept.append((start, end, name, confidence))
     return kept
 
@@ -146,7 +164,7 @@ def scan_text(text: str | None) -> tuple:
             places.append(joined.count(b" ", 0, at))
             base.add(label)
             at = joined.find(f" {phrase} ".encode(), at + 1)
-    found = detections(words, joined)
+    found = detections(text, words, joined)
     doubt = 0.0 if base else 1.0
     for *_, confidence in found:
         doubt *= 1 - confidence

@@ -263,6 +263,19 @@ def test_versions_attached_to_a_license_name():
         assert scan_text(text)[5] == label, text
 
 
+def test_licenses_named_side_by_side():
+    for text, labels in {
+        "License: ISC, License: MIT": "isc,mit",
+        "License: ISC\nLicense: MIT\nLicense: Zlib": "isc,mit,zlib",
+        "license ISC, license MIT": "isc,mit",
+        "MIT license, 2-clause BSD license": "bsd-2-clause,mit",
+        "The MIT License. Python is needed": "mit",
+        "License: Apache License 2.0": "apache-2",
+        "License: GNU Lesser General Public License v3": "lgpl-3",
+    }.items():
+        assert scan_text(text)[5] == labels, text
+
+
 def test_quality_rule_counts_match_brute_force(documents, no_labels):
     expected = []
     for doc_id, text, *_ in rows():
