@@ -30,8 +30,8 @@ from fundledger.llm.word_hashes import chunks, mix, window_hashes, word_hashes
 
 WINDOW = 50
 PREFIX = 10
-#: Bytes of a window's hash that travel; within a group they tell windows apart.
-HASH_BYTES = 6
+#: Bytes of a window's hash. All of them travel, since fewer would make different windows of a large group equal.
+HASH_BYTES = 8
 NO_ID = 2**63 - 1
 
 _SUFFIXES = pa.schema(
@@ -96,7 +96,7 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
             sent = np.flatnonzero(~repeated)
             begin = _stretches(row_of[sent], picked[sent], starts[sent])
-            data = np.ascontiguousarray(windows[sent].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+            data = windows[sent].astype("<u8")
             offsets = (np.append(begin, len(sent)) * HASH_BYTES).astype(np.int32)
             payload = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
             begin = sent[begin]
@@ -124,11 +124,9 @@ def repeated_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             continue
         prefix, ids, rows, starts = (batch.column(name).to_numpy() for name in ("prefix", "id", "row", "start"))
         counts = pc.binary_length(batch.column("windows")).to_numpy() // HASH_BYTES
-        data = np.frombuffer(b"".join(batch.column("windows").to_pylist()), dtype=np.uint8).reshape(-1, HASH_BYTES)
-        windows = np.zeros((len(data), 8), dtype=np.uint8)
-        windows[:, :HASH_BYTES] = data
+        windows = np.frombuffer(b"".join(batch.column("windows").to_pylist()), dtype="<u8")
         of = np.repeat(np.arange(len(counts)), counts)
-        keys = mix(windows.view("<u8").ravel() + mix(prefix.view(np.uint64))[of])
+        keys = mix(windows + mix(prefix.view(np.uint64))[of])
         start = starts[of] + np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
 
         all_keys, all_ids = np.concatenate([seen_keys, keys]), np.concatenate([seen_ids, ids[of]])

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -223,6 +224,18 @@ def test_repeated_passages_match_brute_force(documents):
     assert sum(row["n_removed"] > 0 for row in found) >= 4
 
 
+def test_windows_that_differ_in_the_last_bytes_of_their_hash_are_not_repeats(monkeypatch):
+    hashes = repeated_passages.window_hashes
+    last_bytes = np.uint64(0xFFFF << 48)
+    monkeypatch.setattr(repeated_passages, "window_hashes", lambda words, n: hashes(words, n) & last_bytes if n == 50 else hashes(words, n) * np.uint64(0))
+    found = []
+    for i in (1, 2):
+        batch = pa.record_batch({"id": [i], "row": [i], "text": [made_up(50 + i, 60)]})
+        found += repeated_passages.suffixes(iter([batch]))
+    assert sum(batch.num_rows for batch in found)
+    assert sum(batch.num_rows for batch in repeated_passages.repeated_suffixes(iter(found))) == 0
+
+
 def test_packing_is_gapless_and_keeps_every_token(documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     placed = pack_documents(documents).toPandas().sort_values(["sequence_id", "offset"])
