@@ -30,6 +30,9 @@ RESULTS = 10
 #: Items are searched in blocks of about this many terms, so that a block fits in the memory of every task.
 BLOCK_TERMS = 500_000
 
+#: At least so many documents are scored at first before the limits are looked at again.
+PORTION = 64
+
 #: ASCII characters that end a term: all but digits and letters.
 _GAPS = byte_class(bytes(code for code in range(128) if not chr(code).isalnum()))
 _NOBODY = np.iinfo(np.int64).max
@@ -88,31 +91,32 @@ class ItemSearch:
 
     def search(self, batch: TermScores) -> None:
         """Take in the documents of ``batch`` that rank among the best."""
-        postings = [(bit, *batch.postings(term)) for bit, term in enumerate(self.terms)]
-        postings = [posting for posting in postings if len(posting[1])]
+        postings = [posting for posting in map(batch.postings, self.terms) if len(posting[0])]
         if not postings:
             return
         # One bit per matched term and document; groups are the documents with equal bits.
         masks = np.zeros((batch.size, (len(postings) + 63) // 64), dtype=np.uint64)
         limits = np.zeros(batch.size, dtype=np.int64)
-        for bit, (_, documents, scores) in enumerate(postings):
+        for bit, (documents, scores) in enumerate(postings):
             masks[documents, bit // 64] |= np.uint64(1 << bit % 64)
             limits[documents] += scores.max()
         found = np.flatnonzero(limits)
         if len(self.scores) == self.results:
             found = found[limits[found] >= self.scores[-1]]
-        groups = found[np.lexsort((*masks[found].T, -limits[found]))]
-        edges = np.flatnonzero(np.append(True, (masks[groups[1:]] != masks[groups[:-1]]).any(axis=1))) if len(groups) else []
-        totals = np.zeros(batch.size, dtype=np.int64)
-        for start, end in zip(edges, [*edges[1:], len(groups)]):
-            group = groups[start:end]
-            if len(self.scores) == self.results and limits[group[0]] < self.scores[-1]:
-                break
-            mask = masks[group[0]]
-            for bit, (_, documents, scores) in enumerate(postings):
-                if mask[bit // 64] >> np.uint64(bit % 64) & np.uint64(1):
-                    totals[group] += scores[np.searchsorted(documents, group)]
-            self._keep(totals[group], batch.ids[group])
+        found = found[np.lexsort((*masks[found].T, -limits[found]))]
+        edges = np.flatnonzero((masks[found[1:]] != masks[found[:-1]]).any(axis=1)) + 1
+        edges = np.append(edges, len(found))
+        start, portion = 0, PORTION
+        while start < len(found) and not (len(self.scores) == self.results and limits[found[start]] < self.scores[-1]):
+            # Whole groups together, twice as many documents each time.
+            end = edges[min(np.searchsorted(edges, start + portion), len(edges) - 1)]
+            group = np.sort(found[start:end])
+            totals = np.zeros(len(group), dtype=np.int64)
+            for bit, (documents, scores) in enumerate(postings):
+                holds = masks[group, bit // 64] >> np.uint64(bit % 64) & np.uint64(1) > 0
+                totals[holds] += scores[np.searchsorted(documents, group[holds])]
+            self._keep(totals, batch.ids[group])
+            start, portion = end, 2 * portion
 
     def _keep(self, scores: np.ndarray, ids: np.ndarray) -> None:
         scores, ids = np.append(self.scores, scores), np.append(self.ids, ids)
