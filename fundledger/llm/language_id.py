@@ -28,6 +28,8 @@ from fundledger.llm.word_arrays import joined_with, runs
 #: About so many texts of each language are used for fitting, at most.
 TEXTS_PER_LANGUAGE = 2000
 LANDMARKS = 256
+#: Languages are learned in the order of their numbers of texts, at most so many.
+LANGUAGES = 1000
 #: The kernel compares the sequences found in most landmarks, at most so many.
 SEQUENCES = 8192
 RIDGE = 1e-4
@@ -124,8 +126,8 @@ def training_texts(documents: DataFrame, bound: int) -> DataFrame:
     Only documents that are not held out and have a language are drawn, by a hash of their id.
     """
     known = documents.select("doc_id", "lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id"))
-    sizes = known.groupBy("lang").count()
-    drawn = known.join(sizes, "lang").filter(uniform(31, "doc_id") < bound / F.col("count"))
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    drawn = known.join(F.broadcast(sizes), "lang").filter(uniform(31, "doc_id") < bound / F.col("count"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(uniform(37, "doc_id"), "doc_id", "text"))
     return drawn.select("lang", "text", place.alias("place"))
 

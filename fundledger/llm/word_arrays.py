@@ -27,13 +27,12 @@ def runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
     A text is never divided: a longer one is a run of its own.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
     first = 0
     while first < len(texts):
         before = ends[first - 1] if first else 0
         last = max(int(np.searchsorted(ends, before + RUN_BYTES, side="right")), first + 1)
-        yield first, texts.slice(first, last - first)
+        yield first, pc.fill_null(texts.slice(first, last - first).cast(pa.large_string()), "")
         first = last
 
 
