@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "enrich_ledger_strict": ledger.enrich_ledger_strict_job,
     "publish_ledger": ledger.publish_ledger_job,
     "ledger_as_of": ledger.ledger_as_of_job,
+    "ledger_history": ledger.ledger_history_job,
     "ledger_snapshots": snapshots.ledger_snapshots_job,
     "line_item_ledger": ledger.line_item_ledger_job,
     "load_chart_of_accounts": ledger.load_chart_of_accounts_job,
@@ -85,6 +86,7 @@ JOBS: dict[str, Job] = {
     "current_balance": forecast.current_balance_job,
     "income_expense_projection": forecast.income_expense_projection_job,
     "balance_projection": forecast.balance_projection_job,
+    "congregation_balance_projection": forecast.congregation_balance_projection_job,
     "forecast_report": forecast.forecast_report_job,
     "income_forecast_backtest": forecast.income_forecast_backtest_job,
     "donor_retention": trustees.donor_retention_job,

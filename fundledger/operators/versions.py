@@ -33,3 +33,19 @@ def known_at(txns: DataFrame, cutoff) -> DataFrame:
     The filter reaches the Parquet scan, so row groups changed later are skipped.
     """
     return txns.filter(F.col("updated_utc") <= F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def version_intervals(txns: DataFrame) -> DataFrame:
+    """Every version of each transaction once, with ``known_from`` and ``known_until``.
+
+    A version is known from its own update until that of the next one, if there
+    is one, whatever that changed. Copies share their update time, so of equal
+    rows only the last has a later next version.
+    """
+    w = Window.partitionBy("bank_transaction_id").orderBy("updated_utc")
+    until = F.lead("updated_utc").over(w)
+    return (
+        txns.withColumn("known_from", F.col("updated_utc"))
+        .withColumn("known_until", until)
+        .filter(F.col("known_until").isNull() | (F.col("known_until") > F.col("known_from")))
+    )

@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundledger.functions import ledger_columns as C
@@ -67,18 +67,21 @@ class ForecastParams:
     projection_months: int = 12
 
 
+def _chosen(params: ForecastParams) -> Column:
+    """Whether a row belongs to the chosen congregations: by default to any named one."""
+    if params.congregations is None:
+        return F.col("congregation").isNotNull()
+    return F.coalesce(F.col("congregation").isin(*params.congregations), F.lit(False))
+
+
 def _scoped(ledger: DataFrame, params: ForecastParams) -> DataFrame:
     amount = (
         C.grossed(F.col("sub_total"), F.col("giftaid_multiplier"))
         if params.giftaid
         else F.col("sub_total").cast(GROSSED)
     )
-    if params.congregations is None:
-        chosen = F.col("congregation").isNotNull()
-    else:
-        chosen = F.coalesce(F.col("congregation").isin(*params.congregations), F.lit(False))
     return (
-        ledger.filter(chosen)
+        ledger.filter(_chosen(params))
         .withColumn("amount", amount)
         .withColumn("month", P.month_key(F.col("date")))
     )
@@ -195,8 +198,8 @@ def months_newest_first(history: DataFrame) -> list[str]:
 
 def one_off_schedule(
     spark: SparkSession,
-    one_off_income: DataFrame | None,
-    one_off_expense: DataFrame | None,
+    one_off_income: DataFrame | None = None,
+    one_off_expense: DataFrame | None = None,
     as_of: str = "2025-01-15",
 ) -> DataFrame:
     """Planned one-off items as signed cash amounts: receipts positive, costs negative."""
@@ -232,8 +235,7 @@ def one_off_schedule(
 def current_balance(ledger: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
     if params.balance_override is not None:
         return ledger.sparkSession.createDataFrame([(float(params.balance_override),)], "balance double")
-    rows = ledger.filter(F.coalesce(F.col("congregation").isin(*params.congregations), F.lit(False)))
-    return rows.agg(C.exact_sum(F.col("directional_total")).alias("balance"))
+    return ledger.filter(_chosen(params)).agg(C.exact_sum(F.col("directional_total")).alias("balance"))
 
 
 def _month_ends(spark: SparkSession, as_of: str, first: int, last: int) -> DataFrame:
@@ -283,6 +285,45 @@ def balance_projection(
     return by_month.select("month", "total", F.sum("total").over(running).alias("balance"))
 
 
+def congregation_balance_projection(
+    ledger: DataFrame, income_fc: DataFrame, expense_fc: DataFrame, schedule: DataFrame, as_of: str = "2025-01-15", months: int = 12
+) -> DataFrame:
+    """Month-end balance of each named congregation; what belongs to none of them has a null congregation.
+
+    The forecasts are those of all congregations at once. Every congregation has
+    a row for each month in which any of them has an item, so the rows of a
+    month add up to :func:`balance_projection` over all congregations.
+    """
+    spark = ledger.sparkSession
+
+    def month(ahead: Column) -> Column:
+        return P.month_key(F.last_day(F.add_months(F.last_day(F.to_date(F.lit(as_of))), ahead)))
+
+    opening = ledger.filter(F.col("congregation").isNotNull()).groupBy("congregation").agg(
+        C.exact_sum(F.col("directional_total")).alias("amount")
+    )
+    signed = income_fc.select("congregation", "monthly_forecast").unionByName(
+        expense_fc.select("congregation", (-F.col("monthly_forecast")).alias("monthly_forecast"))
+    )
+    net = signed.groupBy("congregation").agg(F.sum("monthly_forecast").alias("amount"))
+    items = (
+        opening.select("congregation", month(F.lit(0)).alias("month"), "amount")
+        .unionByName(
+            net.select("congregation", "amount", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("ahead")).select(
+                "congregation", month(F.col("ahead")).alias("month"), "amount"
+            )
+        )
+        .unionByName(schedule.select("congregation", P.month_key(F.col("date")).alias("month"), "amount"))
+    )
+    # A month key for each month of the plan and of its one-off items: a short list.
+    planned = spark.range(0, months + 1).select(month(F.col("id").cast("int")).alias("month"))
+    listed = planned.unionByName(schedule.select(P.month_key(F.col("date")).alias("month"))).agg(F.collect_set("month")).scalar()
+    blank = items.select("congregation").distinct().select("congregation", F.explode(listed).alias("month"), F.lit(0.0).alias("amount"))
+    totals = items.unionByName(blank).groupBy("congregation", "month").agg(F.sum("amount").alias("total"))
+    running = Window.partitionBy("congregation").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return totals.select("congregation", "month", "total", F.sum("total").over(running).alias("balance"))
+
+
 def income_forecast_backtest(ledger: DataFrame, params: ForecastParams = ForecastParams()) -> DataFrame:
     """For each month, the trailing-mean forecast from up to 12 earlier months against the actual.
 
@@ -337,29 +378,32 @@ class PlanTables:
 
     @classmethod
     def at(cls, source: TableSource, name: str = "current") -> "PlanTables":
-        given = [table for table in PLAN_TABLES if source.exists(table)]
-        files = [file for table in given for file in storage.file_signature(source.spark, source.path(table))]
+        files = [storage.input_identity(source.spark, source.path(table)) for table in PLAN_TABLES if source.exists(table)]
         return cls(source, storage.keyed_dir(source.spark, "plans", source.root.rstrip("/"), name, *files))
 
     def read(self, table: str) -> DataFrame | None:
         """The saved table, else the folder's own, else None."""
-        if storage.latest_snapshot(self.source.spark, f"{self.base}/{table}"):
-            return storage.read_published(self.source.spark, f"{self.base}/{table}")
+        saved = storage.last_commit(self.source.spark, self.base)
+        if saved and table in saved.tables:
+            return saved.tables[table].read(self.source.spark)
         return getattr(self.source, table)()
 
-    def save(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the saved table atomically and return it read back; ``rows`` may come from the earlier one."""
-        storage.publish_table(rows, f"{self.base}/{table}")
-        return storage.read_published(self.source.spark, f"{self.base}/{table}")
+    def save(self, tables: dict[str, DataFrame]) -> None:
+        """Replace the named saved tables, all in one atomic step; the others stay.
 
-    def save_one_offs(
-        self, income: DataFrame | None = None, expense: DataFrame | None = None
-    ) -> tuple[DataFrame | None, DataFrame | None]:
-        """Save both one-off tables, edited ones in place of the present ones, and return them read back."""
+        A run that stops before this step leaves the earlier plan whole. The
+        new rows may come from the tables that they replace.
+        """
+        spark, version = self.source.spark, storage.new_version()
+        stored = {name: storage.store(rows, f"{self.base}/{name}/{version}") for name, rows in tables.items()}
+        before = storage.last_commit(spark, self.base)
+        storage.commit(spark, self.base, (before.tables if before else {}) | stored)
+
+    def one_offs(self, income: DataFrame | None = None, expense: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Both one-off tables, edited ones in place of the present ones; a table that never was is left out."""
         edited = {"one_off_income": income, "one_off_expense": expense}
         present = {table: self.read(table) if rows is None else rows for table, rows in edited.items()}
-        income, expense = (rows if rows is None else self.save(table, rows) for table, rows in present.items())
-        return income, expense
+        return {table: rows for table, rows in present.items() if rows is not None}
 
 
 @dataclass(frozen=True)
@@ -387,18 +431,21 @@ class ForecastInputs:
         return current_balance(self.ledger, self.params)
 
     def schedule(self) -> DataFrame:
-        one_offs = self.plan.read("one_off_income"), self.plan.read("one_off_expense")
-        return one_off_schedule(self.ledger.sparkSession, *one_offs, self.params.as_of)
+        return one_off_schedule(self.ledger.sparkSession, **self.plan.one_offs(), as_of=self.params.as_of)
 
 
-def save_forecasts(income_fc: DataFrame, expense_fc: DataFrame, plan: PlanTables) -> DataFrame:
-    """Replace the plan's saved forecasts with this run's; return both read back.
+def _saved_forecasts(income_fc: DataFrame, expense_fc: DataFrame) -> dict[str, DataFrame]:
+    """A run's forecasts in the form of the plan's tables."""
+    return {
+        "income_forecast_saved": income_fc.select(*INCOME_KEYS, "monthly_forecast"),
+        "expense_forecast_saved": expense_fc.select(*EXPENSE_KEYS, "monthly_forecast"),
+    }
 
-    Each table gets a new committed snapshot, so the forecasts (which read the
-    previous saved tables) are never written over the files they read.
-    """
-    income = plan.save("income_forecast_saved", income_fc.select(*INCOME_KEYS, "monthly_forecast"))
-    expense = plan.save("expense_forecast_saved", expense_fc.select(*EXPENSE_KEYS, "monthly_forecast"))
+
+def save_forecasts(income_fc: DataFrame, expense_fc: DataFrame, plan: PlanTables) -> DataFrame:
+    """Replace the plan's saved forecasts with this run's; return both read back."""
+    plan.save(_saved_forecasts(income_fc, expense_fc))
+    income, expense = plan.read("income_forecast_saved"), plan.read("expense_forecast_saved")
     return income.select(
         F.lit("income").alias("kind"), F.col("name").alias("label"), "congregation", "monthly_forecast"
     ).unionByName(
@@ -414,8 +461,8 @@ def save_plan(
     expense_overrides: DataFrame | None = None,
 ) -> None:
     """Save edited one-off tables and this run's forecasts, typed-in values included, for later runs."""
-    inputs.plan.save_one_offs(one_off_income, one_off_expense)
-    save_forecasts(inputs.income(income_overrides), inputs.expense(expense_overrides), inputs.plan)
+    forecasts = _saved_forecasts(inputs.income(income_overrides), inputs.expense(expense_overrides))
+    inputs.plan.save(inputs.plan.one_offs(one_off_income, one_off_expense) | forecasts)
 
 
 # ---- jobs over a table folder -------------------------------------------------
@@ -470,8 +517,9 @@ def one_off_schedule_job(
     one_off_expense: DataFrame | None = None,
 ):
     """Signed one-off items; the one-off tables, edited or not, are saved for later runs."""
-    saved = PlanTables.at(TableSource(spark, root)).save_one_offs(one_off_income, one_off_expense)
-    return one_off_schedule(spark, *saved, params.as_of)
+    plan = PlanTables.at(TableSource(spark, root))
+    plan.save(plan.one_offs(one_off_income, one_off_expense))
+    return one_off_schedule(spark, **plan.one_offs(), as_of=params.as_of)
 
 
 def current_balance_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
@@ -493,6 +541,15 @@ def balance_projection_job(
     )
 
 
+def congregation_balance_projection_job(
+    spark: SparkSession, root: str, params: ForecastParams = ForecastParams(congregations=None), plan: str = "current"
+):
+    """Projected balance of every congregation beside each other."""
+    inputs = ForecastInputs.at(spark, root, params, plan)
+    parts = inputs.ledger, inputs.income(), inputs.expense(), inputs.schedule()
+    return congregation_balance_projection(*parts, params.as_of, params.projection_months)
+
+
 def save_forecasts_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
     inputs = ForecastInputs.at(spark, root, params)
     return save_forecasts(inputs.income(), inputs.expense(), inputs.plan)
@@ -511,7 +568,7 @@ def forecast_report_job(
     """Whole forecast page; returns the balance projection.
 
     The one-off tables, edited or not, are saved every run; forecasts are saved
-    when ``save`` is true. Later runs of every forecast job read what was saved.
+    with them when ``save`` is true. Later runs of every forecast job read what was saved.
     """
     inputs = ForecastInputs.at(spark, root, params)
     run = storage.keyed_dir(spark, "forecast_report", root.rstrip("/"), params)
@@ -522,13 +579,13 @@ def forecast_report_job(
 
     income_fc = written(inputs.income(income_overrides), "income_forecast")
     expense_fc = written(inputs.expense(expense_overrides), "expense_forecast")
-    schedule = one_off_schedule(spark, *inputs.plan.save_one_offs(one_off_income, one_off_expense), params.as_of)
+    one_offs = inputs.plan.one_offs(one_off_income, one_off_expense)
+    schedule = one_off_schedule(spark, **one_offs, as_of=params.as_of)
     balance = written(inputs.balance(), "current_balance")
     span = params.as_of, params.projection_months
     written(income_expense_projection(income_fc, expense_fc, *span), "projection")
     projected = written(balance_projection(balance, income_fc, expense_fc, schedule, *span), "balance_projection")
-    if save:
-        save_forecasts(income_fc, expense_fc, inputs.plan)
+    inputs.plan.save(one_offs | (_saved_forecasts(income_fc, expense_fc) if save else {}))
     return projected
 
 

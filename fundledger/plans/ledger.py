@@ -3,11 +3,18 @@
 ``LedgerInputs`` wires the readers of one table folder to the ingest operators,
 so every report job can start from ``inputs.ledger()`` without repeating the
 pipeline. Writing jobs keep their output below the shared folder.
+
+Four tables are published for each folder and made anew when its files change:
+
+* the ledger;
+* its history, in which every version of a transaction has the time from which
+  and until which the ledger showed it, so that any past ledger is a filter;
+* sums by day, account and congregation, from which reports of totals follow;
+* sums by donor and day, bucketed by donor, for reports that add up per donor.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +23,18 @@ from pyspark.sql import functions as F
 from fundledger.operators import ingest, versions
 from fundledger.schema import LEDGER_COLUMNS
 from fundledger.sinks import storage
-from fundledger.sources.tables import TableSource, read_api_pages
+from fundledger.sources.tables import TableSource, read_api_pages, read_chart_of_accounts
 
 # Part of the published ledger's name: change it whenever the ingest rules change,
 # so that tables built under older rules are never read again.
-LEDGER_RULES_VERSION = 2
+LEDGER_RULES_VERSION = 3
+
+# What one bucket of donor sums holds at most, as far as names allow.
+DONOR_BUCKET_BYTES = 128 << 20
+
+#: Layout of the ledger and its history: a folder per year, files by month, rows by date.
+BY_DATE = {"partition_by": ["year"], "cluster_by": "trunc(date, 'month')", "sort_by": ["date"]}
+LEDGER_LAYOUT = BY_DATE | {"notes": {"first_date": "min(date)", "last_date": "max(date)"}}
 
 
 @dataclass(frozen=True)
@@ -57,36 +71,102 @@ class LedgerInputs:
         return ingest.ledger_rows(self.checked(), strict=strict)
 
     def ledger(self, strict: bool = False) -> DataFrame:
-        """The ledger every report reads.
+        """The ledger every report reads, as it was known at the cutoff if there is one.
 
-        When the session names a shared folder, the ledger of these exact input
-        files is built once, published there as a year-partitioned table and
-        read back by every later report (the input files' paths, sizes and
-        modification times name the table, so new landings build a new one).
-        Strict loads and loads at a cutoff are always computed.
+        When the session names a shared folder, the ledger of these input files
+        is built once, published there and read back by every later report;
+        changed inputs make a new one. Strict loads are always computed.
         """
-        if strict or self.cutoff is not None or not storage.has_shared_dir(self.spark):
+        if strict or not storage.has_shared_dir(self.spark):
             return self.build_ledger(strict=strict)
-        table, rows = self.ledger_table(), self.build_ledger()
-        if storage.latest_snapshot(self.spark, table) is None:
-            storage.publish_table(rows, table, partition_by=["year"])
-        # A partitioned table without rows has no file that could tell its schema.
-        return storage.read_published(self.spark, table, rows.schema).select(*LEDGER_COLUMNS)
-
-    def ledger_table(self) -> str:
-        """Location of the published ledger of these input files."""
-        return storage.work_dir(self.spark, "ledger_by_input", self.fingerprint())
+        if self.cutoff is not None:
+            return known_at(self.history(), self.cutoff)
+        return self.published_ledger().tables[""].read(self.spark)
+
+    def published_ledger(self) -> storage.Commit:
+        """The commit of the published ledger; it also names the first and last date."""
+        return storage.kept_table(self.spark, self.table("ledger"), self.fingerprint(), self.build_ledger, **LEDGER_LAYOUT)
+
+    def last_day(self) -> str | None:
+        """Day of the latest ledger date as text, from the commit; None without a published ledger or without rows."""
+        if self.cutoff is not None or not storage.has_shared_dir(self.spark):
+            return None
+        last = self.published_ledger().tables[""].noted["last_date"]
+        return last and last[:10]
+
+    def build_history(self) -> DataFrame:
+        """Ledger rows of every version of each transaction, with the time in which they were known."""
+        versions_known = versions.version_intervals(ingest.lean(self.source.bank_txns()))
+        checked = ingest.checked(versions_known, self.source.chart_of_accounts())
+        return ingest.ledger_rows(checked, more=[F.col("known_from"), F.col("known_until")])
+
+    def history(self) -> DataFrame:
+        """The published history of these input files."""
+        if not storage.has_shared_dir(self.spark):
+            return self.build_history()
+        found = storage.kept_table(self.spark, self.table("history"), self.fingerprint(), self.build_history, **BY_DATE)
+        return found.tables[""].read(self.spark)
+
+    def day_sums(self) -> DataFrame:
+        """The ledger added up by day, account and congregation (see :func:`sums_by_day`)."""
+        if self.cutoff is not None or not storage.has_shared_dir(self.spark):
+            return sums_by_day(self.ledger())
+        ledger = self.published_ledger()
+
+        def build() -> DataFrame:
+            return sums_by_day(ledger.tables[""].read(self.spark))
+
+        return storage.kept_table(self.spark, self.table("day_sums"), ledger.version, build).tables[""].read(self.spark)
+
+    def table(self, name: str) -> str:
+        """Location of a published table of this folder."""
+        return storage.keyed_dir(self.spark, name, self.source.root.rstrip("/"))
 
     def fingerprint(self) -> str:
-        parts = [f"ledger rules {LEDGER_RULES_VERSION}"]
-        for name in ("bank_txns", "chart_of_accounts"):
-            parts.extend(storage.file_signature(self.spark, self.source.path(name)))
-        return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:24]
+        parts = [storage.input_identity(self.spark, self.source.path(name)) for name in ("bank_txns", "chart_of_accounts")]
+        return "\n".join([f"ledger rules {LEDGER_RULES_VERSION}", *parts])
 
     def quarantine(self) -> DataFrame:
         return ingest.quarantine(self.checked())
 
 
+def known_at(history: DataFrame, moment: str) -> DataFrame:
+    """The ledger as ``history`` knows it at ``moment``."""
+    known = F.lit(moment).cast("timestamp_ntz")
+    ended = F.coalesce(F.col("known_until") <= known, F.lit(False))
+    return history.filter((F.col("known_from") <= known) & ~ended).select(*LEDGER_COLUMNS)
+
+
+def _sums_per_day(ledger: DataFrame, *keys: str) -> DataFrame:
+    # Date ranges begin and end at midnight, so rows of the last day with a later
+    # time lie outside. They are kept apart from the day's other rows, and the
+    # latest date of each group stands for all of it.
+    day = F.to_date("date")
+    later = F.col("date") > day.cast("timestamp_ntz")
+    about_account = "account_code", "account_name", "year", "tax_year", "giftaid_multiplier", "classification"
+    return (
+        ledger.groupBy(*keys, "congregation", *about_account, day.alias("_day"), later.alias("_later"))
+        .agg(
+            F.max("date").alias("date"),
+            F.count_if(F.col("sub_total") != 0).alias("gifts"),
+            F.sum("sub_total").alias("sub_total"),
+            F.sum("directional_total").alias("directional_total"),
+        )
+        .drop("_day", "_later")
+    )
+
+
+def sums_by_day(ledger: DataFrame) -> DataFrame:
+    """The ledger's amounts added up by day, account and congregation.
+
+    The sums have the ledger's column names, so reports that only add up rows
+    of whole days, accounts and congregations give the same result from either.
+    ``gifts`` counts the rows with an amount. The size of this table depends on
+    the calendar and the accounts, not on the number of transactions.
+    """
+    return _sums_per_day(ledger)
+
+
 def land_api_pages(spark: SparkSession, pages: str, table: str) -> DataFrame:
     """Land the API responses below ``pages`` as the transaction table ``table``; return it read back.
 
@@ -125,14 +205,35 @@ def enrich_ledger_job(spark: SparkSession, root: str, strict: bool = False) -> D
     before any ledger snapshot is committed.
     """
     inputs = LedgerInputs.at(spark, root)
-    base = inputs.ledger_table() if not strict else storage.work_dir(spark, "ledger_strict", inputs.fingerprint())
-    # Both tables come from the same checked versions. These are written to
-    # shared storage, so the version exchange runs once and outlives executors.
-    storage.publish_table(inputs.checked(), base + "_checked")
-    checked = storage.read_published(spark, base + "_checked")
-    ledger = publish_ledger(ingest.ledger_rows(checked, strict=strict), base)
-    storage.publish_table(ingest.quarantine(checked), base + "_quarantine")
-    return ledger
+    table = inputs.table("ledger_strict" if strict else "ledger")
+    return publish_checked(inputs.checked(), table, inputs.fingerprint(), strict)
+
+
+def publish_checked(checked: DataFrame, table: str, made_from: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the ledger of checked transactions at ``table`` and the refused ones beside it; return the ledger.
+
+    The checked rows are written to shared storage first, since both tables
+    come from them: the version exchange runs once and outlives executors.
+    """
+    spark = checked.sparkSession
+    storage.publish_table(checked, f"{table}_checked")
+    checked = storage.read_published(spark, f"{table}_checked")
+    storage.publish_table(ingest.ledger_rows(checked, strict=strict), table, made_from, **LEDGER_LAYOUT)
+    storage.publish_table(ingest.quarantine(checked), f"{table}_quarantine")
+    return storage.read_published(spark, table)
+
+
+def refresh_from_exports(spark: SparkSession, pages: str, chart: str, table: str) -> DataFrame:
+    """From downloaded API responses and the exported chart of accounts to the published ledger ``table``.
+
+    ``pages`` is a folder of JSON responses and ``chart`` a CSV file with a
+    header. The landed transactions are kept as ``<table>_landed`` and refused
+    ones as ``<table>_quarantine``. A response that holds no proper
+    transactions stops the job, and the earlier ledger stays.
+    """
+    landed = land_api_pages(spark, pages, f"{table}_landed")
+    current = versions.current_versions(ingest.lean(landed))
+    return publish_checked(ingest.checked(current, read_chart_of_accounts(spark, chart, "csv")), table)
 
 
 def enrich_ledger_strict_job(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +242,8 @@ def enrich_ledger_strict_job(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_ledger(ledger: DataFrame, table_root: str) -> DataFrame:
     """Replace the ledger table at ``table_root`` atomically; return it read back."""
-    storage.publish_table(ledger, table_root, partition_by=["year"])
-    return storage.read_published(ledger.sparkSession, table_root, ledger.schema).select(*ledger.columns)
+    storage.publish_table(ledger, table_root, **LEDGER_LAYOUT)
+    return storage.read_published(ledger.sparkSession, table_root)
 
 
 def publish_ledger_job(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +257,11 @@ def ledger_as_of_job(spark: SparkSession, root: str, cutoff: str = "2024-06-30 0
     return LedgerInputs.at(spark, root, cutoff=cutoff).ledger()
 
 
+def ledger_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each ledger transaction, with the time from which and until which it was shown."""
+    return LedgerInputs.at(spark, root).history()
+
+
 def line_item_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     """Every coding line of each ledger transaction."""
     inputs = LedgerInputs.at(spark, root)

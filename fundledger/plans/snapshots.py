@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.functions import ledger_columns as C
-from fundledger.plans.ledger import LedgerInputs
+from fundledger.plans.ledger import BY_DATE, LedgerInputs
 from fundledger.sinks import storage
 
 YEAR_ENDS = ("2021-12-31 00:00:00", "2022-12-31 00:00:00", "2023-12-31 00:00:00", "2024-12-31 00:00:00")
@@ -57,16 +57,16 @@ def ledger_snapshots_job(
     if keep < 1:
         raise ValueError("at least one snapshot must be kept")
     base = storage.keyed_dir(spark, "ledger_snapshots", root.rstrip("/"))
-    schema, written = LedgerInputs.at(spark, root).build_ledger().schema, set()
+    written = set()
     for moment in sorted(set(moments), key=_label):
         known = LedgerInputs.at(spark, root, cutoff=moment).ledger()
-        written.add(storage.publish_table(known, f"{base}/{_label(moment)}", partition_by=["year"]))
+        written.add(storage.publish_table(known, f"{base}/{_label(moment)}", **BY_DATE))
         keep_latest(spark, base, keep, written)
 
-    def line(label: str, snapshot: str) -> DataFrame:
+    def line(label: str) -> DataFrame:
         moment = F.lit(dt.datetime.strptime(label, "%Y%m%dT%H%M%S.%f").isoformat()).cast("timestamp_ntz")
-        stored = spark.read.schema(schema).parquet(snapshot)
+        stored = storage.read_published(spark, f"{base}/{label}")
         sums = stored.agg(F.count(F.lit(1)).alias("ledger_rows"), C.exact_sum(F.col("directional_total")).alias("directional_total"))
         return sums.select(moment.alias("snapshot"), "ledger_rows", "directional_total")
 
-    return reduce(DataFrame.unionByName, [line(*listed) for listed in listed_snapshots(spark, base).items()])
+    return reduce(DataFrame.unionByName, [line(label) for label in listed_snapshots(spark, base)])

@@ -24,6 +24,7 @@ from fundledger.functions import periods as P
 from fundledger.operators import ranking
 from fundledger.plans.ledger import LedgerInputs, expense_category_dim
 from fundledger.schema import GROSSED
+from fundledger.sinks import storage
 
 # Retreat-weekend codes: other income 263 and the ministry cost 4105.
 WEEKEND_AWAY_CODES = (263, 4105)
@@ -54,11 +55,12 @@ def scope_before_congregations(ledger: DataFrame, params: SummaryParams = Summar
     else:
         end = _day_start(params.end)
     date = F.col("date")
-    # The year predicate is implied by the date range; it lets the scan skip
+    # The year predicates are implied by the date range; they let the scan skip
     # whole year partitions of the published ledger.
-    rows = ledger.filter(F.col("year") >= F.year(F.to_date(F.lit(params.start)))).filter(
-        (date >= _day_start(params.start)) & (date <= end)
-    )
+    rows = ledger.filter(F.col("year") >= F.year(F.to_date(F.lit(params.start))))
+    if params.end is not None:
+        rows = rows.filter(F.col("year") <= F.year(F.to_date(F.lit(params.end))))
+    rows = rows.filter((date >= _day_start(params.start)) & (date <= end))
     if params.exclude_weekend_away:
         rows = rows.filter(~F.col("account_code").isin(*WEEKEND_AWAY_CODES))
     amount = (
@@ -232,6 +234,10 @@ LISTING_COLUMNS = [
 ]
 
 
+#: What the reports on single rows read of the scoped ledger.
+SCOPED_COLUMNS = [*LISTING_COLUMNS, "classification", "amount"]
+
+
 def large_expenses(scoped: DataFrame, threshold: float = -3300.0) -> DataFrame:
     """Rows whose signed ledger amount is below ``threshold``, largest outflow first."""
     return (
@@ -316,7 +322,8 @@ def summary_all_grains(ledger: DataFrame, params: SummaryParams = SummaryParams(
 
     The rows are scoped once; each grain's bucket key is computed on the same
     rows by ``explode`` of a seven-element array, so one partial aggregate and
-    one exchange serve every grain.
+    one exchange serve every grain. Sums by day in place of the ledger's rows
+    keep the exploded rows few.
     """
     rows = summary_scope(ledger, replace(params, grain=None))
     grains = [g for g in P.GRAINS if g is not None] + ["None"]
@@ -335,8 +342,23 @@ def summary_all_grains(ledger: DataFrame, params: SummaryParams = SummaryParams(
 # ---- jobs over a table folder -------------------------------------------------
 
 
+def _until_last_day(inputs: LedgerInputs, params: SummaryParams) -> SummaryParams:
+    """``params`` with the day of the latest ledger date where no end is given."""
+    return params if params.end is not None else replace(params, end=inputs.last_day())
+
+
 def scoped_rows(spark: SparkSession, root: str, params: SummaryParams) -> DataFrame:
-    return summary_scope(LedgerInputs.at(spark, root).ledger(), params)
+    inputs = LedgerInputs.at(spark, root)
+    return summary_scope(inputs.ledger(), _until_last_day(inputs, params))
+
+
+def scoped_sums(spark: SparkSession, root: str, params: SummaryParams) -> DataFrame:
+    """What :func:`scoped_rows` gives, added up by day, account and congregation.
+
+    Reports of totals need no more than these sums and never scan the ledger.
+    """
+    inputs = LedgerInputs.at(spark, root)
+    return summary_scope(inputs.day_sums(), _until_last_day(inputs, params))
 
 
 def _categories(spark: SparkSession, root: str) -> DataFrame:
@@ -348,15 +370,17 @@ def summary_scope_job(spark: SparkSession, root: str, params: SummaryParams = Su
 
 
 def accounts_included_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return accounts_in_scope(LedgerInputs.at(spark, root).ledger(), params, included=True)
+    inputs = LedgerInputs.at(spark, root)
+    return accounts_in_scope(inputs.day_sums(), _until_last_day(inputs, params), included=True)
 
 
 def accounts_excluded_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return accounts_in_scope(LedgerInputs.at(spark, root).ledger(), params, included=False)
+    inputs = LedgerInputs.at(spark, root)
+    return accounts_in_scope(inputs.day_sums(), _until_last_day(inputs, params), included=False)
 
 
 def income_vs_expenses_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return income_vs_expenses(scoped_rows(spark, root, params))
+    return income_vs_expenses(scoped_sums(spark, root, params))
 
 
 def giver_count_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -364,11 +388,11 @@ def giver_count_job(spark: SparkSession, root: str, params: SummaryParams = Summ
 
 
 def regular_vs_oneoff_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return regular_vs_oneoff(scoped_rows(spark, root, params))
+    return regular_vs_oneoff(scoped_sums(spark, root, params))
 
 
 def internal_vs_external_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return internal_vs_external(scoped_rows(spark, root, params))
+    return internal_vs_external(scoped_sums(spark, root, params))
 
 
 def donor_totals_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -384,13 +408,13 @@ def donor_top_fifth_share_job(spark: SparkSession, root: str, params: SummaryPar
 
 
 def expenses_by_account_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return expenses_by_account(scoped_rows(spark, root, params), _categories(spark, root))
+    return expenses_by_account(scoped_sums(spark, root, params), _categories(spark, root))
 
 
 def expense_category_pivot_mean_job(
     spark: SparkSession, root: str, params: SummaryParams = SummaryParams()
 ) -> DataFrame:
-    return expense_category_pivot_mean(scoped_rows(spark, root, params), _categories(spark, root))
+    return expense_category_pivot_mean(scoped_sums(spark, root, params), _categories(spark, root))
 
 
 def large_expenses_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -398,7 +422,7 @@ def large_expenses_job(spark: SparkSession, root: str, params: SummaryParams = S
 
 
 def category_detail_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return category_detail(scoped_rows(spark, root, params), _categories(spark, root), params.category1)
+    return category_detail(scoped_sums(spark, root, params), _categories(spark, root), params.category1)
 
 
 def category_rows_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -406,17 +430,17 @@ def category_rows_job(spark: SparkSession, root: str, params: SummaryParams = Su
 
 
 def non_salary_expenses_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return non_salary_expenses(scoped_rows(spark, root, params), _categories(spark, root))
+    return non_salary_expenses(scoped_sums(spark, root, params), _categories(spark, root))
 
 
 def regular_income_vs_expenses_job(
     spark: SparkSession, root: str, params: SummaryParams = SummaryParams()
 ) -> DataFrame:
-    return regular_income_vs_expenses(scoped_rows(spark, root, params))
+    return regular_income_vs_expenses(scoped_sums(spark, root, params))
 
 
 def reserves_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return reserves(scoped_rows(spark, root, params), params.grain)
+    return reserves(scoped_sums(spark, root, params), params.grain)
 
 
 def all_rows_listing_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -424,13 +448,14 @@ def all_rows_listing_job(spark: SparkSession, root: str, params: SummaryParams =
 
 
 def summary_all_grains_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return summary_all_grains(LedgerInputs.at(spark, root).ledger(), params)
+    inputs = LedgerInputs.at(spark, root)
+    return summary_all_grains(inputs.day_sums(), _until_last_day(inputs, params))
 
 
 def congregation_income_vs_expenses_job(
     spark: SparkSession, root: str, params: SummaryParams = SummaryParams()
 ) -> DataFrame:
-    return congregation_income_vs_expenses(scoped_rows(spark, root, params))
+    return congregation_income_vs_expenses(scoped_sums(spark, root, params))
 
 
 def ledger_periods(ledger: DataFrame) -> DataFrame:
@@ -454,39 +479,36 @@ def ledger_periods_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_report_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    """Whole summary page: scope the ledger once and write every summary table.
+    """Whole summary page: write every summary table for one set of parameters.
 
     Tables live in a folder named by the input and the parameters; a rerun
-    replaces each of them atomically with a new snapshot. Every table reads
-    the published ledger (built once per input) pruned to its own columns, so
-    nothing is held in executor memory between writes and a lost executor
-    only repeats the task it was running. The returned rows are those of
-    income_vs_expenses.
+    replaces each of them atomically with a new snapshot. Reports of totals
+    come from the ledger's sums by day. The others share one copy of the scoped
+    rows, written once with only the columns that they read. The returned rows are those of income_vs_expenses.
     """
-    from fundledger.sinks import storage
-
     inputs = LedgerInputs.at(spark, root)
     categories = inputs.source.expense_categories()
-    ledger = inputs.ledger()
     run = storage.keyed_dir(spark, "summary_report", root.rstrip("/"), params)
-    before = scope_before_congregations(ledger, params)
-    scoped = before.filter(in_congregations(before, params.congregations))
+    dated = _until_last_day(inputs, params)
+    sums = summary_scope(inputs.day_sums(), dated)
+    storage.publish_table(summary_scope(inputs.ledger(), dated).select(*SCOPED_COLUMNS), f"{run}/_scoped")
+    scoped = storage.read_published(spark, f"{run}/_scoped")
     tables = {
-        "accounts_included": accounts_in_scope(ledger, params, included=True),
-        "accounts_excluded": accounts_in_scope(ledger, params, included=False),
-        "income_vs_expenses": income_vs_expenses(scoped),
+        "accounts_included": accounts_in_scope(inputs.day_sums(), dated, included=True),
+        "accounts_excluded": accounts_in_scope(inputs.day_sums(), dated, included=False),
+        "income_vs_expenses": income_vs_expenses(sums),
         "giver_count": giver_count(scoped),
-        "regular_vs_oneoff": regular_vs_oneoff(scoped),
-        "internal_vs_external": internal_vs_external(scoped),
+        "regular_vs_oneoff": regular_vs_oneoff(sums),
+        "internal_vs_external": internal_vs_external(sums),
         "donor_top_fifth_share": donor_top_fifth_share(scoped),
-        "expenses_by_account": expenses_by_account(scoped, categories),
-        "expense_category_pivot_mean": expense_category_pivot_mean(scoped, categories),
+        "expenses_by_account": expenses_by_account(sums, categories),
+        "expense_category_pivot_mean": expense_category_pivot_mean(sums, categories),
         "large_expenses": large_expenses(scoped, params.threshold),
-        "category_detail": category_detail(scoped, categories, params.category1),
+        "category_detail": category_detail(sums, categories, params.category1),
         "category_rows": category_rows(scoped, categories, params.category1),
-        "non_salary_expenses": non_salary_expenses(scoped, categories),
-        "regular_income_vs_expenses": regular_income_vs_expenses(scoped),
-        "reserves": reserves(scoped, params.grain),
+        "non_salary_expenses": non_salary_expenses(sums, categories),
+        "regular_income_vs_expenses": regular_income_vs_expenses(sums),
+        "reserves": reserves(sums, params.grain),
     }
     for name, table in tables.items():
         storage.publish_table(table, f"{run}/{name}")

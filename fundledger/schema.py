@@ -60,7 +60,7 @@ BANK_TXNS = T.StructType(
 # One response of the accounting API's bank-transaction list, under the API's own field names.
 API_TRACKING = "array<struct<Name string, Option string>>"
 API_LINE = f"struct<AccountCode string, Description string, LineAmount decimal(18,2), Tracking {API_TRACKING}>"
-API_PAGE = f"""page bigint, BankTransactions array<struct<
+API_PAGE = f"""BankTransactions array<struct<
     BankTransactionID string, Type string, Status string, Contact struct<ContactID string, Name string>,
     DateString string, SubTotal decimal(18,2), Total decimal(18,2),
     BankAccount struct<AccountID string, Name string>, LineItems array<{API_LINE}>, UpdatedDateUTC string>>"""

@@ -2,11 +2,16 @@
 
 Plain Parquet folders have no transactions. ``publish_table`` gives them one
 atomic step: each run writes a complete new snapshot folder, and only after
-that write has committed does it create an empty marker file named by the
-snapshot's version in the table's ``_commits`` folder (a single atomic
-create-if-absent). Readers list the markers and take the newest snapshot, so
-they see either the previous table or the new one, never a mix, and a failed
-run leaves no visible trace. Old snapshots stay until removed by the owner.
+that write has committed does it add a file named by the snapshot's version to
+the table's ``_commits`` folder (a single atomic rename). Readers take the
+newest of these files, so they see either the previous table or the new one,
+never a mix, and a failed run leaves no visible trace. Old snapshots stay until
+removed by the owner.
+
+The file of a commit says what was committed: where the data lies, its schema
+and what the writer noted of it. A reader therefore needs one listing and one
+small file, however large the table is. ``commit`` puts several tables into one
+such file; they change together or not at all.
 
 All paths go through Hadoop's FileSystem API, so the same code works on a
 local disk, HDFS or an object store. Scratch and state live below the shared
@@ -16,10 +21,15 @@ folder that the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 #: Names the folder for published tables when it differs from ``spark.checkpoint.dir``.
@@ -43,15 +53,15 @@ def has_shared_dir(spark: SparkSession) -> bool:
     return bool(any(settings) or spark.sparkContext.getCheckpointDir())
 
 
-def file_signature(spark: SparkSession, path: str) -> list[str]:
-    """Path, size and modification time of every file below ``path``, sorted."""
+def input_identity(spark: SparkSession, path: str) -> str:
+    """Path, last change, size and number of files of an input table.
+
+    It differs whenever files are added, removed or replaced, and takes two
+    calls for a table of any number of files.
+    """
     fs, jpath = _fs(spark, path)
-    files = fs.listFiles(jpath, True)
-    found = []
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
-    return sorted(found)
+    status, content = fs.getFileStatus(jpath), fs.getContentSummary(jpath)
+    return f"{status.getPath().toString()} {status.getModificationTime()} {content.getLength()} {content.getFileCount()}"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -96,33 +106,121 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_table(
+@dataclass(frozen=True)
+class Stored:
+    """One written table: its folder, its schema, and what its writer noted of the rows."""
+
+    path: str
+    schema: dict
+    noted: dict[str, str | None] = field(default_factory=dict)
+    fmt: str = "parquet"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = StructType.fromJson(self.schema)
+        return spark.read.format(self.fmt).schema(schema).load(self.path).select(*schema.names)
+
+
+def store(
     df: DataFrame,
-    table_root: str,
+    folder: str,
     partition_by: list[str] | None = None,
+    cluster_by: str | None = None,
+    sort_by: list[str] | None = None,
+    notes: dict[str, str] | None = None,
     fmt: str = "parquet",
-) -> str:
+) -> Stored:
+    """Write ``df`` to the new ``folder``; no reader sees it before a commit names it.
+
+    Partitioned tables are rebalanced by their partition columns first: each
+    partition gets files of a good size, however many tasks computed its rows.
+    Rows of a partition with equal values of the expression ``cluster_by`` go
+    to the same files as far as these sizes allow, and ``sort_by`` orders the
+    rows of a file, so that filters on these columns skip most of a partition.
+    ``notes`` are SQL aggregates, worked out while writing and kept as text.
+    """
+    written, seen = df, Observation()
+    if notes:
+        written = written.observe(seen, *(F.expr(value).cast("string").alias(name) for name, value in notes.items()))
+    if partition_by and cluster_by:
+        written = written.withColumn("_cluster", F.expr(cluster_by)).hint("rebalance", *partition_by, "_cluster").drop("_cluster")
+    elif partition_by:
+        written = written.hint("rebalance", *partition_by)
+    if sort_by:
+        written = written.sortWithinPartitions(*(partition_by or []), *sort_by)
+    writer = written.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+    stored = Stored(folder, json.loads(df.schema.json()), fmt=fmt)
+    if not notes:
+        return stored
+    # Nothing is observed of a table without rows.
+    noted = dict.fromkeys(notes) if stored.read(df.sparkSession).isEmpty() else dict(seen.get)
+    return replace(stored, noted=noted)
+
+
+@dataclass(frozen=True)
+class Commit:
+    """Tables that were committed together, by name, and the identity of what they were made from."""
+
+    version: str
+    tables: dict[str, Stored]
+    made_from: str | None = None
+
+
+def commit(
+    spark: SparkSession, root: str, tables: dict[str, Stored], made_from: str | None = None, version: str | None = None
+) -> Commit:
+    """Make ``tables`` the current ones of ``root``, all of them in one atomic step."""
+    done = Commit(version or new_version(), tables, made_from)
+    text = json.dumps({"tables": {name: vars(table) for name, table in tables.items()}, "made_from": made_from})
+    folder = f"{root.rstrip('/')}/_commits"
+    fs, draft = _fs(spark, f"{folder}/_{done.version}")
+    file = fs.create(draft, False)
+    try:
+        file.write(bytearray(text, "utf-8"))
+    finally:
+        file.close()
+    if not fs.rename(draft, _fs(spark, f"{folder}/{done.version}")[1]):
+        raise RuntimeError(f"version {done.version} of {root} was committed twice")
+    return done
+
+
+def last_commit(spark: SparkSession, root: str) -> Commit | None:
+    """What the newest commit of ``root`` says, or None."""
+    version = _last_version(spark, root)
+    if version is None:
+        return None
+    fs, path = _fs(spark, f"{root.rstrip('/')}/_commits/{version}")
+    file = fs.open(path)
+    try:
+        found = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+    finally:
+        file.close()
+    return Commit(version, {name: Stored(**table) for name, table in found["tables"].items()}, found["made_from"])
+
+
+def publish_table(df: DataFrame, table_root: str, made_from: str | None = None, **layout) -> str:
     """Write ``df`` as a new snapshot of ``table_root`` and commit it atomically.
 
-    Returns the snapshot path. If the write fails nothing is committed and
-    readers keep the previous snapshot. Partitioned tables are rebalanced by
-    their partition columns first: each partition gets files of a good size,
-    however many tasks computed its rows.
+    ``layout`` is that of :func:`store`. Returns the snapshot path. If the
+    write fails nothing is committed and readers keep the previous snapshot.
     """
-    spark = df.sparkSession
     version = new_version()
     snapshot = f"{table_root.rstrip('/')}/snapshots/{version}"
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(snapshot)
-    if not create_marker(spark, f"{table_root.rstrip('/')}/_commits/{version}"):
-        raise RuntimeError(f"snapshot {version} of {table_root} was committed twice")
+    commit(df.sparkSession, table_root, {"": store(df, snapshot, **layout)}, made_from, version)
     return snapshot
 
 
+def kept_table(spark: SparkSession, table_root: str, made_from: str, build: Callable[[], DataFrame], **layout) -> Commit:
+    """The commit of ``table_root`` that was made from ``made_from``; built and published first if it is another one."""
+    found = last_commit(spark, table_root)
+    if found is None or found.made_from != made_from:
+        publish_table(build(), table_root, made_from, **layout)
+        found = last_commit(spark, table_root)
+    return found
+
+
 def publish_buckets(df: DataFrame, table_root: str, bucket_col: str, buckets: list[int]) -> str:
     """Replace the given buckets of a bucketed table with the rows of ``df``.
 
@@ -177,13 +275,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def _last_version(spark: SparkSession, root: str) -> str | None:
+    names = list_names(spark, f"{root.rstrip('/')}/_commits")
+    return max((name for name in names if not name.startswith(("_", "."))), default=None)
+
+
 def latest_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the newest committed snapshot of ``table_root``, or None."""
-    root = table_root.rstrip("/")
-    committed = [n for n in list_names(spark, f"{root}/_commits") if not n.startswith(("_", "."))]
-    if not committed:
-        return None
-    return f"{root}/snapshots/{max(committed)}"
+    version = _last_version(spark, table_root)
+    return None if version is None else f"{table_root.rstrip('/')}/snapshots/{version}"
 
 
 def delete_snapshot(spark: SparkSession, snapshot: str) -> None:
@@ -192,15 +292,12 @@ def delete_snapshot(spark: SparkSession, snapshot: str) -> None:
     fs.delete(path, True)
 
 
-def read_published(spark: SparkSession, table_root: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Read the newest committed snapshot of ``table_root``."""
-    snapshot = latest_snapshot(spark, table_root)
-    if snapshot is None:
+def read_published(spark: SparkSession, table_root: str) -> DataFrame:
+    """Read the newest committed snapshot of ``table_root``, with the schema that its commit names."""
+    found = last_commit(spark, table_root)
+    if found is None:
         raise FileNotFoundError(f"no committed snapshot below {table_root}")
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(snapshot)
+    return found.tables[""].read(spark)
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:

@@ -43,12 +43,19 @@ def api_time(text: Column) -> Column:
 def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
     """Responses of the accounting API as landed rows, one per transaction object.
 
-    ``path`` holds one response per line below a folder ``page=<number>`` for
-    each page. Absent fields are null and unknown ones ignored. A response
-    without a transaction list, or an object without an id, fails the query
-    that reads it: it is no page of transactions.
+    ``path`` holds the responses below a folder ``page=<number>`` for each
+    page: one per file, laid out over any number of lines, or one per line.
+    Absent fields are null and unknown ones ignored. A response without a
+    transaction list, or an object without an id, fails the query that reads
+    it: it is no page of transactions.
     """
-    pages = spark.read.schema(S.API_PAGE).option("mode", "FAILFAST").json(path)
+    files = spark.read.schema("value string, page bigint").text(path, wholetext=True)
+    text = F.trim(F.col("value"), F.lit(" \t\r\n\ufeff"))
+    # The first line is a whole object exactly if every line is.
+    by_line = F.json_object_keys(F.substring_index(text, "\n", 1)).isNotNull()
+    responses = files.select("page", F.explode(F.when(by_line, F.split(text, r"\s*\n\s*")).otherwise(F.array(text))).alias("text"))
+    response = F.from_json("text", S.API_PAGE, {"mode": "FAILFAST"})
+    pages = responses.select("page", response["BankTransactions"].alias("BankTransactions"))
     listed = _required(F.col("BankTransactions"), "an API page has no BankTransactions")
     rows = pages.select("page", listed.alias("objects")).select("page", F.explode("objects").alias("txn"))
     names = {field.name: field.dataType for field in S.BANK_TXNS}
@@ -74,10 +81,15 @@ def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_chart_of_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Chart of accounts export with its all-text schema (Parquet or CSV with header)."""
+    """Chart of accounts export with its all-text schema (Parquet or CSV with header).
+
+    The columns of a CSV export are taken in order, whatever its header calls
+    them. Quoted fields may hold commas, doubled quotes and line breaks; other
+    text is unchanged, and an empty field is null.
+    """
     reader = spark.read.schema(S.CHART_OF_ACCOUNTS)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.csv(path, header=True, multiLine=True, escape='"', emptyValue="", nullValue="")
     return reader.format(fmt).load(path)
 
 

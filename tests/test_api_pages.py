@@ -8,8 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from fundledger.plans.ledger import land_api_pages
+from fundledger.plans.ledger import land_api_pages, refresh_from_exports
 from fundledger.schema import BANK_TXNS
+from fundledger.sinks.storage import read_published
 
 # Made-up transaction in the form the API sends.
 GIFT = {
@@ -48,6 +49,38 @@ def test_api_fields_become_landed_columns(spark, tmp_path):
     assert bare["line_items"] == [] and bare["contact"] is None and bare["updated_utc"] is None
 
 
+def test_layout_of_a_response_does_not_matter(spark, tmp_path):
+    other = GIFT | {"BankTransactionID": "t2", "Contact": {"Name": "two\nlines {", "ContactID": "c2"}}
+    texts = {
+        1: json.dumps({"BankTransactions": [GIFT, other]}, indent=4),
+        2: f'{json.dumps({"BankTransactions": [GIFT]})}\r\n\n{json.dumps({"BankTransactions": [other]})}\n',
+        3: '\ufeff{"BankTransactions":\n[]}',
+    }
+    for page, text in texts.items():
+        (tmp_path / "pages" / f"page={page}").mkdir(parents=True)
+        (tmp_path / "pages" / f"page={page}" / "response.json").write_text(text, encoding="utf-8")
+    landed = land_api_pages(spark, str(tmp_path / "pages"), str(tmp_path / "table"))
+    rows = landed.select("page", "bank_transaction_id", "contact.name").orderBy("page", "bank_transaction_id").collect()
+    names = {"t1": "Ann Example ", "t2": "two\nlines {"}
+    assert [tuple(row) for row in rows] == [(page, id, names[id]) for page in (1, 2) for id in ("t1", "t2")]
+
+
+def test_ledger_from_exported_files(spark, tmp_path):
+    _write(tmp_path / "pages", 1, {"BankTransactions": [GIFT, GIFT | {"BankTransactionID": "t2", "DateString": "soon"}]})
+    # Made-up accounts; the first has no code and the second a description with a comma, quotes and a line break.
+    chart = '*Code,*Name,*Type,*Tax Code,Description,Dashboard,Expense Claims,Enable Payments,Balance\r\n'
+    chart += ',Current,Bank,No VAT,,No,No,No,\r\n 120,Regular,Revenue,No VAT,"Gifts, ""regular""\nones",No,No,No,\r\n'
+    (tmp_path / "chart.csv").write_bytes(chart.encode())
+    assert refresh_from_exports(spark, str(tmp_path / "pages"), str(tmp_path / "chart.csv"), str(tmp_path / "ledger")).count() == 0
+    refused = read_published(spark, f"{tmp_path}/ledger_quarantine").select("bank_transaction_id", "reason").collect()
+    assert {tuple(row) for row in refused} == {("t1", "non_numeric_account_code"), ("t2", "bad_date")}
+    (tmp_path / "chart.csv").write_bytes(chart.replace(" 120", "120").encode())
+    gift = GIFT | {"LineItems": [{"AccountCode": "120"}]}
+    _write(tmp_path / "more", 1, {"BankTransactions": [gift]})
+    rows = refresh_from_exports(spark, str(tmp_path / "more"), str(tmp_path / "chart.csv"), str(tmp_path / "ledger")).collect()
+    assert [(row["account_code"], row["account_description"], row["year"]) for row in rows] == [(120, 'Gifts, "regular"\nones', 2023)]
+
+
 @pytest.mark.parametrize("response", [{"BankTransactions": [{"Type": "RECEIVE"}]}, {"Message": "not authorised"}])
 def test_a_page_without_transactions_or_ids_stops_the_landing(spark, tmp_path, response):
     _write(tmp_path / "pages", 1, response)
