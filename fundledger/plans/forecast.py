@@ -408,9 +408,10 @@ class PlanTables:
 
 @dataclass(frozen=True)
 class ForecastInputs:
-    """What one forecast run works on: the ledger, the categories and the plan's tables."""
+    """What one forecast run works on: the ledger's sums by day and by donor, the categories and the plan's tables."""
 
     ledger: DataFrame
+    donors: DataFrame
     categories: DataFrame
     plan: PlanTables
     params: ForecastParams
@@ -418,10 +419,11 @@ class ForecastInputs:
     @classmethod
     def at(cls, spark: SparkSession, root: str, params: ForecastParams, plan: str = "current") -> "ForecastInputs":
         inputs = LedgerInputs.at(spark, root)
-        return cls(inputs.ledger(), inputs.source.expense_categories(), PlanTables.at(inputs.source, plan), params)
+        sums = inputs.day_sums(), inputs.donor_sums()
+        return cls(*sums, inputs.source.expense_categories(), PlanTables.at(inputs.source, plan), params)
 
     def income(self, overrides: DataFrame | None = None) -> DataFrame:
-        return income_forecast(self.ledger, self.plan.read("income_forecast_saved"), self.params, overrides)
+        return income_forecast(self.donors, self.plan.read("income_forecast_saved"), self.params, overrides)
 
     def expense(self, overrides: DataFrame | None = None) -> DataFrame:
         saved = self.plan.read("expense_forecast_saved")
@@ -469,12 +471,12 @@ def save_plan(
 
 
 def monthly_income_by_donor_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return monthly_income_by_donor(LedgerInputs.at(spark, root).ledger(), params)
+    return monthly_income_by_donor(LedgerInputs.at(spark, root).donor_sums(), params)
 
 
 def monthly_expense_by_category_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
     inputs = LedgerInputs.at(spark, root)
-    return monthly_expense_by_category(inputs.ledger(), inputs.source.expense_categories(), params)
+    return monthly_expense_by_category(inputs.day_sums(), inputs.source.expense_categories(), params)
 
 
 def forecast_beside_history(history: DataFrame, forecasts: DataFrame, keys: list[str]) -> DataFrame:
@@ -491,7 +493,7 @@ def forecast_beside_history(history: DataFrame, forecasts: DataFrame, keys: list
 def income_monthly_pivot_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
     """Donor by month income table beside each donor's forecast, newest month first."""
     inputs = ForecastInputs.at(spark, root, params)
-    return forecast_beside_history(monthly_income_by_donor(inputs.ledger, params), inputs.income(), INCOME_KEYS)
+    return forecast_beside_history(monthly_income_by_donor(inputs.donors, params), inputs.income(), INCOME_KEYS)
 
 
 def expense_monthly_pivot_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
@@ -523,7 +525,7 @@ def one_off_schedule_job(
 
 
 def current_balance_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return current_balance(LedgerInputs.at(spark, root).ledger(), params)
+    return current_balance(LedgerInputs.at(spark, root).day_sums(), params)
 
 
 def income_expense_projection_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
@@ -590,4 +592,4 @@ def forecast_report_job(
 
 
 def income_forecast_backtest_job(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()):
-    return income_forecast_backtest(LedgerInputs.at(spark, root).ledger(), params)
+    return income_forecast_backtest(LedgerInputs.at(spark, root).donor_sums(), params)

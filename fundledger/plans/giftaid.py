@@ -12,7 +12,7 @@ map side before the exchange.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +60,11 @@ def claim_rows(ledger: DataFrame, params: ClaimParams = ClaimParams(), whole_led
     )
 
 
-def _claim_aggregates() -> list[F.Column]:
+def _claim_aggregates(rows: DataFrame) -> list[F.Column]:
+    # Rows that are sums of several gifts say how many these were.
+    gifts = F.sum("gifts") if "gifts" in rows.columns else F.count_if(F.col("sub_total") != 0)
     return [
-        F.count_if(F.col("sub_total") != 0).cast("bigint").alias("num_donations"),
+        gifts.cast("bigint").alias("num_donations"),
         F.sum("sub_total").alias("_sub_total"),
         F.sum("giftaid_amount").alias("_giftaid_total"),
         F.sum("overall").alias("_overall"),
@@ -83,7 +85,7 @@ def _claim_columns(keys: list[str]) -> list:
 
 def donor_claims(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per-donor sums before the positive-claim filter (exact sums kept as ``_giftaid_total``)."""
-    return rows.filter(F.col("name").isNotNull()).groupBy(*keys).agg(*_claim_aggregates())
+    return rows.filter(F.col("name").isNotNull()).groupBy(*keys).agg(*_claim_aggregates(rows))
 
 
 def giftaid_claim(ledger: DataFrame, params: ClaimParams = ClaimParams()) -> DataFrame:
@@ -154,24 +156,34 @@ def donor_giving_history(ledger: DataFrame) -> DataFrame:
 # ---- jobs over a table folder -------------------------------------------------
 
 
+def _dated(inputs: LedgerInputs, params: ClaimParams) -> ClaimParams:
+    """``params`` with the ledger's first and last day where no others are given."""
+    first, last = inputs.days()
+    return replace(params, start=params.start or first, end=params.end or last)
+
+
 def giftaid_claim_job(spark: SparkSession, root: str, params: ClaimParams = ClaimParams()) -> DataFrame:
-    return giftaid_claim(LedgerInputs.at(spark, root).ledger(), params)
+    inputs = LedgerInputs.at(spark, root)
+    return giftaid_claim(inputs.donor_sums(), _dated(inputs, params))
 
 
 def giftaid_total_job(spark: SparkSession, root: str, params: ClaimParams = ClaimParams()) -> DataFrame:
-    return giftaid_total(LedgerInputs.at(spark, root).ledger(), params)
+    inputs = LedgerInputs.at(spark, root)
+    return giftaid_total(inputs.donor_sums(), _dated(inputs, params))
 
 
 def giftaid_audit_job(spark: SparkSession, root: str, params: ClaimParams = ClaimParams()) -> DataFrame:
-    return giftaid_audit(LedgerInputs.at(spark, root).ledger(), params)
+    inputs = LedgerInputs.at(spark, root)
+    return giftaid_audit(inputs.ledger(), _dated(inputs, params))
 
 
 def giftaid_donor_list_job(spark: SparkSession, root: str, params: ClaimParams = ClaimParams()) -> DataFrame:
-    return giftaid_donor_list(LedgerInputs.at(spark, root).ledger(), params)
+    inputs = LedgerInputs.at(spark, root)
+    return giftaid_donor_list(inputs.ledger(), _dated(inputs, params))
 
 
 def giftaid_claim_by_tax_year_job(spark: SparkSession, root: str) -> DataFrame:
-    return giftaid_claim_by_tax_year(LedgerInputs.at(spark, root).ledger())
+    return giftaid_claim_by_tax_year(LedgerInputs.at(spark, root).donor_sums())
 
 
 def donor_giving_history_job(spark: SparkSession, root: str) -> DataFrame:
@@ -181,9 +193,10 @@ def donor_giving_history_job(spark: SparkSession, root: str) -> DataFrame:
 def giftaid_report_job(spark: SparkSession, root: str, params: ClaimParams = ClaimParams()) -> DataFrame:
     """Whole Gift Aid page: claim, claimable total, donor list and audit list."""
     run = storage.keyed_dir(spark, "giftaid_report", root.rstrip("/"), params)
-    ledger = LedgerInputs.at(spark, root).ledger()
-    storage.publish_table(giftaid_claim(ledger, params), f"{run}/claim")
-    storage.publish_table(giftaid_total(ledger, params), f"{run}/total")
+    inputs = LedgerInputs.at(spark, root)
+    ledger, donors, params = inputs.ledger(), inputs.donor_sums(), _dated(inputs, params)
+    storage.publish_table(giftaid_claim(donors, params), f"{run}/claim")
+    storage.publish_table(giftaid_total(donors, params), f"{run}/total")
     storage.publish_table(giftaid_donor_list(ledger, params), f"{run}/donor_list")
     storage.publish_table(giftaid_audit(ledger, params), f"{run}/audit")
     return storage.read_published(spark, f"{run}/claim").orderBy(F.col("giftaid_total").desc(), "name")

@@ -15,11 +15,13 @@ Four tables are published for each folder and made anew when its files change:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundledger.functions import ledger_columns as C
 from fundledger.operators import ingest, versions
 from fundledger.schema import LEDGER_COLUMNS
 from fundledger.sinks import storage
@@ -30,7 +32,7 @@ from fundledger.sources.tables import TableSource, read_api_pages, read_chart_of
 LEDGER_RULES_VERSION = 3
 
 # What one bucket of donor sums holds at most, as far as names allow.
-DONOR_BUCKET_BYTES = 128 << 20
+DONOR_BUCKET_BYTES, LEAST_DONOR_BUCKETS = 128 << 20, 8
 
 #: Layout of the ledger and its history: a folder per year, files by month, rows by date.
 BY_DATE = {"partition_by": ["year"], "cluster_by": "trunc(date, 'month')", "sort_by": ["date"]}
@@ -87,12 +89,12 @@ class LedgerInputs:
         """The commit of the published ledger; it also names the first and last date."""
         return storage.kept_table(self.spark, self.table("ledger"), self.fingerprint(), self.build_ledger, **LEDGER_LAYOUT)
 
-    def last_day(self) -> str | None:
-        """Day of the latest ledger date as text, from the commit; None without a published ledger or without rows."""
+    def days(self) -> tuple[str | None, str | None]:
+        """First and last day of the ledger as text, from its commit; None without a published ledger or without rows."""
         if self.cutoff is not None or not storage.has_shared_dir(self.spark):
-            return None
-        last = self.published_ledger().tables[""].noted["last_date"]
-        return last and last[:10]
+            return None, None
+        noted = self.published_ledger().tables[""].noted
+        return tuple(noted[name] and noted[name][:10] for name in ("first_date", "last_date"))
 
     def build_history(self) -> DataFrame:
         """Ledger rows of every version of each transaction, with the time in which they were known."""
@@ -109,14 +111,30 @@ class LedgerInputs:
 
     def day_sums(self) -> DataFrame:
         """The ledger added up by day, account and congregation (see :func:`sums_by_day`)."""
-        if self.cutoff is not None or not storage.has_shared_dir(self.spark):
-            return sums_by_day(self.ledger())
-        ledger = self.published_ledger()
+        return self._derived("day_sums", sums_by_day)
+
+    def donor_sums(self) -> DataFrame:
+        """The income of named donors added up by day, bucketed by name (see :func:`sums_by_donor`)."""
 
-        def build() -> DataFrame:
-            return sums_by_day(ledger.tables[""].read(self.spark))
+        def by_name(ledger: storage.Stored) -> dict:
+            number = storage.stored_bytes(self.spark, ledger.path) // DONOR_BUCKET_BYTES + LEAST_DONOR_BUCKETS
+            return {"write": storage.store_bucketed, "column": "name", "number": number}
 
-        return storage.kept_table(self.spark, self.table("day_sums"), ledger.version, build).tables[""].read(self.spark)
+        return self._derived("donor_sums", sums_by_donor, by_name)
+
+    def _derived(
+        self, name: str, rows: Callable[[DataFrame], DataFrame], layout: Callable[[storage.Stored], dict] = lambda _: {}
+    ) -> DataFrame:
+        """A table made from the published ledger and kept until the ledger changes."""
+        if self.cutoff is not None or not storage.has_shared_dir(self.spark):
+            return rows(self.ledger())
+        commit = self.published_ledger()
+        ledger = commit.tables[""]
+        found = storage.last_commit(self.spark, self.table(name))
+        if found is None or found.made_from != commit.version:
+            storage.publish_table(rows(ledger.read(self.spark)), self.table(name), commit.version, **layout(ledger))
+            found = storage.last_commit(self.spark, self.table(name))
+        return found.tables[""].read(self.spark)
 
     def table(self, name: str) -> str:
         """Location of a published table of this folder."""
@@ -167,6 +185,12 @@ def sums_by_day(ledger: DataFrame) -> DataFrame:
     return _sums_per_day(ledger)
 
 
+def sums_by_donor(ledger: DataFrame) -> DataFrame:
+    """Like :func:`sums_by_day`, for each named payer of income; a frequent name has few rows for a day."""
+    income = ledger.filter(F.col("name").isNotNull() & (F.col("account_code") < C.INCOME_BELOW))
+    return _sums_per_day(income, "name")
+
+
 def land_api_pages(spark: SparkSession, pages: str, table: str) -> DataFrame:
     """Land the API responses below ``pages`` as the transaction table ``table``; return it read back.
 

@@ -344,7 +344,7 @@ def summary_all_grains(ledger: DataFrame, params: SummaryParams = SummaryParams(
 
 def _until_last_day(inputs: LedgerInputs, params: SummaryParams) -> SummaryParams:
     """``params`` with the day of the latest ledger date where no end is given."""
-    return params if params.end is not None else replace(params, end=inputs.last_day())
+    return params if params.end is not None else replace(params, end=inputs.days()[1])
 
 
 def scoped_rows(spark: SparkSession, root: str, params: SummaryParams) -> DataFrame:
@@ -361,6 +361,12 @@ def scoped_sums(spark: SparkSession, root: str, params: SummaryParams) -> DataFr
     return summary_scope(inputs.day_sums(), _until_last_day(inputs, params))
 
 
+def scoped_donors(spark: SparkSession, root: str, params: SummaryParams) -> DataFrame:
+    """The income in scope added up by donor and day, bucketed by donor."""
+    inputs = LedgerInputs.at(spark, root)
+    return summary_scope(inputs.donor_sums(), _until_last_day(inputs, params))
+
+
 def _categories(spark: SparkSession, root: str) -> DataFrame:
     return LedgerInputs.at(spark, root).source.expense_categories()
 
@@ -384,7 +390,7 @@ def income_vs_expenses_job(spark: SparkSession, root: str, params: SummaryParams
 
 
 def giver_count_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return giver_count(scoped_rows(spark, root, params))
+    return giver_count(scoped_donors(spark, root, params))
 
 
 def regular_vs_oneoff_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -396,15 +402,15 @@ def internal_vs_external_job(spark: SparkSession, root: str, params: SummaryPara
 
 
 def donor_totals_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return donor_totals(scoped_rows(spark, root, params))
+    return donor_totals(scoped_donors(spark, root, params))
 
 
 def donor_top_fifth_flags_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return donor_top_fifth_flags(scoped_rows(spark, root, params)).drop("exact_total")
+    return donor_top_fifth_flags(scoped_donors(spark, root, params)).drop("exact_total")
 
 
 def donor_top_fifth_share_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
-    return donor_top_fifth_share(scoped_rows(spark, root, params))
+    return donor_top_fifth_share(scoped_donors(spark, root, params))
 
 
 def expenses_by_account_job(spark: SparkSession, root: str, params: SummaryParams = SummaryParams()) -> DataFrame:
@@ -483,24 +489,24 @@ def summary_report_job(spark: SparkSession, root: str, params: SummaryParams = S
 
     Tables live in a folder named by the input and the parameters; a rerun
     replaces each of them atomically with a new snapshot. Reports of totals
-    come from the ledger's sums by day. The others share one copy of the scoped
+    come from the ledger's sums by day and by donor. The others share one copy of the scoped
     rows, written once with only the columns that they read. The returned rows are those of income_vs_expenses.
     """
     inputs = LedgerInputs.at(spark, root)
     categories = inputs.source.expense_categories()
     run = storage.keyed_dir(spark, "summary_report", root.rstrip("/"), params)
     dated = _until_last_day(inputs, params)
-    sums = summary_scope(inputs.day_sums(), dated)
+    sums, donors = (summary_scope(table, dated) for table in (inputs.day_sums(), inputs.donor_sums()))
     storage.publish_table(summary_scope(inputs.ledger(), dated).select(*SCOPED_COLUMNS), f"{run}/_scoped")
     scoped = storage.read_published(spark, f"{run}/_scoped")
     tables = {
         "accounts_included": accounts_in_scope(inputs.day_sums(), dated, included=True),
         "accounts_excluded": accounts_in_scope(inputs.day_sums(), dated, included=False),
         "income_vs_expenses": income_vs_expenses(sums),
-        "giver_count": giver_count(scoped),
+        "giver_count": giver_count(donors),
         "regular_vs_oneoff": regular_vs_oneoff(sums),
         "internal_vs_external": internal_vs_external(sums),
-        "donor_top_fifth_share": donor_top_fifth_share(scoped),
+        "donor_top_fifth_share": donor_top_fifth_share(donors),
         "expenses_by_account": expenses_by_account(sums, categories),
         "expense_category_pivot_mean": expense_category_pivot_mean(sums, categories),
         "large_expenses": large_expenses(scoped, params.threshold),

@@ -101,9 +101,9 @@ def keyed_dir(spark: SparkSession, job: str, *key_parts) -> str:
     return work_dir(spark, job, hashlib.sha256(text.encode("utf-8")).hexdigest()[:24])
 
 
-def new_version() -> str:
-    """Sortable, unique version label for a snapshot."""
-    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def new_version(made_by: str | None = None) -> str:
+    """Sortable version label for a snapshot, ending in ``made_by`` or else in a random text."""
+    return f"{int(time.time() * 1000):013d}-{made_by or uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -114,12 +114,39 @@ class Stored:
     schema: dict
     noted: dict[str, str | None] = field(default_factory=dict)
     fmt: str = "parquet"
+    bucketed: tuple[str, int] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = StructType.fromJson(self.schema)
+        if self.bucketed:
+            # Only a table of the session's catalog can tell Spark how its files are bucketed.
+            name, (column, number) = _catalog_name(self.path), self.bucketed
+            if not spark.catalog.tableExists(name):
+                layout = f"CLUSTERED BY (`{column}`) INTO {int(number)} BUCKETS"
+                spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {self.fmt} {layout} LOCATION :folder", {"folder": self.path})
+            return spark.table(name)
         return spark.read.format(self.fmt).schema(schema).load(self.path).select(*schema.names)
 
 
+def _catalog_name(folder: str) -> str:
+    return f"fundledger_{hashlib.sha256(folder.encode('utf-8')).hexdigest()[:24]}"
+
+
+def store_bucketed(df: DataFrame, folder: str, column: str, number: int) -> Stored:
+    """Write ``df`` to the new ``folder`` in hash buckets of ``column``, one file each.
+
+    Joins and aggregates by ``column`` read such a table without an exchange.
+    """
+    writer = df.repartition(number, column).write.mode("errorifexists").format("parquet").bucketBy(number, column)
+    writer.option("path", folder).saveAsTable(_catalog_name(folder))
+    return Stored(folder, json.loads(df.schema.json()), bucketed=(column, number))
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    fs, path = _fs(spark, folder)
+    return fs.getContentSummary(path).getLength()
+
+
 def store(
     df: DataFrame,
     folder: str,
@@ -200,15 +227,17 @@ def last_commit(spark: SparkSession, root: str) -> Commit | None:
     return Commit(version, {name: Stored(**table) for name, table in found["tables"].items()}, found["made_from"])
 
 
-def publish_table(df: DataFrame, table_root: str, made_from: str | None = None, **layout) -> str:
+def publish_table(
+    df: DataFrame, table_root: str, made_from: str | None = None, write: Callable[..., Stored] = store, **layout
+) -> str:
     """Write ``df`` as a new snapshot of ``table_root`` and commit it atomically.
 
-    ``layout`` is that of :func:`store`. Returns the snapshot path. If the
+    ``layout`` is that of ``write``, by default of :func:`store`. Returns the snapshot path. If the
     write fails nothing is committed and readers keep the previous snapshot.
     """
     version = new_version()
     snapshot = f"{table_root.rstrip('/')}/snapshots/{version}"
-    commit(df.sparkSession, table_root, {"": store(df, snapshot, **layout)}, made_from, version)
+    commit(df.sparkSession, table_root, {"": write(df, snapshot, **layout)}, made_from, version)
     return snapshot
 
 
@@ -221,7 +250,7 @@ def kept_table(spark: SparkSession, table_root: str, made_from: str, build: Call
     return found
 
 
-def publish_buckets(df: DataFrame, table_root: str, bucket_col: str, buckets: list[int]) -> str:
+def publish_buckets(df: DataFrame, table_root: str, bucket_col: str, buckets: list[int], made_by: str | None = None) -> str:
     """Replace the given buckets of a bucketed table with the rows of ``df``.
 
     ``df`` holds every row of those buckets; one Spark job writes them as a
@@ -229,35 +258,38 @@ def publish_buckets(df: DataFrame, table_root: str, bucket_col: str, buckets: li
     with its own marker. A listed bucket without rows becomes empty. Other
     buckets keep their snapshots, so the cost follows the touched buckets,
     not the table. Each bucket switches atomically; a run that stops between
-    markers leaves every bucket either old or new.
+    markers leaves every bucket either old or new. ``made_by`` ends the
+    version's name, which :func:`bucket_versions` gives.
     """
     spark = df.sparkSession
     root = table_root.rstrip("/")
-    version = new_version()
+    version = new_version(made_by)
     snapshot = f"{root}/snapshots/{version}"
-    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(snapshot)
+    df.hint("rebalance", bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(snapshot)
     for bucket in buckets:
         create_marker(spark, f"{root}/_commits/{int(bucket)}/{version}")
     return snapshot
 
 
+def bucket_versions(spark: SparkSession, table_root: str, buckets: list[int] | None = None) -> dict[int, str]:
+    """Newest committed version of each bucket."""
+    root = table_root.rstrip("/")
+    found = {}
+    for name in list_names(spark, f"{root}/_commits"):
+        if name.isdigit() and (buckets is None or int(name) in buckets):
+            versions = [v for v in list_names(spark, f"{root}/_commits/{name}") if not v.startswith(("_", "."))]
+            if versions:
+                found[int(name)] = max(versions)
+    return found
+
+
 def bucket_paths(
     spark: SparkSession, table_root: str, bucket_col: str, buckets: list[int] | None = None
 ) -> list[str]:
     """Data folders of the newest committed snapshot of each bucket that holds rows."""
-    root = table_root.rstrip("/")
-    wanted = None if buckets is None else {int(b) for b in buckets}
-    paths = []
-    for name in list_names(spark, f"{root}/_commits"):
-        if not name.isdigit() or (wanted is not None and int(name) not in wanted):
-            continue
-        versions = [v for v in list_names(spark, f"{root}/_commits/{name}") if not v.startswith(("_", "."))]
-        if not versions:
-            continue
-        folder = f"{root}/snapshots/{max(versions)}/{bucket_col}={name}"
-        if path_exists(spark, folder):
-            paths.append(folder)
-    return paths
+    versions = bucket_versions(spark, table_root, buckets)
+    folders = [f"{table_root.rstrip('/')}/snapshots/{version}/{bucket_col}={bucket}" for bucket, version in versions.items()]
+    return [folder for folder in folders if path_exists(spark, folder)]
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:
