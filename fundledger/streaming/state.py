@@ -19,10 +19,12 @@ writing. Merging is idempotent: a batch applied twice, a re-landed page or an
 older version changes nothing, so a job that stops anywhere, even between two
 bucket commits, is simply rerun.
 
-Only the transactions a batch touches are re-enriched; aggregates recompute
-only the groups that those transactions' old and new rows fall into, which is
-what retracts the contribution of a superseded or deleted version (including
-non-invertible aggregates such as the latest gift date).
+Only the transactions a batch touches are re-enriched. Aggregates are kept as
+sums: the rows that a batch replaces are subtracted and its new rows added, so
+its cost follows the batch, not the ledger. An aggregate that needs more than a
+sum, such as a latest date, keeps sums by that date and is finished when read.
+The sums are split into buckets, too, and the version of a bucket names the
+batch that made it: a batch that is run again after a stop never counts twice.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ import hashlib
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +42,39 @@ from fundledger.sinks import storage
 
 KEY = "bank_transaction_id"
 BUCKET = "id_bucket"
+SUM_TYPE = "decimal(28,4)"
 
 
 @dataclass(frozen=True)
 class MaintainedView:
     """An aggregate over ledger rows kept current per batch.
 
-    ``keys`` are the group columns the aggregate is keyed by, ``keyed`` adds
-    them to ledger rows, and ``aggregate`` computes the view from ledger rows
-    (all rows of the groups it is given).
+    ``keyed`` adds the key columns to ledger rows and leaves out those that do
+    not count; ``keys`` and the columns ``summed`` are stored, added up, and
+    ``finish`` makes the view from these sums.
     """
 
     name: str
     keys: list[str]
+    summed: list[str]
     keyed: Callable[[DataFrame], DataFrame]
-    aggregate: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def added_up(self, rows: DataFrame) -> DataFrame:
+        """Sums and number of ``rows``; those whose ``sign`` is -1 are taken off."""
+        return self.keyed(rows).groupBy(*self.keys).agg(
+            F.sum("sign").alias("rows"),
+            *(F.sum(F.col(name) * F.col("sign")).cast(SUM_TYPE).alias(name) for name in self.summed),
+        )
+
+    def merged(self, sums: DataFrame) -> DataFrame:
+        """Sums of the same group as one; groups that have no rows left are gone."""
+        totals = (F.sum(name).cast(SUM_TYPE).alias(name) for name in self.summed)
+        return sums.groupBy(*self.keys).agg(F.sum("rows").alias("rows"), *totals).filter(F.col("rows") != 0)
+
+    def over(self, ledger: DataFrame) -> DataFrame:
+        """The view of a whole ledger."""
+        return self.finish(self.merged(self.added_up(ledger.withColumn("sign", F.lit(1)))))
 
 
 @dataclass
@@ -108,11 +127,11 @@ class LedgerState:
 
     def view(self, name: str) -> DataFrame:
         spec = next(v for v in self.views if v.name == name)
-        empty = spec.aggregate(spec.keyed(self._empty_ledger()))
-        path = storage.latest_snapshot(self.spark, self._table(f"views/{name}"))
-        if path is None:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(path)
+        return spec.finish(self._sums(spec))
+
+    def _sums(self, spec: MaintainedView, buckets: list[int] | None = None) -> DataFrame:
+        empty = spec.added_up(self._empty_ledger().withColumn("sign", F.lit(1)))
+        return self._read_buckets(f"views/{spec.name}", empty, buckets)
 
     def _batch_marker(self, batch_id: str) -> str:
         return self._table("_batches/" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest())
@@ -152,22 +171,19 @@ class LedgerState:
         self._write_buckets("versions", merged, touched_buckets)
 
         current = self.versions(touched_buckets).join(touched, KEY, "left_semi")
-        checked = ingest.checked(current, self.chart).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new_ledger = old_ledger.join(touched, KEY, "left_anti").unionByName(ingest.ledger_rows(checked))
-            self._write_buckets("ledger", new_ledger, touched_buckets)
-            new_quarantine = old_quarantine.join(touched, KEY, "left_anti").unionByName(
-                ingest.quarantine(checked)
-            )
-            self._write_buckets("quarantine", new_quarantine, touched_buckets)
-        finally:
-            checked.unpersist()
+        # Written once: the ledger and the quarantine come from the same rows, and these outlive executors.
+        written = storage.store(ingest.checked(current, self.chart), self._table(f"_checked/{storage.new_version()}"))
+        checked = written.read(self.spark)
+        new_ledger = old_ledger.join(touched, KEY, "left_anti").unionByName(ingest.ledger_rows(checked))
+        self._write_buckets("ledger", new_ledger, touched_buckets)
+        new_quarantine = old_quarantine.join(touched, KEY, "left_anti").unionByName(ingest.quarantine(checked))
+        self._write_buckets("quarantine", new_quarantine, touched_buckets)
 
         if self.views:
-            changed = replaced.unionByName(self.ledger(touched_buckets).join(touched, KEY, "left_semi"))
-            ledger_now = self.ledger()
+            come = self.ledger(touched_buckets).join(touched, KEY, "left_semi").withColumn("sign", F.lit(1))
+            changed = come.unionByName(replaced.withColumn("sign", F.lit(-1)))
             for spec in self.views:
-                self._refresh_view(spec, ledger_now, changed)
+                self._refresh_view(spec, changed, batch_id)
         self._mark_applied(batch_id)
 
     def _replaced_rows(self, batch_id: str, rows: DataFrame) -> DataFrame:
@@ -181,18 +197,14 @@ class LedgerState:
             storage.publish_table(rows, table)
         return self.spark.read.schema(rows.schema).parquet(storage.latest_snapshot(self.spark, table))
 
-    def _refresh_view(self, spec: MaintainedView, ledger_now: DataFrame, changed: DataFrame) -> None:
-        groups = spec.keyed(changed).select(*spec.keys).distinct()
-        recomputed = spec.aggregate(_match_groups(spec.keyed(ledger_now), groups, spec.keys, "left_semi"))
-        kept = _match_groups(self.view(spec.name), groups, spec.keys, "left_anti")
-        storage.publish_table(kept.unionByName(recomputed), self._table(f"views/{spec.name}"))
-
-
-def _match_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Semi or anti join on group keys where a null key matches a null key."""
-    renamed = groups.select(*[F.col(k).alias(f"_group_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        part = rows[k].eqNullSafe(renamed[f"_group_{k}"])
-        cond = part if cond is None else cond & part
-    return rows.join(renamed, cond, how)
+    def _refresh_view(self, spec: MaintainedView, changed: DataFrame, batch_id: str) -> None:
+        """Add the signed rows of a batch to the stored sums, in the buckets that do not hold them yet."""
+        table, made_by = self._table(f"views/{spec.name}"), hashlib.sha256(batch_id.encode("utf-8")).hexdigest()[:24]
+        bucket = F.pmod(F.xxhash64(*spec.keys), F.lit(self.buckets)).cast("int")
+        changes = spec.added_up(changed)
+        touched = sorted(row[0] for row in changes.select(bucket).distinct().collect())
+        present = storage.bucket_versions(self.spark, table, touched)
+        waiting = [number for number in touched if not present.get(number, "").endswith(made_by)]
+        if waiting:
+            sums = spec.merged(self._sums(spec, waiting).unionByName(changes.filter(bucket.isin(waiting))))
+            storage.publish_buckets(sums.withColumn(BUCKET, bucket), table, BUCKET, waiting, made_by)

@@ -22,29 +22,32 @@ def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", P.month_key(F.col("date")))
 
 
-def _monthly_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("congregation", "month", "classification").agg(
-        C.exact_sum(F.col("total")).alias("total")
-    )
-
-
-def _month_net(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month").agg(F.sum("directional_total").alias("net"))
-
-
-def _claims(rows: DataFrame) -> DataFrame:
-    return giftaid.giftaid_claim_by_tax_year(rows)
+def _claimable(rows: DataFrame) -> DataFrame:
+    eligible = rows.filter(F.col("name").isNotNull() & (F.col("account_code") < C.GIFTAID_BELOW))
+    return eligible.withColumn("gifts", (F.col("sub_total") != 0).cast("int"))
 
 
 MONTHLY_TOTALS = MaintainedView(
-    "monthly_totals", ["congregation", "month", "classification"], _with_month, _monthly_totals
+    "monthly_totals",
+    ["congregation", "month", "classification"],
+    ["total"],
+    _with_month,
+    lambda sums: sums.select("congregation", "month", "classification", F.col("total").cast("double").alias("total")),
+)
+MONTH_NET = MaintainedView(
+    "month_net",
+    ["month"],
+    ["directional_total"],
+    _with_month,
+    lambda sums: sums.select("month", F.col("directional_total").alias("net")),
 )
-MONTH_NET = MaintainedView("month_net", ["month"], _with_month, _month_net)
+# A claim names the latest gift. Sums by date let that date go back when a gift is deleted.
 GIFTAID_CLAIMS = MaintainedView(
     "giftaid_claims",
-    ["tax_year", "name"],
-    lambda rows: rows.filter(F.col("name").isNotNull() & (F.col("account_code") < C.GIFTAID_BELOW)),
-    _claims,
+    ["tax_year", "name", "account_code", "date"],
+    ["sub_total", "gifts"],
+    _claimable,
+    giftaid.giftaid_claim_by_tax_year,
 )
 
 ALL_VIEWS = [MONTHLY_TOTALS, MONTH_NET, GIFTAID_CLAIMS]

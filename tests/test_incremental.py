@@ -143,7 +143,39 @@ def test_views_are_right_after_a_stop_before_their_refresh(spark, chart, landed,
             state.apply(landed.filter("page >= 3"), "second")
     state.apply(landed.filter("page >= 3"), "second")
     for spec in views.ALL_VIEWS:
-        assert_same_rows(state.view(spec.name).toPandas(), spec.aggregate(spec.keyed(state.ledger())).toPandas())
+        assert_same_rows(state.view(spec.name).toPandas(), spec.over(state.ledger()).toPandas())
+
+
+def test_a_stop_between_views_counts_no_batch_twice(spark, chart, landed, monkeypatch):
+    """A stop after the first view is written, then the same batch again."""
+    state = LedgerState(spark, tempfile.mkdtemp(prefix="state-"), chart, views.ALL_VIEWS, buckets=4)
+    state.apply(landed.filter("page < 3"), "first")
+    refresh = LedgerState._refresh_view
+
+    def stop_at_the_second(self, spec, *rest):
+        if spec is views.ALL_VIEWS[1]:
+            raise RuntimeError("stopped")
+        refresh(self, spec, *rest)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(LedgerState, "_refresh_view", stop_at_the_second)
+        with pytest.raises(RuntimeError, match="stopped"):
+            state.apply(landed.filter("page >= 3"), "second")
+    state.apply(landed.filter("page >= 3"), "second")
+    for spec in views.ALL_VIEWS:
+        assert_same_rows(state.view(spec.name).toPandas(), spec.over(state.ledger()).toPandas())
+
+
+def test_a_batch_with_views_reads_only_its_buckets(spark, chart, landed, monkeypatch):
+    state = LedgerState(spark, tempfile.mkdtemp(prefix="state-"), chart, views.ALL_VIEWS, buckets=16)
+    state.apply(landed, "all pages")
+    asked = []
+    read = LedgerState.ledger
+    monkeypatch.setattr(LedgerState, "ledger", lambda self, buckets=None: asked.append(buckets) or read(self, buckets))
+    late = _txn("a", "101", amount="1.00", updated=LATER + dt.timedelta(days=9), date="2020-01-01T00:00:00")
+    state.apply(spark.createDataFrame([late], BANK_TXNS), "one id")
+    assert asked and all(buckets is not None and len(buckets) == 1 for buckets in asked)
+    assert_same_rows(state.view("giftaid_claims").toPandas(), giftaid.giftaid_claim_by_tax_year(read(state)).toPandas())
 
 
 def test_a_state_keeps_its_number_of_buckets(spark, chart, landed):
