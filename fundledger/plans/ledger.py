@@ -29,7 +29,7 @@ from fundledger.sources.tables import TableSource, read_api_pages, read_chart_of
 
 # Part of the published ledger's name: change it whenever the ingest rules change,
 # so that tables built under older rules are never read again.
-LEDGER_RULES_VERSION = 3
+LEDGER_RULES_VERSION = 4
 
 # What one bucket of donor sums holds at most, as far as names allow.
 DONOR_BUCKET_BYTES, LEAST_DONOR_BUCKETS = 128 << 20, 8
@@ -161,13 +161,14 @@ def _sums_per_day(ledger: DataFrame, *keys: str) -> DataFrame:
     # latest date of each group stands for all of it.
     day = F.to_date("date")
     later = F.col("date") > day.cast("timestamp_ntz")
-    about_account = "account_code", "account_name", "year", "tax_year", "giftaid_multiplier", "classification"
+    about_account = "account_code", "account_name", "year", "tax_year", "giftaid_multiplier", "classification", "classification_sign"
     return (
         ledger.groupBy(*keys, "congregation", *about_account, day.alias("_day"), later.alias("_later"))
         .agg(
             F.max("date").alias("date"),
             F.count_if(F.col("sub_total") != 0).alias("gifts"),
             F.sum("sub_total").alias("sub_total"),
+            F.sum("total").alias("total"),
             F.sum("directional_total").alias("directional_total"),
         )
         .drop("_day", "_later")
