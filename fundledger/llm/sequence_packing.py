@@ -5,7 +5,8 @@ than a sequence are cut. The pieces are packed hierarchically: each partition
 packs its own pieces by best fit, longest first. Nearly full sequences are
 final. The others travel on as single items to a round with fewer partitions,
 which packs them by best fit again, and so on until one partition has seen the
-last few. A round therefore moves only what the rounds before left open.
+last few, or until hardly any two items still fit together. A round therefore
+moves only what the rounds before left open.
 """
 
 from __future__ import annotations
@@ -33,37 +34,62 @@ MERGED_PARTITIONS = 8
 #: Items that one best-fit pass holds at a time.
 ITEMS_AT_ONCE = 200_000
 CACHED_WORDS = 300_000
+#: Rounds end once one leaves more than this share of its items as they were.
+UNCHANGED = 0.999
+
+#: The last of the Latin letters that are encoded without normalisation; the dotted capital I is the exception.
+PLAIN, DOTTED_I = "\u024f", "\u0130"
+#: Byte-level vocabularies write bytes that print as themselves and give the others letters from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {byte: 0x100 + place for place, byte in enumerate(byte for byte in range(256) if byte not in _PRINTED)}
 
 _MEMBER = ["has_id", "doc_id", "piece", "start", "length", "ids_crc32", "offset"]
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _is_plain(word: str) -> bool:
+    return word.isascii() or (max(word) <= PLAIN and DOTTED_I not in word)
+
+
 class WordIds(dict):
     """Token ids of white-space separated words as little-endian 32-bit bytes.
 
     The vocabulary never joins tokens across white space, so a text's ids are
-    those of its words in a row. Frequent words are looked up instead of
-    tokenised again; a full cache is emptied. A final stop or comma is a token
-    of its own after ASCII letters only: other letters may be split into a
-    letter and a mark, which joins the stop.
+    those of its words in a row. Words seen lately are looked up instead of
+    tokenised again: a full half of the cache becomes the older half, from
+    which words come back when they are used.
+
+    Latin letters up to PLAIN have one form and one small letter, so their
+    UTF-8 bytes go straight to the vocabulary, and a stop or comma after them
+    is a token of its own. Other letters may be split into a letter and a mark,
+    which joins the stop; such words take the tokenizer's whole way.
     """
 
     def __init__(self, path: str):
         super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower())]
-        elif word[-1] in ".," and word[:-1].isascii() and word[:-1].isalpha():
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._tokenised(word)
+        if len(self) > CACHED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+            self[""] = b""
+        self[word] = ids
+        return ids
+
+    def _tokenised(self, word: str) -> bytes:
+        if word.isalpha() and _is_plain(word):
+            spelled = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        elif word[-1] in ".," and word[:-1].isalpha() and _is_plain(word):
             return self[word[:-1]] + self[word[-1]]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self[""] = b""
-        self[word] = np.array(ids, dtype="<u4").tobytes()
-        return self[word]
+        return np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
@@ -181,11 +207,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """
     schema = "used long, members binary"
     items = staged(pieces.mapInPandas(_as_items, schema), "pieces")
-    partitions = items.rdd.getNumPartitions()
+    partitions, waiting = items.rdd.getNumPartitions(), items.count()
     final = []
     while True:
         packed = staged(items.mapInPandas(_pack(capacity), schema), "sequences")
-        if partitions <= 1:
+        before, waiting = waiting, packed.filter(F.col("used") <= capacity - NEARLY_FULL).count()
+        if partitions <= 1 or packed.count() > UNCHANGED * before:
             final.append(packed)
             break
         final.append(packed.filter(F.col("used") > capacity - NEARLY_FULL))
