@@ -14,7 +14,6 @@ one; the counts decide, so results are exact at every size.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +35,8 @@ UNKNOWN = "und"
 BITS_PER_GROUP, LARGEST_BITMAP = 16, 1 << 27
 _SEGMENT = 32_768  # bits in one value of bitmap_construct_agg
 
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 _GAPS = byte_class(b" \t")
 _BREAKS = byte_class(b".,;:!?\n\v\f\r")
 
@@ -66,15 +67,35 @@ def phrase_counts(texts: DataFrame, length: int) -> DataFrame:
     return parts.groupBy("lang", "phrase").agg(F.sum("part").alias("f"))
 
 
+def checksums(phrases: pa.Array) -> np.ndarray:
+    """A 32-bit number for each string, worked out from all of its bytes at once."""
+    phrases = phrases.cast(pa.large_string())
+    offsets = np.frombuffer(phrases.buffers()[1], dtype=np.int64)[phrases.offset : phrases.offset + len(phrases) + 1]
+    if not len(phrases):
+        return np.zeros(0, dtype=np.int64)
+    data = np.frombuffer(phrases.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
+    starts, lengths = offsets[:-1] - offsets[0], np.diff(offsets)
+    factors = np.full(lengths.max(), _FACTOR, dtype=np.uint64)
+    weights = np.multiply.accumulate(factors)[np.arange(len(data)) - np.repeat(starts, lengths)]
+    weights *= data
+    return (np.add.reduceat(weights, starts) * _FACTOR >> np.uint64(32)).astype(np.int64)
+
+
 def frequent_bitmap(groups: DataFrame) -> np.ndarray:
     """Bits at the checksums of all phrases in ``groups``; 16 MB at most, whatever their number."""
     size = _SEGMENT
     wanted = min(groups.count() * BITS_PER_GROUP, LARGEST_BITMAP)
     while size < wanted:
         size *= 2
-    place = (F.crc32("phrase") % size + 1).alias("place")  # the bitmap functions count from one
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # The bitmap functions count from one.
+            yield pa.RecordBatch.from_arrays([pa.array(checksums(batch["phrase"]) % size + 1)], ["place"])
+
     segments = (
-        groups.select(place)
+        groups.select("phrase")
+        .mapInArrow(places, "place long")
         .groupBy(F.bitmap_bucket_number("place").alias("segment"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     )
@@ -86,10 +107,8 @@ def frequent_bitmap(groups: DataFrame) -> np.ndarray:
 
 def _among(phrases: pa.Array, bitmap: np.ndarray) -> np.ndarray:
     """Whether each phrase may be one of those that ``bitmap`` was made of."""
-    coded = phrases.dictionary_encode()
-    different = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    places = np.fromiter(map(zlib.crc32, different), np.int64, len(different)) % (len(bitmap) * 8)
-    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)[coded.indices.to_numpy()]
+    places = checksums(phrases) % (len(bitmap) * 8)
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def frequent_occurrences(texts: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
