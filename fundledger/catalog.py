@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundledger.plans import annual, approximate, corrections, forecast, giftaid, ledger, quality, snapshots, summary, trustees
+from fundledger.plans import annual, approximate, banking, corrections, donors, forecast, giftaid, ledger, quality, snapshots, summary, trustees
 from fundledger.streaming import upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "unmapped_account_codes": quality.unmapped_account_codes_job,
     "duplicate_landings_report": quality.duplicate_landings_report_job,
     "bank_account_activity": quality.bank_account_activity_job,
+    "bank_statement_balances": banking.bank_statement_balances_job,
     "donor_name_variants": quality.donor_name_variants_job,
     "summary_scope": summary.summary_scope_job,
     "accounts_included": summary.accounts_included_job,
@@ -75,6 +76,8 @@ JOBS: dict[str, Job] = {
     "giftaid_claim_by_tax_year": giftaid.giftaid_claim_by_tax_year_job,
     "giftaid_report": giftaid.giftaid_report_job,
     "donor_giving_history": giftaid.donor_giving_history_job,
+    "giving_statements": donors.giving_statements_job,
+    "regular_giving_runs": donors.regular_giving_runs_job,
     "monthly_income_by_donor": forecast.monthly_income_by_donor_job,
     "income_monthly_pivot": forecast.income_monthly_pivot_job,
     "income_forecast": forecast.income_forecast_job,
@@ -98,4 +101,5 @@ JOBS: dict[str, Job] = {
     "prior_year_adjustments": corrections.prior_year_adjustments_job,
     "split_posting_effect": corrections.split_posting_effect_job,
     "double_entries": corrections.double_entries_job,
+    "quarantine_repair": corrections.quarantine_repair_job,
 }

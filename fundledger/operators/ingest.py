@@ -28,6 +28,8 @@ from fundledger.functions import ledger_columns as C
 from fundledger.functions import periods as P
 from fundledger.schema import GROSSED, LEDGER_COLUMNS
 
+#: What the check adds to a transaction, besides the reason.
+CHECKED_COLUMNS = ("date", "_chart_code", "_chart_account_code", "account_name", "account_description")
 REASONS = ("no_line_items", "bad_date", "unknown_account_code", "non_numeric_account_code")
 
 

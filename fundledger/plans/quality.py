@@ -53,28 +53,25 @@ def bank_account_activity(ledger: DataFrame) -> DataFrame:
     )
 
 
-# Letters whose Unicode case folding differs from lower-casing, with their folded form
-# (sharp s, final sigma, long s and the Latin ligatures).
-CASE_FOLDS = {
-    "ß": "ss",
-    "ς": "σ",
-    "ſ": "s",
-    "ﬀ": "ff",
-    "ﬁ": "fi",
-    "ﬂ": "fl",
-    "ﬃ": "ffi",
-    "ﬄ": "ffl",
-    "ﬅ": "st",
-    "ﬆ": "st",
-}
+# Small letters of capital ones are their folded form, with these exceptions: the dotless i
+# stays, there is one sigma, and Cherokee letters fold to capitals. PLACEHOLDER is a
+# character that texts never hold.
+DOTLESS_I, PLACEHOLDER = "\u0131", "\ufdd0"
+CHEROKEE_SMALL = "".join(map(chr, [*range(0xAB70, 0xABC0), *range(0x13F8, 0x13FE)]))
+CHEROKEE_CAPITAL = "".join(map(chr, range(0x13A0, 0x13F6)))
+
+
+def case_folded(text: F.Column) -> F.Column:
+    """``text`` in Unicode case folding, by which texts that differ in case alone are equal."""
+    # Lower, upper and lower again; next to each other, Spark would take these for one.
+    small = F.translate(F.lower(text), DOTLESS_I, PLACEHOLDER)
+    capital = F.translate(F.upper(small), PLACEHOLDER, DOTLESS_I)
+    return F.translate(F.lower(capital), "ς" + CHEROKEE_SMALL, "σ" + CHEROKEE_CAPITAL)
 
 
 def normal_name(name: F.Column) -> F.Column:
     """Name with runs of white space collapsed to one space, trimmed and case-folded (accents kept)."""
-    folded = F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
-    for letter, fold in CASE_FOLDS.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(fold))
-    return folded
+    return case_folded(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
 def donor_name_variants(ledger: DataFrame) -> DataFrame:

@@ -154,6 +154,7 @@ def store(
     cluster_by: str | None = None,
     sort_by: list[str] | None = None,
     notes: dict[str, str] | None = None,
+    rebalance: bool = True,
     fmt: str = "parquet",
 ) -> Stored:
     """Write ``df`` to the new ``folder``; no reader sees it before a commit names it.
@@ -163,14 +164,15 @@ def store(
     Rows of a partition with equal values of the expression ``cluster_by`` go
     to the same files as far as these sizes allow, and ``sort_by`` orders the
     rows of a file, so that filters on these columns skip most of a partition.
+    Without ``rebalance`` rows stay in the tasks and the order they come in.
     ``notes`` are SQL aggregates, worked out while writing and kept as text.
     """
     written, seen = df, Observation()
     if notes:
         written = written.observe(seen, *(F.expr(value).cast("string").alias(name) for name, value in notes.items()))
-    if partition_by and cluster_by:
+    if rebalance and partition_by and cluster_by:
         written = written.withColumn("_cluster", F.expr(cluster_by)).hint("rebalance", *partition_by, "_cluster").drop("_cluster")
-    elif partition_by:
+    elif rebalance and partition_by:
         written = written.hint("rebalance", *partition_by)
     if sort_by:
         written = written.sortWithinPartitions(*(partition_by or []), *sort_by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import functions as F
 
@@ -16,6 +17,13 @@ def test_normal_form_matches_python_casefold(spark):
     assert got == [" ".join(n.split()).casefold() for n in names]
 
 
+def test_case_folding_of_all_characters(spark):
+    # Spark may know later characters than Python, which takes those for unassigned.
+    codes = [code for code in range(0x20, 0x20000) if unicodedata.category(chr(code)) not in ("Cs", "Cn")]
+    rows = spark.createDataFrame([(chr(code),) for code in codes], "c string").select("c", quality.case_folded(F.col("c")))
+    assert [row for row in rows.collect() if row[1] != row[0].casefold()] == []
+
+
 def test_variants_group_names_by_normal_form(spark):
     rows = [
         ("t1", "c1", "Ann Lee"),
