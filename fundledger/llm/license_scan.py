@@ -4,7 +4,8 @@ A text is reduced to its lower-case words, joined by single spaces, so that
 punctuation and line breaks cannot hide a mention. Three fixed phrases are
 always reported. Beyond them, every license of LICENSES is combined with every
 way to state a license in STATEMENTS, which gives several hundred regular
-expressions. A rule runs only on texts that contain its keyword, alone or with
+expressions, and the opening words of well-known license texts stand for the
+whole text. A rule runs only on texts that contain its keyword, alone or with
 a version attached as in "GPLv3". The statement that ranks higher wins, then
 the longer one, and a license named inside it is dropped: the general public
 license inside "lesser general public license" is not reported. Licenses named
@@ -14,11 +15,13 @@ side by side are all reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundledger.llm.corpus import read_table
 
@@ -77,13 +80,25 @@ LICENSES = [
     ("noncommercial", r"creative commons attribution noncommercial", "cc-by-nc"),
 ]
 
+#: Keyword, words and label of licenses that are given by their own text.
+LICENSE_TEXTS = [
+    ("hereby", r"permission is hereby granted free of charge to any person obtaining a copy", "mit"),
+    ("hereby", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("redistribution", r"redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
+    ("unencumbered", r"this is free and unencumbered software released into the public domain", "unlicense"),
+]
+TEXT_CONFIDENCE = 0.95
+
+#: Other words between the licenses of a list such as "MIT OR Apache-2.0".
+_LISTED = "|".join(sorted({keyword for keyword, *_ in LICENSES} | {"gnu", "public", "clause", "only", "or", "later", "licen[cs]e", "v?[0-9]"}))
 #: Ways to state a license, most reliable first, with the confidence in each.
 STATEMENTS = [
     (r"spdx license identifier {name}(?: only| or later)?", 0.99),
     (r"(?:licen[cs]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?", 0.95),
     (r"(?:subject to|governed by|covered by|terms of) (?:the )?{name} licen[cs]e", 0.9),
     (r"{name} licen[cs]e", 0.7),
-    (r"licen[cs]e {name}", 0.6),
+    (r"licen[cs]e\xff {name}", 0.6),
+    (rf"(?:licen[cs]e|identifier|under)(?: (?:{_LISTED})){{{{1,8}}}} (?:or|and) {{name}}", 0.6),
 ]
 #: A version that belongs to the name, as in "GPLv3 license", and one at the end.
 _OWN_VERSION = r"(?: ?v?(?P<own>[1-9])(?: [0-9])?(?! clause)(?= ))?"
@@ -102,6 +117,9 @@ RESULT_SCHEMA = (
     "base_labels string, labels string, score double"
 )
 
+_NAMES = [column.split()[0] for column in RESULT_SCHEMA.split(", ")]
+_KINDS = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
+
 
 @cache
 def rules() -> dict[bytes, list[tuple[int, float, str, re.Pattern]]]:
@@ -111,10 +129,34 @@ def rules() -> dict[bytes, list[tuple[int, float, str, re.Pattern]]]:
         for rank, (statement, confidence) in enumerate(STATEMENTS):
             statement = re.sub(r"licen\[cs\]e\b", lambda word: rf"{word[0]}\xff?", statement)
             pattern = f"(?<= ){statement.format(name=f'(?P<name>(?:{name}){_OWN_VERSION})')}{_VERSION}(?= )"
-            found.setdefault(keyword.encode(), []).append((rank, confidence, label, re.compile(pattern.encode())))
+            found.setdefault(keyword.encode(), []).append((rank, confidence, label, re.compile(pattern.encode("latin-1"))))
+    for keyword, text, label in LICENSE_TEXTS:
+        pattern = f"(?<= )(?P<name>{text})(?P<own>)(?P<version>)(?= )"
+        found.setdefault(keyword.encode(), []).append((0, TEXT_CONFIDENCE, label, re.compile(pattern.encode())))
     return found
 
 
+class Cover:
+    """Intervals that tell whether one of them contains a given one.
+
+    Only those that no other contains are kept, so starts and ends both grow.
+    """
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def contains(self, start: int, end: int) -> bool:
+        place = bisect_right(self.starts, start) - 1
+        return place >= 0 and self.ends[place] >= end
+
+    def add(self, start: int, end: int) -> None:
+        if not self.contains(start, end):
+            first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+            self.starts[first : max(first, last)] = [start]
+            self.ends[first : max(first, last)] = [end]
+
+
 @cache
 def keywords() -> dict[bytes, bytes]:
     """The keyword for each word that makes its rules run."""
@@ -147,9 +189,11 @@ def detections(text: str | None, words: list[bytes], joined: bytes) -> list[tupl
                     own.append((match.start(), match.start() + len(b"license")))
                 matches.append((rank, match.start() - match.end(), match.start(), match.end(), name, confidence, own))
     kept: list[tuple[int, int, str, float]] = []
+    cover = Cover()
     for _, _, start, end, name, confidence, own in sorted(matches):
-        if not any(first <= low and high <= last for first, last, _, _ in kept for low, high in own):
+        if not any(cover.contains(*part) for part in own):
             kept.append((start, end, name, confidence))
+            cover.add(start, end)
     return kept
 
 
@@ -159,11 +203,12 @@ def scan_text(text: str | None) -> tuple:
     joined = b" %s " % b" ".join(words)
     places, base = [], set()
     for phrase, label in PHRASES.items():
-        at = joined.find(f" {phrase} ".encode())
+        before, word, at = 0, 0, joined.find(f" {phrase} ".encode())
         while at >= 0:
-            places.append(joined.count(b" ", 0, at))
+            word += joined.count(b" ", before, at)
+            places.append(word)
             base.add(label)
-            at = joined.find(f" {phrase} ".encode(), at + 1)
+            before, at = at, joined.find(f" {phrase} ".encode(), at + 1)
     found = detections(text, words, joined)
     doubt = 0.0 if base else 1.0
     for *_, confidence in found:
@@ -182,14 +227,14 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     Null texts count as empty: no words, no labels and a score of 0.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [column.split()[0] for column in RESULT_SCHEMA.split(", ")]
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pd.DataFrame([scan_text(text) for text in batch["text"]], columns=names[1:])
-            rows.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
-            yield rows.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})
+            found = [scan_text(text) for text in batch["text"].to_pylist()]
+            columns = zip(*found) if found else [()] * len(_KINDS)
+            arrays = [pa.array(column, kind) for column, kind in zip(columns, _KINDS, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *arrays], _NAMES)
 
-    return documents.select("doc_id", "text").mapInPandas(scan, RESULT_SCHEMA)
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, RESULT_SCHEMA)
 
 
 def license_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
