@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundledger.llm.corpus import map_with_ids
+
 #: A conversation's turns are (role, text) pairs.
 Template = Callable[[list[tuple[str, str]]], str]
 
@@ -115,8 +117,7 @@ def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None
     """Conversations from rows that lie together in turn order; one row is held at a time."""
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            ids = batch["conv_id"].astype("Int64")
-            for conv_id, role, text in zip(ids, batch["role"], batch["text"], strict=True):
+            for conv_id, role, text in zip(batch["conv_id"], batch["role"], batch["text"], strict=True):
                 yield None if pd.isna(conv_id) else int(conv_id), role or "", text or ""
 
     for conv_id, turns in groupby(rows(), key=lambda row: row[0]):
@@ -125,14 +126,19 @@ def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None
 
 def _batches(rows: Iterator[tuple], schema: str, size: int = 2_000) -> Iterator[pd.DataFrame]:
     names = [column.split()[0] for column in schema.split(", ")]
+
+    def frame() -> pd.DataFrame:
+        columns = dict(zip(names, zip(*held, strict=True), strict=True))
+        return pd.DataFrame(columns | {"conv_id": pd.array(columns["conv_id"], dtype="Int64")})
+
     held: list[tuple] = []
     for row in rows:
         held.append(row)
         if len(held) == size:
-            yield pd.DataFrame(held, columns=names).astype({"conv_id": "Int64"})
+            yield frame()
             held = []
     if held:
-        yield pd.DataFrame(held, columns=names).astype({"conv_id": "Int64"})
+        yield frame()
 
 
 def format_conversations(
@@ -164,7 +170,7 @@ def format_conversations(
 
     columns = [F.col("conv_id").cast("long"), "turn", "role", "text"]
     ordered = conversations.select(*columns).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(spans, SPANS_SCHEMA)
+    return map_with_ids(ordered, spans, SPANS_SCHEMA, "conv_id")
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
             current, state = object(), None
             for batch in batches:
                 columns = [batch[name] for name in ("position", "output", "text_start", "text_end", "in_loss")]
-                for conv_id, position, output, first, last, in_loss in zip(batch["conv_id"].astype("Int64"), *columns, strict=True):
+                for conv_id, position, output, first, last, in_loss in zip(batch["conv_id"], *columns, strict=True):
                     if position == 0:
                         if state:
                             yield current, *result(state)
@@ -202,4 +208,4 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
         return _batches(rows(), DIGEST_SCHEMA)
 
-    return formatted.mapInPandas(digest, DIGEST_SCHEMA)
+    return map_with_ids(formatted, digest, DIGEST_SCHEMA, "conv_id")

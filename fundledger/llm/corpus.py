@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,29 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def map_with_ids(
+    df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, name: str = "doc_id"
+) -> DataFrame:
+    """``df.mapInPandas(function, schema)`` with the ids in column ``name`` as nullable integers.
+
+    Without this, ids beside missing ones reach pandas as floats, which are
+    exact only up to 2**53.
+    """
+    missing = free_name(df, "missing")
+
+    def mapped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def exact() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                gone = batch.pop(missing)
+                batch[name] = batch[name].astype("Int64").mask(gone)
+                yield batch
+
+        return function(exact())
+
+    id_ = F.col(name).cast("long")
+    return df.withColumns({missing: id_.isNull(), name: F.coalesce(id_, F.lit(0))}).mapInPandas(mapped, schema)
+
+
 def with_row_numbers(df: DataFrame, name: str = "row") -> DataFrame:
     """``df`` as a stored table with a number for each row in the column ``name``.
 

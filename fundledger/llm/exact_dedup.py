@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm.corpus import chosen_rows, read_table, staged
+from fundledger.llm.corpus import chosen_rows, map_with_ids, read_table, staged
 
 SLOTS = 4
 KICKS = 200
@@ -170,11 +170,11 @@ def update_index(index: DataFrame | None, added: DataFrame | None = None, retire
     if added is not None:
         one = F.lit(1).cast("long").alias("group_size")
         rows = added.select("digest", F.col("doc_id").cast("long").alias("keep_id"), F.col("row").alias("keep_row"), one)
-        changes.append(rows.mapInPandas(_combined, INDEX_SCHEMA).withColumn("step", F.lit(ADDED)))
+        changes.append(map_with_ids(rows, _combined, INDEX_SCHEMA, "keep_id").withColumn("step", F.lit(ADDED)))
     merged = changes[0]
     for more in changes[1:]:
         merged = merged.unionByName(more)
-    return merged.repartition("digest").sortWithinPartitions("step").mapInPandas(_apply, INDEX_SCHEMA)
+    return map_with_ids(merged.repartition("digest").sortWithinPartitions("step"), _apply, INDEX_SCHEMA, "keep_id")
 
 
 def exact_duplicates(documents: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.llm.components import connected_components
-from fundledger.llm.corpus import chosen_rows, read_table, staged, with_row_numbers
+from fundledger.llm.corpus import chosen_rows, map_with_ids, read_table, staged, with_row_numbers
 from fundledger.llm.word_hashes import chunks, mix, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -91,7 +91,7 @@ def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {
                 "row": batch["row"],
-                "doc_id": batch["doc_id"].astype("Int64"),
+                "doc_id": batch["doc_id"],
                 "n_shingles": sizes,
                 "digest": digests[:, 0].view(np.int64),
                 "digest2": digests[:, 1].view(np.int64),
@@ -202,7 +202,7 @@ def _linked(numbered: DataFrame) -> DataFrame:
     """``linked_documents`` of a stored table with the row number ``row``, which the result keeps."""
     numbered = numbered.select(F.col("doc_id").cast("long"), "text", "row")
     schema = "row long, doc_id long, n_shingles long, digest long, digest2 long, keys array<long>"
-    found = staged(numbered.mapInPandas(sketches, schema), "sketches")
+    found = staged(map_with_ids(numbered, sketches, schema), "sketches")
 
     filled = found.filter("n_shingles > 0")
     equal = filled.groupBy("digest", "digest2", "n_shingles").agg(F.min("row").alias("same"))

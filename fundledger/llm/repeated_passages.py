@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm.corpus import read_table
+from fundledger.llm.corpus import map_with_ids, read_table
 from fundledger.llm.word_hashes import chunks, mix, window_hashes, word_hashes
 
 WINDOW = 50
@@ -156,7 +156,7 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 kept = [words[place] for place in np.flatnonzero(~gone)]
             found.append((len(words), len(words) - len(kept), " ".join(kept)))
         rows = pd.DataFrame(found, columns=["n_words", "n_removed", "kept_text"])
-        rows.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+        rows.insert(0, "doc_id", batch["doc_id"].array)
         yield rows
 
 
@@ -176,11 +176,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     groups = by_id.mapInArrow(suffixes, SUFFIXES_SCHEMA).repartition("prefix").sortWithinPartitions("prefix", "id")
     stretches = groups.mapInArrow(repeated_suffixes, "id long, row long, start long, end long")
     covered = stretches.groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    return (
-        keyed.join(covered, ["id", "row"], "left")
-        .select("doc_id", "text", "covered")
-        .mapInPandas(_without, "doc_id long, n_words long, n_removed long, kept_text string")
-    )
+    found = keyed.join(covered, ["id", "row"], "left").select("doc_id", "text", "covered")
+    return map_with_ids(found, _without, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundledger.llm.corpus import read_table, staged
+from fundledger.llm.corpus import map_with_ids, read_table, staged
 
 SEQUENCE = 4096
 END_ID = 1
@@ -111,14 +111,15 @@ def tokenised_pieces(documents: DataFrame, vocabulary: str, length: int = SEQUEN
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            for row, text in enumerate(batch["text"]):
                 ids = (ids_of.encode(text) if isinstance(text, str) else b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
-                    pieces.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    pieces.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            found = pd.DataFrame(pieces, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield found.assign(doc_id=batch["doc_id"].array[found["doc_id"]])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES_SCHEMA)
+    return map_with_ids(documents.select("doc_id", "text"), cut, PIECES_SCHEMA)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -183,8 +184,7 @@ def _pack(capacity: int):
 
 def _as_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = batch.assign(has_id=batch["doc_id"].notna(), doc_id=batch["doc_id"].fillna(0), offset=0)
-        members = rows[_MEMBER].to_numpy(dtype=np.int64)
+        members = batch.assign(offset=0)[_MEMBER].to_numpy(dtype=np.int64)
         yield pd.DataFrame({"used": batch["length"], "members": [row.tobytes() for row in members]})
 
 
@@ -206,7 +206,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     ``capacity``. Sequences are filled from 0 without gaps.
     """
     schema = "used long, members binary"
-    items = staged(pieces.mapInPandas(_as_items, schema), "pieces")
+    marked = pieces.withColumns({"has_id": F.col("doc_id").isNotNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
+    items = staged(marked.mapInPandas(_as_items, schema), "pieces")
     partitions, waiting = items.rdd.getNumPartitions(), items.count()
     final = []
     while True:

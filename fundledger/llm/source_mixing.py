@@ -10,7 +10,7 @@ same mixture.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundledger.llm.corpus import free_name, read_table
@@ -24,21 +24,19 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(2**53))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative Poisson probabilities of 0, 1, 2, ... up to far beyond the mean.
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """``source`` and ``steps``: cumulative Poisson probabilities of 0, 1, 2, ... up to far beyond the rate.
 
     Terms are summed from their logarithms, so large rates do not underflow.
+    The work grows in proportion to the rate.
     """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(F.lit(0.0).alias("log"), F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("steps"))
-
-    def add(state: Column, k: Column) -> Column:
-        log = F.when(k == 0, -rate).otherwise(state["log"] + F.log(rate / k))
-        total = state["sum"] + F.exp(log)
-        return F.struct(log.alias("log"), total.alias("sum"), F.concat(state["steps"], F.array(total)).alias("steps"))
-
-    steps = F.aggregate(F.sequence(F.lit(0), last), start, add, lambda state: state["steps"])
-    return F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0)))
+    rate, k = F.col("rate"), F.col("k")
+    last = F.when(rate > 0, F.ceil(rate + 12 * F.sqrt(rate) + 20)).otherwise(0)
+    terms = rates.select("source", "rate", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("k"))
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    terms = terms.withColumn("log", F.sum(F.when(k == 0, -rate).otherwise(F.log(rate / k))).over(so_far))
+    sums = terms.select("source", F.struct("k", F.sum(F.exp("log")).over(so_far).alias("sum")).alias("step"))
+    return sums.groupBy("source").agg(F.sort_array(F.collect_list("step"))["sum"].alias("steps"))
 
 
 def repetition_rates(documents: DataFrame, weights: dict[str, float] | None, temperature: float, size: float) -> DataFrame:
@@ -81,7 +79,7 @@ def mix_sources(
     """
     rates = repetition_rates(documents, weights, temperature, size)
     steps, source, copy = (free_name(documents, name) for name in ("steps", "mixed_source", "copy"))
-    rates = rates.select(F.col("source").alias(source), poisson_steps(F.col("rate")).alias(steps))
+    rates = poisson_steps(rates).select(F.col("source").alias(source), F.col("steps").alias(steps))
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     drawn = uniform(seed, "doc_id", F.xxhash64("text"))

@@ -1,12 +1,13 @@
 """64-bit hashes of words and word windows, computed for many texts at once.
 
-Texts are joined into one byte array and hashed with vectorised polynomial
-hashes: a prefix sum over the bytes gives the hash of every word, and a second
-prefix sum over the word hashes gives the hash of every run of ``k`` words,
-at the same cost for any ``k``. Words are separated by the ASCII white space
-characters space, tab, line feed, vertical tab, form feed and carriage return.
-Equal word runs always have equal hashes; different runs collide with a
-chance of about 2**-64 per pair.
+Texts are joined into one byte array. A word's hash is the sum of its scrambled
+blocks of eight bytes, each scrambled with its place in the word, so no pattern
+of letters makes different words equal. A prefix sum over the word hashes then
+gives the hash of every run of ``k`` words, at the same cost for any ``k``. Words
+are separated by the ASCII white space characters space, tab, line feed,
+vertical tab, form feed and carriage return. Equal word runs always have equal
+hashes; different runs of up to a hundred words collide with a chance of about
+2**-64 per pair, and of 2**-40 for the most regular patterns.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 CHUNK_BYTES = 1 << 20
-_SEED = np.random.default_rng(20240607)
-_BYTE = _SEED.integers(1, 2**64, 256, dtype=np.uint64)
-_BYTE_FOLDED = _BYTE.copy()
-_BYTE_FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+BLOCK = 8
+#: Keeps the first 1 to 8 bytes of a block, by their number.
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(BLOCK + 1)], dtype=np.uint64)
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 _BASE = 0x9E3779B97F4A7C15
@@ -63,15 +64,27 @@ def word_hashes(texts: list[bytes], fold_case: bool = False) -> tuple[np.ndarray
     The second array has one entry more than there are texts. ``fold_case``
     makes words that differ only in the case of A-Z equal.
     """
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
+    joined = b"\n" + b"\n".join(texts) + b"\n" * BLOCK
+    data = np.frombuffer(joined.lower() if fold_case else joined, dtype=np.uint8)
     inside = _IN_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(len(data))
-    sums = np.cumsum((_BYTE_FOLDED if fold_case else _BYTE)[data] * up)
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
     offsets = np.cumsum([1, *(len(text) + 1 for text in texts)])
-    return hashes, np.searchsorted(starts + 1, offsets)
+    return _sums_of_blocks(data, starts, lengths), np.searchsorted(starts, offsets)
+
+
+def _sums_of_blocks(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of ``data``; BLOCK - 1 more bytes must follow the last."""
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64)
+    blocks = -(-lengths // BLOCK)
+    first = np.cumsum(blocks) - blocks
+    place = np.arange(blocks.sum()) - np.repeat(first, blocks)
+    at = np.repeat(starts, blocks) + BLOCK * place
+    held = np.minimum(np.repeat(lengths, blocks) - BLOCK * place, BLOCK)
+    values = sliding_window_view(data, BLOCK)[at].view("<u8")[:, 0] & _FIRST_BYTES[held]
+    scrambled = mix(mix(values) + (place + 1).astype(np.uint64) * np.uint64(_BASE))
+    return mix(np.add.reduceat(scrambled, first) + lengths.astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
