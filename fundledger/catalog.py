@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundledger.plans import annual, approximate, banking, corrections, donors, forecast, giftaid, ledger, quality, snapshots, summary, trustees
+from fundledger.plans import annual, approximate, banking, corrections, donors, forecast, giftaid, ledger, quality, retention, snapshots, summary, trustees
 from fundledger.streaming import upsert
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -102,4 +102,5 @@ JOBS: dict[str, Job] = {
     "split_posting_effect": corrections.split_posting_effect_job,
     "double_entries": corrections.double_entries_job,
     "quarantine_repair": corrections.quarantine_repair_job,
+    "retention_erasure": retention.retention_erasure_job,
 }
