@@ -33,7 +33,7 @@ NEARLY_FULL = 64
 MERGED_PARTITIONS = 8
 #: Items that one best-fit pass holds at a time.
 ITEMS_AT_ONCE = 200_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 #: Rounds end once one leaves more than this share of its items as they were.
 UNCHANGED = 0.999
 
