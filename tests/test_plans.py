@@ -51,3 +51,14 @@ def test_reports_read_the_published_ledger_with_pruning(spark, data_dir):
 def test_projections_do_not_sort_the_forecasts_that_they_sum(spark, data_dir):
     for name in ("income_expense_projection", "balance_projection"):
         assert "rangepartitioning" not in plan_text(JOBS[name](spark, f"{data_dir}/sf0.001")), name
+
+
+def test_versions_are_not_sorted_before_their_exchange(spark, data_dir):
+    text = plan_text(LedgerInputs.at(spark, f"{data_dir}/sf0.001").build_ledger())
+    assert "Window (" in text and "WindowGroupLimit" not in text
+
+
+@pytest.mark.parametrize("name", ["prior_year_adjustments", "giftaid_claim_adjustment"])
+def test_past_and_present_come_from_the_history_alone(spark, data_dir, name):
+    text = plan_text(JOBS[name](spark, f"{data_dir}/sf0.001"))
+    assert "/fundledger/history/" in text and "/fundledger/ledger/" not in text
