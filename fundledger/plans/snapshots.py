@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundledger.functions import ledger_columns as C
-from fundledger.plans.ledger import BY_DATE, LedgerInputs
+from fundledger.plans.ledger import LedgerInputs
 from fundledger.sinks import storage
 
 YEAR_ENDS = ("2021-12-31 00:00:00", "2022-12-31 00:00:00", "2023-12-31 00:00:00", "2024-12-31 00:00:00")
@@ -60,7 +60,8 @@ def ledger_snapshots_job(
     written = set()
     for moment in sorted(set(moments), key=_label):
         known = LedgerInputs.at(spark, root, cutoff=moment).ledger()
-        written.add(storage.publish_table(known, f"{base}/{_label(moment)}", **BY_DATE))
+        # The history's files hold their rows by date; a snapshot keeps that order without another exchange.
+        written.add(storage.publish_table(known, f"{base}/{_label(moment)}"))
         keep_latest(spark, base, keep, written)
 
     def line(label: str) -> DataFrame:

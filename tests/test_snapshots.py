@@ -48,3 +48,17 @@ def test_an_empty_landing_gives_an_empty_ledger(spark, root, tmp_path):
     source.bank_txns().limit(0).write.parquet(f"{tmp_path}/empty/bank_txns.parquet")
     source.chart_of_accounts().write.parquet(f"{tmp_path}/empty/chart_of_accounts.parquet")
     assert LedgerInputs.at(spark, f"{tmp_path}/empty").ledger().count() == 0
+
+
+def test_snapshots_are_copied_from_the_history_without_an_exchange(spark, root, monkeypatch):
+    layouts, publish = [], storage.publish_table
+    LedgerInputs.at(spark, root).history()
+
+    def noted(df, table, made_from=None, **layout):
+        layouts.append(layout)
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        return publish(df, table, made_from, **layout)
+
+    monkeypatch.setattr(storage, "publish_table", noted)
+    snapshots.ledger_snapshots_job(spark, root)
+    assert layouts == [{}] * len(snapshots.YEAR_ENDS)
