@@ -19,10 +19,11 @@ writing. Merging is idempotent: a batch applied twice, a re-landed page or an
 older version changes nothing, so a job that stops anywhere, even between two
 bucket commits, is simply rerun.
 
-Only the transactions a batch touches are re-enriched. Aggregates are kept as
-sums: the rows that a batch replaces are subtracted and its new rows added, so
-its cost follows the batch, not the ledger. An aggregate that needs more than a
-sum, such as a latest date, keeps sums by that date and is finished when read.
+A batch costs one exchange of transactions, the one that picks the versions of
+its buckets. The ledger and the quarantine follow from these versions row by row,
+in the tasks that read them. Aggregates are kept as sums: the rows that a batch
+replaces are subtracted and its new rows added. An aggregate that needs more than
+a sum, such as a latest date, keeps sums by that date and is finished when read.
 The sums are split into buckets, too, and the version of a bucket names the
 batch that made it: a batch that is run again after a stop never counts twice.
 """
@@ -105,7 +106,8 @@ class LedgerState:
         return self.spark.read.schema(empty.schema).parquet(*paths)
 
     def _write_buckets(self, name: str, rows: DataFrame, buckets: list[int]) -> None:
-        storage.publish_buckets(rows.withColumn(BUCKET, self._bucket()), self._table(name), BUCKET, buckets)
+        """Write rows whose tasks already hold each bucket together."""
+        storage.publish_buckets(rows.withColumn(BUCKET, self._bucket()), self._table(name), BUCKET, buckets, rebalance=False)
 
     def _empty_versions(self) -> DataFrame:
         return self.spark.createDataFrame([], BANK_TXNS)
@@ -146,9 +148,8 @@ class LedgerState:
         """Merge one batch of landed rows into the state; a batch already applied is skipped.
 
         Only the hash buckets holding the batch's transaction ids are read and
-        rewritten: one exchange on the id picks the latest version from the
-        bucket's kept versions and the batch, the touched transactions are
-        re-enriched, and the untouched rows of those buckets are carried over.
+        rewritten: one exchange by bucket picks the latest versions from the kept
+        ones and the batch, and the buckets' ledger and quarantine are made from them.
         """
         if self.applied(batch_id):
             return
@@ -160,24 +161,16 @@ class LedgerState:
         if not touched_buckets:
             self._mark_applied(batch_id)
             return
-        touched = landed.select(KEY).distinct()
-        old_ledger = self.ledger(touched_buckets)
-        old_quarantine = self.quarantine(touched_buckets)
-
         if self.views:
-            replaced = self._replaced_rows(batch_id, old_ledger.join(touched, KEY, "left_semi"))
+            touched = landed.select(KEY).distinct()
+            replaced = self._replaced_rows(batch_id, self.ledger(touched_buckets).join(touched, KEY, "left_semi"))
         storage.create_marker(self.spark, self._table(f"_bucket_count/{self.buckets}"))
-        merged = versions.current_versions(self.versions(touched_buckets).unionByName(landed))
-        self._write_buckets("versions", merged, touched_buckets)
-
-        current = self.versions(touched_buckets).join(touched, KEY, "left_semi")
-        # Written once: the ledger and the quarantine come from the same rows, and these outlive executors.
-        written = storage.store(ingest.checked(current, self.chart), self._table(f"_checked/{storage.new_version()}"))
-        checked = written.read(self.spark)
-        new_ledger = old_ledger.join(touched, KEY, "left_anti").unionByName(ingest.ledger_rows(checked))
-        self._write_buckets("ledger", new_ledger, touched_buckets)
-        new_quarantine = old_quarantine.join(touched, KEY, "left_anti").unionByName(ingest.quarantine(checked))
-        self._write_buckets("quarantine", new_quarantine, touched_buckets)
+        known = self.versions(touched_buckets).unionByName(landed).withColumn(BUCKET, self._bucket()).repartition(BUCKET)
+        self._write_buckets("versions", versions.current_versions(known, BUCKET), touched_buckets)
+
+        checked = ingest.checked(self.versions(touched_buckets), self.chart)
+        self._write_buckets("ledger", ingest.ledger_rows(checked), touched_buckets)
+        self._write_buckets("quarantine", ingest.quarantine(checked), touched_buckets)
 
         if self.views:
             come = self.ledger(touched_buckets).join(touched, KEY, "left_semi").withColumn("sign", F.lit(1))
