@@ -19,6 +19,8 @@ from fundledger.sources.tables import TableSource
 #: Start of the first tax year whose names may still be kept.
 RETAINED_FROM = "2018-04-06"
 ERASED_NAME = "Former contact"
+#: Rows of one name, or without a name, are spread over this many groups, so that no task gets all of a frequent one.
+SPREAD = 32
 
 
 def expired_names(landed: DataFrame, retained_from: str = RETAINED_FROM) -> DataFrame:
@@ -33,8 +35,9 @@ def expired_names(landed: DataFrame, retained_from: str = RETAINED_FROM) -> Data
 
 def erase_names(landed: DataFrame, expired: DataFrame) -> DataFrame:
     """``landed`` with the contact replaced and line descriptions emptied in rows of expired names."""
-    marks = expired.select(F.col("name").alias("_expired"))
-    rows = landed.join(marks, F.col("contact.name") == F.col("_expired"), "left")
+    marks = expired.select(F.col("name").alias("_expired"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_group"))
+    group = F.pmod(F.xxhash64("bank_transaction_id"), F.lit(SPREAD)).cast("int")
+    rows = landed.join(marks, (F.col("contact.name") == F.col("_expired")) & (group == F.col("_group")), "left")
     gone = F.col("_expired").isNotNull()
     nothing = F.lit(None).cast("string")
     nobody = F.struct(nothing.alias("contact_id"), F.lit(ERASED_NAME).alias("name"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from fundledger.operators import ingest
 from fundledger.operators.versions import current_versions
 from fundledger.plans import retention
@@ -61,3 +63,19 @@ def test_erasure_leaves_the_accounts_alone_and_no_name_behind(spark, data_dir):
     before = [row["name"] for row in source.income_forecast_saved().collect()]
     assert sorted(row["name"] for row in saved.collect()) == sorted(name for name in before if name not in expired)
     assert not {row["name"] for row in erased.select("contact.name").collect()} & expired
+
+
+def test_rows_of_one_name_are_spread_over_tasks(spark):
+    table = spark.createDataFrame([_named(f"gift {number}", "Old", "2015-01-01T00:00:00") for number in range(200)], BANK_TXNS)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        erased = retention.erase_names(table, retention.expired_names(table))
+        rows = erased.select("contact.name", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 200 and {row["name"] for row in rows} == {retention.ERASED_NAME}
+    assert len({row["task"] for row in rows}) > 2
