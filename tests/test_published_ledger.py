@@ -20,7 +20,9 @@ MOMENTS = ("2017-03-01 00:00:00", "2021-06-30 12:00:00", "2030-01-01 00:00:00")
 
 @pytest.fixture()
 def root(data_dir, tmp_path):
-    return shutil.copytree(f"{data_dir}/sf0.001", f"{tmp_path}/tables")
+    copy = Path(shutil.copytree(f"{data_dir}/sf0.001", f"{tmp_path}/tables"))
+    copy.chmod(0o755)  # the copy of a read-only folder is read-only, too
+    return str(copy)
 
 
 def test_reports_on_a_published_ledger_plan_no_ingest(spark, root, monkeypatch):
