@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from fundledger.operators import ingest
+import datetime as dt
+
+from fundledger.operators import ingest, versions
 from fundledger.plans import corrections
 from fundledger.plans.ledger import LedgerInputs, transaction_quarantine_job
 from fundledger.schema import BANK_TXNS, CHART_OF_ACCOUNTS
@@ -40,3 +42,17 @@ def test_the_completed_ledger_holds_every_transaction_once(spark, data_dir):
     assert completed.count() == completed.select("bank_transaction_id").distinct().count()
     assert completed.count() == LedgerInputs.at(spark, root).ledger().count() + fixed
     assert tables["quarantine"].read(spark).count() == outcomes.filter("outcome not in ('repaired', 'excluded_code')").count()
+
+
+def test_only_refused_versions_keep_their_columns_and_later_ones_count(spark):
+    """Made-up versions: one refused and then corrected, one accepted and then refused, one refused and deleted."""
+    late = dt.datetime(2030, 1, 1)
+    rows = [
+        _txn("corrected", "9999"), _txn("corrected", "101", updated=late),
+        _txn("spoilt", "101"), _txn("spoilt", "9999", updated=late),
+        _txn("deleted", "9999"), _txn("deleted", "9999", status="DELETED", updated=late),
+    ]
+    judged = ingest.refusals(spark.createDataFrame(rows, BANK_TXNS), spark.createDataFrame(CHART, CHART_OF_ACCOUNTS))
+    assert judged.filter("reason is null and (contact is not null or _line is not null)").count() == 0
+    refused = versions.current_versions(judged).filter("reason is not null").collect()
+    assert [(row["bank_transaction_id"], row["reason"]) for row in refused] == [("spoilt", "unknown_account_code")]
