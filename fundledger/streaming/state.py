@@ -2,30 +2,27 @@
 
 State lives in one folder on shared storage:
 
-* ``versions``   the latest landed version of every transaction seen so far
+* ``versions``   the landed rows of every batch, as they came;
+* ``ledger``     what each version makes of its transaction in the ledger
                  (DELETED ones included, so an older version arriving later
                  can never bring a deleted transaction back);
-* ``ledger``     the enriched ledger rows of those versions;
-* ``quarantine`` live transactions refused by the ledger, with the reason;
+* ``quarantine`` the versions refused by the ledger, with the reason;
 * ``views/<n>``  aggregates maintained alongside the ledger;
 * ``_batches``   ids of the batches already applied.
 
-``versions``, ``ledger`` and ``quarantine`` are split into hash buckets of the
-transaction id, each bucket with its own committed snapshots (see
-:func:`fundledger.sinks.storage.publish_buckets`): a batch reads and rewrites
-only the buckets its ids fall into, so a small batch costs a small part of a
-large ledger. Every step reads committed snapshots, never the files it is
-writing. Merging is idempotent: a batch applied twice, a re-landed page or an
-older version changes nothing, so a job that stops anywhere, even between two
-bucket commits, is simply rerun.
-
-A batch costs one exchange of transactions, the one that picks the versions of
-its buckets. The ledger and the quarantine follow from these versions row by row,
-in the tasks that read them. Aggregates are kept as sums: the rows that a batch
-replaces are subtracted and its new rows added. An aggregate that needs more than
-a sum, such as a latest date, keeps sums by that date and is finished when read.
-The sums are split into buckets, too, and the version of a bucket names the
-batch that made it: a batch that is run again after a stop never counts twice.
+A batch is added to these tables and rewrites nothing, so what a load writes
+follows the landed rows, however many batches bring them. Reading picks the
+latest version of each transaction. Merging is idempotent: a batch applied
+twice, a re-landed page or an older version changes nothing, so a job that stops
+anywhere, even between two bucket commits, is simply rerun.
+
+``ledger`` is split into hash buckets of the transaction id, each with its own
+committed parts (see :func:`fundledger.sinks.storage.bucket_parts`), and a bucket
+of many parts is merged into one. Aggregates are kept as sums per bucket. A
+batch adds up the buckets its ids fall into anew, so a small batch reads a small
+part of a large ledger, and a superseded version leaves no trace in the sums.
+An aggregate that needs more than a sum, such as a latest date, keeps sums by
+that date and is finished when read.
 """
 
 from __future__ import annotations
@@ -45,6 +42,9 @@ KEY = "bank_transaction_id"
 BUCKET = "id_bucket"
 SUM_TYPE = "decimal(28,4)"
 
+#: A bucket of the ledger that is in more parts than this is merged into one.
+MOST_PARTS = 16
+
 
 @dataclass(frozen=True)
 class MaintainedView:
@@ -61,21 +61,20 @@ class MaintainedView:
     keyed: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
 
-    def added_up(self, rows: DataFrame) -> DataFrame:
-        """Sums and number of ``rows``; those whose ``sign`` is -1 are taken off."""
-        return self.keyed(rows).groupBy(*self.keys).agg(
-            F.sum("sign").alias("rows"),
-            *(F.sum(F.col(name) * F.col("sign")).cast(SUM_TYPE).alias(name) for name in self.summed),
-        )
+    def added_up(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Sums of ledger rows by the view's keys, apart for each value of the columns ``within``."""
+        return self._sums(self.keyed(rows), *within)
+
+    def _sums(self, rows: DataFrame, *within: str) -> DataFrame:
+        return rows.groupBy(*within, *self.keys).agg(*(F.sum(name).cast(SUM_TYPE).alias(name) for name in self.summed))
 
     def merged(self, sums: DataFrame) -> DataFrame:
-        """Sums of the same group as one; groups that have no rows left are gone."""
-        totals = (F.sum(name).cast(SUM_TYPE).alias(name) for name in self.summed)
-        return sums.groupBy(*self.keys).agg(F.sum("rows").alias("rows"), *totals).filter(F.col("rows") != 0)
+        """The view from sums of which several may belong to the same group."""
+        return self.finish(self._sums(sums))
 
     def over(self, ledger: DataFrame) -> DataFrame:
         """The view of a whole ledger."""
-        return self.finish(self.merged(self.added_up(ledger.withColumn("sign", F.lit(1)))))
+        return self.finish(self.added_up(ledger))
 
 
 @dataclass
@@ -88,7 +87,9 @@ class LedgerState:
 
     def __post_init__(self) -> None:
         """An existing state keeps the number of buckets it was made with."""
-        stored = storage.list_names(self.spark, self._table("_bucket_count"))
+        if storage.path_exists(self.spark, self._table("_bucket_count")):
+            raise RuntimeError(f"{self.root} was written in an older layout; apply the landed pages to a new folder")
+        stored = storage.list_names(self.spark, self._table("_buckets"))
         numbers = [int(name) for name in stored if name.isdigit()]
         if numbers:
             self.buckets = numbers[0]
@@ -99,41 +100,40 @@ class LedgerState:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
 
-    def _read_buckets(self, name: str, empty: DataFrame, buckets: list[int] | None = None) -> DataFrame:
-        paths = storage.bucket_paths(self.spark, self._table(name), BUCKET, buckets)
-        if not paths:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(*paths)
+    def _read(self, paths: list[str], empty: DataFrame) -> DataFrame:
+        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
-    def _write_buckets(self, name: str, rows: DataFrame, buckets: list[int]) -> None:
-        """Write rows whose tasks already hold each bucket together."""
-        storage.publish_buckets(rows.withColumn(BUCKET, self._bucket()), self._table(name), BUCKET, buckets, rebalance=False)
-
-    def _empty_versions(self) -> DataFrame:
+    def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], BANK_TXNS)
 
-    def _empty_ledger(self) -> DataFrame:
-        return ingest.ledger_rows(ingest.checked(self._empty_versions(), self.chart))
-
-    def _empty_quarantine(self) -> DataFrame:
-        return ingest.quarantine(ingest.checked(self._empty_versions(), self.chart))
+    def _latest_changes(self, buckets: list[int] | None = None) -> DataFrame:
+        """What the latest version of each transaction makes of it; of given buckets with their number, each in one task."""
+        parts = storage.bucket_parts(self.spark, self._table("ledger"), BUCKET, buckets)
+        changes = self._read([path for paths in parts.values() for path in paths], ingest.ledger_changes(self._no_rows(), self.chart))
+        if buckets is None:
+            return versions.current_versions(changes)
+        return versions.current_versions(changes.withColumn(BUCKET, self._bucket()).repartition(BUCKET), BUCKET)
 
-    def versions(self, buckets: list[int] | None = None) -> DataFrame:
-        return self._read_buckets("versions", self._empty_versions(), buckets)
+    def versions(self) -> DataFrame:
+        """The latest landed version of every transaction seen so far, DELETED ones included."""
+        table = self._table("versions")
+        paths = [f"{table}/snapshots/{name}" for name in storage.list_names(self.spark, f"{table}/_commits") if name[0] not in "_."]
+        return versions.current_versions(self._read(paths, self._no_rows()))
 
     def ledger(self, buckets: list[int] | None = None) -> DataFrame:
-        return self._read_buckets("ledger", self._empty_ledger(), buckets).select(*LEDGER_COLUMNS)
+        """The current ledger; of given buckets only, if named, with the bucket of each row."""
+        rows = self._latest_changes(buckets).filter("in_ledger")
+        return rows.select(*LEDGER_COLUMNS, *([] if buckets is None else [BUCKET]))
 
-    def quarantine(self, buckets: list[int] | None = None) -> DataFrame:
-        return self._read_buckets("quarantine", self._empty_quarantine(), buckets)
+    def quarantine(self) -> DataFrame:
+        """Live transactions whose latest version the ledger refuses, with the reason."""
+        return ingest.quarantine(self._latest_changes())
 
     def view(self, name: str) -> DataFrame:
         spec = next(v for v in self.views if v.name == name)
-        return spec.finish(self._sums(spec))
-
-    def _sums(self, spec: MaintainedView, buckets: list[int] | None = None) -> DataFrame:
-        empty = spec.added_up(self._empty_ledger().withColumn("sign", F.lit(1)))
-        return self._read_buckets(f"views/{spec.name}", empty, buckets)
+        paths = storage.bucket_paths(self.spark, self._table(f"views/{name}"), BUCKET)
+        empty = spec.added_up(ingest.ledger_rows(ingest.checked(self._no_rows(), self.chart)))
+        return spec.merged(self._read(paths, empty))
 
     def _batch_marker(self, batch_id: str) -> str:
         return self._table("_batches/" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest())
@@ -147,57 +147,39 @@ class LedgerState:
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Merge one batch of landed rows into the state; a batch already applied is skipped.
 
-        Only the hash buckets holding the batch's transaction ids are read and
-        rewritten: one exchange by bucket picks the latest versions from the kept
-        ones and the batch, and the buckets' ledger and quarantine are made from them.
+        The batch's rows are added as they are, in the tasks that read them. Only
+        views read the ledger, and of it the buckets holding the batch's ids.
         """
         if self.applied(batch_id):
             return
         landed = batch.select(*BANK_TXNS.fieldNames())
         # The touched bucket numbers: at most ``buckets`` small integers.
-        touched_buckets = sorted(
-            r[0] for r in landed.select(self._bucket().alias(BUCKET)).distinct().collect()
-        )
-        if not touched_buckets:
+        touched = sorted(r[0] for r in landed.select(self._bucket().alias(BUCKET)).distinct().collect())
+        if not touched:
             self._mark_applied(batch_id)
             return
-        if self.views:
-            touched = landed.select(KEY).distinct()
-            replaced = self._replaced_rows(batch_id, self.ledger(touched_buckets).join(touched, KEY, "left_semi"))
-        storage.create_marker(self.spark, self._table(f"_bucket_count/{self.buckets}"))
-        known = self.versions(touched_buckets).unionByName(landed).withColumn(BUCKET, self._bucket()).repartition(BUCKET)
-        self._write_buckets("versions", versions.current_versions(known, BUCKET), touched_buckets)
-
-        checked = ingest.checked(self.versions(touched_buckets), self.chart)
-        self._write_buckets("ledger", ingest.ledger_rows(checked), touched_buckets)
-        self._write_buckets("quarantine", ingest.quarantine(checked), touched_buckets)
-
-        if self.views:
-            come = self.ledger(touched_buckets).join(touched, KEY, "left_semi").withColumn("sign", F.lit(1))
-            changed = come.unionByName(replaced.withColumn("sign", F.lit(-1)))
-            for spec in self.views:
-                self._refresh_view(spec, changed, batch_id)
+        storage.create_marker(self.spark, self._table(f"_buckets/{self.buckets}"))
+        storage.publish_table(landed, self._table("versions"))
+        changes = ingest.ledger_changes(landed, self.chart)
+        added = self._publish("ledger", changes, touched)
+        refused = ingest.quarantine(self.spark.read.schema(changes.schema).parquet(added))
+        storage.publish_table(refused, self._table("quarantine"))
+        for spec in self.views:
+            self._refresh_view(spec, touched)
         self._mark_applied(batch_id)
-
-    def _replaced_rows(self, batch_id: str, rows: DataFrame) -> DataFrame:
-        """The ledger rows a batch replaces, as they were before its first attempt.
-
-        They are written before the ledger changes, so that a rerun still knows
-        which groups of the views the superseded versions belonged to.
-        """
-        table = self._table("_replaced/" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest())
-        if storage.latest_snapshot(self.spark, table) is None:
-            storage.publish_table(rows, table)
-        return self.spark.read.schema(rows.schema).parquet(storage.latest_snapshot(self.spark, table))
-
-    def _refresh_view(self, spec: MaintainedView, changed: DataFrame, batch_id: str) -> None:
-        """Add the signed rows of a batch to the stored sums, in the buckets that do not hold them yet."""
-        table, made_by = self._table(f"views/{spec.name}"), hashlib.sha256(batch_id.encode("utf-8")).hexdigest()[:24]
-        bucket = F.pmod(F.xxhash64(*spec.keys), F.lit(self.buckets)).cast("int")
-        changes = spec.added_up(changed)
-        touched = sorted(row[0] for row in changes.select(bucket).distinct().collect())
-        present = storage.bucket_versions(self.spark, table, touched)
-        waiting = [number for number in touched if not present.get(number, "").endswith(made_by)]
-        if waiting:
-            sums = spec.merged(self._sums(spec, waiting).unionByName(changes.filter(bucket.isin(waiting))))
-            storage.publish_buckets(sums.withColumn(BUCKET, bucket), table, BUCKET, waiting, made_by)
+        self._merge_parts(touched)
+
+    def _publish(self, name: str, rows: DataFrame, buckets: list[int], made_by: str | None = None) -> str:
+        if BUCKET not in rows.columns:
+            rows = rows.withColumn(BUCKET, self._bucket())
+        return storage.publish_buckets(rows, self._table(name), BUCKET, buckets, made_by, rebalance=False)
+
+    def _refresh_view(self, spec: MaintainedView, buckets: list[int]) -> None:
+        """Replace the sums of these buckets by those of their present ledger rows."""
+        self._publish(f"views/{spec.name}", spec.added_up(self.ledger(buckets), BUCKET), buckets)
+
+    def _merge_parts(self, buckets: list[int]) -> None:
+        parts = storage.bucket_parts(self.spark, self._table("ledger"), BUCKET, buckets)
+        many = [bucket for bucket, paths in parts.items() if len(paths) > MOST_PARTS]
+        if many:
+            self._publish("ledger", self._latest_changes(many), many, made_by="whole")

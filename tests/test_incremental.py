@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundledger.operators import ingest, versions
 from fundledger.plans import giftaid
 from fundledger.schema import BANK_TXNS, CHART_OF_ACCOUNTS
+from fundledger.sinks.storage import bucket_parts
 from fundledger.streaming import views
 from fundledger.streaming.state import LedgerState
 from fundledger.streaming.upsert import upsert_pages
@@ -185,3 +186,30 @@ def test_a_state_keeps_its_number_of_buckets(spark, chart, landed):
     reopened.apply(landed.filter("page >= 3"), "second")
     assert reopened.buckets == 8
     assert_same_rows(reopened.ledger().toPandas(), _batch_ledger(landed, chart).toPandas())
+
+
+def _bytes(folder) -> int:
+    return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+
+def test_a_batch_adds_its_own_rows_and_rewrites_none(spark, chart):
+    """Made-up gifts: a large batch, then a small one whose ids fall into the same buckets."""
+    root = tempfile.mkdtemp(prefix="state-")
+    state = LedgerState(spark, root, chart, buckets=2)
+    many = [_txn(f"gift {i * 7919 % 100003}", "101", amount=f"{i}.00", updated=T0) for i in range(5000)]
+    state.apply(spark.createDataFrame(many, BANK_TXNS), "large")
+    before = _bytes(root)
+    state.apply(spark.createDataFrame([_txn(f"new {i}", "101", updated=T0) for i in range(8)], BANK_TXNS), "small")
+    assert _bytes(root) - before < before / 2
+    assert state.ledger().count() == 5008
+
+
+def test_a_bucket_of_many_parts_is_merged(spark, chart, landed, monkeypatch):
+    monkeypatch.setattr("fundledger.streaming.state.MOST_PARTS", 2)
+    root = tempfile.mkdtemp(prefix="state-")
+    state = LedgerState(spark, root, chart, [views.MONTHLY_TOTALS], buckets=1)
+    for page in (3, 1, 2, 5, 4):
+        state.apply(landed.filter(F.col("page") == page), f"page {page}")
+        assert len(bucket_parts(spark, f"{root}/ledger", "id_bucket")[0]) <= 2
+    assert_same_rows(state.ledger().toPandas(), _batch_ledger(landed, chart).toPandas())
+    assert_same_rows(state.view("monthly_totals").toPandas(), views.MONTHLY_TOTALS.over(state.ledger()).toPandas())
