@@ -10,9 +10,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundledger.llm import chat_format, near_duplicates, repeated_passages
+from fundledger.llm import chat_format, corpus, near_duplicates, repeated_passages
 from fundledger.llm.corpus import read_table, staged
 from fundledger.llm.exact_dedup import CuckooFilter, drop_exact_duplicates, exact_duplicates, text_digest, update_index
 from fundledger.llm.license_scan import scan_licenses, scan_text
@@ -360,3 +361,21 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
 def test_quality_stage_keeps_all_columns(documents, no_labels):
     kept = keep_good_quality(documents, no_labels)
     assert kept.columns == documents.columns and kept.count() == len(rows())
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"bytes": [int(batch["text"].str.len().sum())]})
+
+    def whole(group):
+        return pd.DataFrame({"rows": [len(group)]})
+
+    before = spark.conf.get(corpus.BATCH_SETTING)
+    texts = spark.range(0, 3000, 1, 1).select(F.lit(1).alias("key"), F.expr("repeat('word ', 1000)").alias("text"))
+    batches = corpus.staged(texts.mapInPandas(sizes, "bytes long"), "sizes").collect()
+    assert sum(row["bytes"] for row in batches) == 3000 * 5000
+    assert max(row["bytes"] for row in batches) <= corpus.BATCH_BYTES + 5000
+    groups = corpus.staged(texts.groupBy("key").applyInPandas(whole, "rows long"), "groups").collect()
+    assert [row["rows"] for row in groups] == [3000]
+    assert spark.conf.get(corpus.BATCH_SETTING) == before
