@@ -11,6 +11,8 @@ import pytest
 from fundledger.plans.ledger import land_api_pages, refresh_from_exports
 from fundledger.schema import BANK_TXNS
 from fundledger.sinks.storage import read_published
+from fundledger.sources.tables import read_api_pages, read_bundled_pages
+from tests.test_plans import plan_text
 
 # Made-up transaction in the form the API sends.
 GIFT = {
@@ -65,6 +67,23 @@ def test_layout_of_a_response_does_not_matter(spark, tmp_path):
     assert [tuple(row) for row in rows] == [(page, id, names[id]) for page in (1, 2) for id in ("t1", "t2")]
 
 
+def test_many_responses_in_one_file(spark, tmp_path):
+    other = GIFT | {"BankTransactionID": "t2", "Contact": {"Name": "a\ttab, two\nlines", "ContactID": "c2"}}
+    responses = {1: [GIFT, other], 12: [], 13: [GIFT]}
+    lines = [f"{page}\t{json.dumps({'BankTransactions': objects})}\n" for page, objects in responses.items()]
+    (tmp_path / "pages.txt").write_text("".join(lines), encoding="utf-8")
+    for page, objects in responses.items():
+        _write(tmp_path / "pages", page, {"BankTransactions": objects})
+    landed = land_api_pages(spark, str(tmp_path / "pages.txt"), str(tmp_path / "bundled"), read_bundled_pages)
+    single = land_api_pages(spark, str(tmp_path / "pages"), str(tmp_path / "single"))
+    order = "page", "bank_transaction_id"
+    assert landed.orderBy(*order).collect() == single.orderBy(*order).collect()
+    assert [row["page"] for row in landed.orderBy(*order).collect()] == [1, 1, 13]
+    (tmp_path / "bad.txt").write_text('1\t{"Message": "not authorised"}\n', encoding="utf-8")
+    with pytest.raises(Exception, match="API page"):
+        land_api_pages(spark, str(tmp_path / "bad.txt"), str(tmp_path / "refused"), read_bundled_pages)
+
+
 def test_ledger_from_exported_files(spark, tmp_path):
     _write(tmp_path / "pages", 1, {"BankTransactions": [GIFT, GIFT | {"BankTransactionID": "t2", "DateString": "soon"}]})
     # Made-up accounts; the first has no code and the second a description with a comma, quotes and a line break.
@@ -87,3 +106,8 @@ def test_a_page_without_transactions_or_ids_stops_the_landing(spark, tmp_path, r
     with pytest.raises(Exception, match="API page"):
         land_api_pages(spark, str(tmp_path / "pages"), str(tmp_path / "table"))
     assert not (tmp_path / "table" / "_commits").exists()
+
+
+def test_a_response_is_parsed_once(spark, tmp_path):
+    _write(tmp_path / "pages", 1, {"BankTransactions": [GIFT]})
+    assert plan_text(read_api_pages(spark, str(tmp_path / "pages"))).count("from_json(") == 1
