@@ -11,7 +11,7 @@ import pytest
 from fundledger.plans.ledger import land_api_pages, refresh_from_exports
 from fundledger.schema import BANK_TXNS
 from fundledger.sinks.storage import read_published
-from fundledger.sources.tables import read_api_pages, read_bundled_pages
+from fundledger.sources.tables import TASKS_PER_CORE, read_api_pages, read_bundled_pages
 from tests.test_plans import plan_text
 
 # Made-up transaction in the form the API sends.
@@ -111,3 +111,16 @@ def test_a_page_without_transactions_or_ids_stops_the_landing(spark, tmp_path, r
 def test_a_response_is_parsed_once(spark, tmp_path):
     _write(tmp_path / "pages", 1, {"BankTransactions": [GIFT]})
     assert plan_text(read_api_pages(spark, str(tmp_path / "pages"))).count("from_json(") == 1
+
+
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for page in range(most + 6):
+        _write(tmp_path / "pages", page, {"BankTransactions": [GIFT]})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        landed = read_api_pages(spark, str(tmp_path / "pages"))
+        assert landed.rdd.getNumPartitions() == most
+        assert landed.select("page").distinct().count() == most + 6
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
